@@ -84,7 +84,8 @@ def number_rows(df: DataFrame, order_by: Sequence[Column | str], name: str = "po
 
     Rows are range-partitioned and sorted within each partition; each row's number is its
     index in the partition plus the row count of all earlier partitions.  Only the
-    per-partition counts (one row per partition) are broadcast.  ``order_by`` must be a
+    per-partition counts (one row per partition) are broadcast.  The sorted frame is
+    checkpointed to ``spark.checkpoint.dir``, which must be set.  ``order_by`` must be a
     total order (unique), so reruns number rows identically.
     """
     spark = df.sparkSession
@@ -96,6 +97,9 @@ def number_rows(df: DataFrame, order_by: Sequence[Column | str], name: str = "po
         "*", F.shiftright(F.col("__mid"), 33).alias("__pid"),
         (F.col("__mid") - F.shiftleft(F.shiftright(F.col("__mid"), 33), 33)).alias("__local"),
     )
+    # Range boundaries come from sampling, so the counts and the per-partition indexes must
+    # read the same materialized partitioning; a reliable checkpoint also cuts the lineage.
+    tagged = tagged.checkpoint(eager=True)
     counts = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     from pyspark.sql.window import Window
 
