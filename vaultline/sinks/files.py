@@ -32,14 +32,16 @@ def _header_adder(header: str):
     def add(batches):
         import pyarrow as pa
 
+        # Every batch leaves with one schema, whatever nullability the input column had.
+        target = pa.schema([pa.field("value", pa.string(), nullable=True)])
         first = True
         for b in batches:
             if b.num_rows == 0:
                 continue
             if first:
-                yield pa.RecordBatch.from_arrays([pa.array([header], pa.string())], names=["value"])
+                yield pa.RecordBatch.from_arrays([pa.array([header], pa.string())], schema=target)
                 first = False
-            yield b
+            yield pa.RecordBatch.from_arrays([b.column(0).cast(pa.string())], schema=target)
 
     return add
 
