@@ -28,6 +28,10 @@ def sf0001(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers must import the package and the test modules that define fakes.
+    here = os.path.dirname(os.path.abspath(__file__))
+    paths = [os.path.dirname(here), here, os.environ.get("PYTHONPATH", "")]
+    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in paths if p)
     ck = tempfile.mkdtemp(prefix="vaultline-ck-", dir="/tmp")
     s = (
         SparkSession.builder.master("local[4]")

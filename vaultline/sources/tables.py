@@ -18,7 +18,7 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     The stream watches ``tables_dir`` for files named like the table, so new deliveries
     (``<name>.parquet`` parts or ``<name>-*.parquet`` drops) are picked up as they land.
     """
-    schema = read_table(spark, tables_dir, name).schema
+    schema = spark.read.parquet(os.path.join(tables_dir, f"{name}*.parquet")).schema
     r = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
