@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 from vaultline.functions.normalize import normalize_value, strip_whitespace
 from vaultline.functions.policy import ColumnPolicy
 from vaultline.operators.joins import lookup_join
+from vaultline.sources.tables import materialize
 
 PLACEHOLDER_WORDS = ("NA", "N/A", "NULL")
 
@@ -151,10 +152,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     Alternates large-star and small-star until a round changes nothing.  Each round is
     checkpointed, so lineage stays short and a lost executor recomputes one round only.
     """
-    e = edges.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).where(
-        F.col("u") != F.col("v")).distinct().checkpoint(eager=True)
+    e = materialize(edges.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).where(
+        F.col("u") != F.col("v")).distinct())
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint(eager=True)
+        nxt = materialize(_small_star(_large_star(e)))
         same = nxt.exceptAll(e).limit(1).count() == 0 and e.exceptAll(nxt).limit(1).count() == 0
         e = nxt
         if same:

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vaultline.sources.tables import materialize
+
 # Keys holding at least 1/MAX_HOT_KEYS of the total weight are joined by broadcast.  The
 # weights sum to the total, so at most MAX_HOT_KEYS keys can qualify: that is the size
 # bound of the broadcast side, whatever the data size.
@@ -51,6 +53,8 @@ def lookup_join(
     if how not in ("left", "inner"):
         raise ValueError("lookup_join supports 'left' and 'inner'")
 
+    # The lookup feeds three branches (threshold, hot side, cold side): compute it once.
+    lookup = materialize(lookup)
     threshold = lookup.agg(F.sum(weight) / F.lit(float(max_hot_keys))).scalar()
     hot = lookup.where(F.col(weight) >= threshold).select(
         *keys, F.lit(True).alias(_HOT), *[F.col(v).alias(f"__hot_{v}") for v in values]
@@ -99,7 +103,7 @@ def number_rows(df: DataFrame, order_by: Sequence[Column | str], name: str = "po
     )
     # Range boundaries come from sampling, so the counts and the per-partition indexes must
     # read the same materialized partitioning; a reliable checkpoint also cuts the lineage.
-    tagged = tagged.checkpoint(eager=True)
+    tagged = materialize(tagged)
     counts = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     from pyspark.sql.window import Window
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from vaultline.functions.normalize import normalize_value
 from vaultline.functions.policy import ColumnPolicy
 from vaultline.operators.joins import lookup_join
+from vaultline.sources.tables import materialize
 from vaultline.operators.vault import (
     GROUP_KEYS,
     mint_new_values,
@@ -100,6 +101,8 @@ def tokenize_columns(
     """
     values = distinct_values(df, policies)
     lookup, minted = value_lookup(values, vault, key)
+    # Every column's join reads the same resolved values; resolve (and mint) them once.
+    lookup = materialize(lookup)
 
     cols = [p.column for p in policies]
     work = df.select(row_key, *cols) if row_key else df

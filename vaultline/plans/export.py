@@ -19,7 +19,7 @@ from vaultline.functions.policy import TOKEN_POLICIES
 from vaultline.operators import export as ex
 from vaultline.operators.joins import broadcast_if_small
 from vaultline.sinks.files import count_written, delimited_line, write_lines
-from vaultline.sources.tables import read_table
+from vaultline.sources.tables import materialize, read_table
 
 WINDOW_START = dt.datetime(2026, 1, 1)
 WINDOW_END = dt.datetime(2026, 7, 1)
@@ -268,7 +268,7 @@ def run_export(spark: SparkSession, tokenized: DataFrame, vault: DataFrame, stat
 
     tokens = ex.stacked_tokens(tokenized, TOKEN_POLICIES, order_col=None, time_col=None)
     pairs = ex.export_pairs(tokens, vault, ledger, TOKEN_POLICIES)
-    accepted = pairs.accepted.checkpoint(eager=True)
+    accepted = materialize(pairs.accepted)
     name = mapping_file_name(run_ts)
     data_path = os.path.join(out_dir, f"run_id={run_id}", name)
     records = write_lines(accepted.select(delimited_line(["actual_data", "tokenised_data"])), data_path, HEADER)

@@ -20,7 +20,7 @@ from vaultline.operators.joins import broadcast_if_small, lookup_join
 from vaultline.operators.tokenize import value_lookup
 from vaultline.operators.vault import vault_rows
 from vaultline.sinks.files import SEP
-from vaultline.sources.tables import read_table
+from vaultline.sources.tables import materialize, read_table
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,14 +180,14 @@ def tokenized_lines(parsed_w: DataFrame, specs: DataFrame, vault: DataFrame, key
 def run_tokenize_files(spark: SparkSession, lines: DataFrame, specs: DataFrame, vault_path: str, out_dir: str,
                        key: bytes | str, load_ts: dt.datetime, source: str = "feeds") -> FeedRun:
     """Tokenize every received file and write it, its quarantined lines and the vault additions."""
-    parsed_w = fd.with_width(fd.parsed_lines(fd.distinct_lines(lines), specs)).checkpoint(eager=True)
+    parsed_w = materialize(fd.with_width(fd.parsed_lines(fd.distinct_lines(lines), specs)))
     vault = spark.read.parquet(vault_path)
     bad = fd.bad_spec_feeds(specs, fd.feed_widths(parsed_w))
-    outcomes = file_outcomes(parsed_w, specs).checkpoint(eager=True)
+    outcomes = materialize(file_outcomes(parsed_w, specs))
     out, minted = tokenized_lines(parsed_w, specs, vault, key, bad)
 
     # New tokens reach the vault before any file that uses them is written.
-    minted = minted.checkpoint(eager=True)
+    minted = materialize(minted)
     n_minted = minted.count()
     if n_minted:
         vault_rows(minted, source, F.lit(load_ts)).write.mode("append").parquet(vault_path)

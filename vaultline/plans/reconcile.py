@@ -21,7 +21,7 @@ from vaultline.operators import reconcile as rc
 from vaultline.operators.export import stacked_tokens
 from vaultline.operators.vault import restrict_source, suspect_tokens as vault_suspects
 from vaultline.sinks.files import delimited_line, escape_field, write_lines
-from vaultline.sources.tables import read_table
+from vaultline.sources.tables import materialize, read_table
 
 COMPARE = ["tokengroup", "tokentemplate"]
 SOURCE_BOOKKEEPING = ["batch_no", "extracted_at"]
@@ -187,7 +187,7 @@ def run_reconcile(spark: SparkSession, source: DataFrame, vault: DataFrame, out_
         raise ValueError(f"compared columns differ: {problems}")
     compare = [c for c in src.columns if c != rc.KEY]
     s, v = rc.prepare_side(src, compare), rc.prepare_side(vlt, compare)
-    pairs = rc.paired(s.rows, v.rows, compare).checkpoint(eager=True)
+    pairs = materialize(rc.paired(s.rows, v.rows, compare))
     stamp = f"{run_ts:%Y%m%d%H%M%S}"
     report = ReconcileReport(
         summary=rc.summary(pairs),

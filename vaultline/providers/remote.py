@@ -25,6 +25,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultline.sources.tables import materialize
+
 BATCH_SIZE = 1000
 SUCCESS = "OK"
 
@@ -131,7 +133,7 @@ def tokenize_columns_remote(df: DataFrame, policies, factory: Callable[[], Token
 
     values = distinct_values(df, policies)
     tokens = resolve_remote(values, "tokenize", factory, batch_size=batch_size, partitions=partitions)
-    lookup = values.join(tokens, ["tokengroup", "tokentemplate", "value"], "inner").checkpoint(eager=True)
+    lookup = materialize(values.join(tokens, ["tokengroup", "tokentemplate", "value"], "inner"))
     cols = [p.column for p in policies]
     work = normalized(df.select(row_key, *cols) if row_key else df, policies)
     for p in policies:
@@ -156,7 +158,7 @@ def detokenize_columns_remote(df: DataFrame, policies, factory: Callable[[], Tok
         used = used_tokens(df, p).withColumnRenamed("token", "value")
         res = resolve_remote(used, "detokenize", factory, batch_size=batch_size, partitions=partitions,
                              on_failure=on_failure)
-        lk = used.join(res, ["tokengroup", "tokentemplate", "value"], "inner").checkpoint(eager=True).select(
+        lk = materialize(used.join(res, ["tokengroup", "tokentemplate", "value"], "inner")).select(
             F.col("value").alias(p.column), F.col("result").alias(p.column + suffix), "rows")
         out = lookup_join(out, lk, [p.column], weight="rows")
     return out

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,9 +32,35 @@ def checkpoint_root(spark: SparkSession) -> str:
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint directory).  Jobs that
     must survive executor loss cut lineage and keep state there, never in a local folder.
     """
+    ensure_checkpoint_dir(spark)
+    return spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure reliable checkpoints have a home, and return it.
+
+    Uses the context's checkpoint directory or ``spark.checkpoint.dir``.  Only a local-mode
+    session (one machine, where a local folder is shared by every task) falls back to a
+    fresh temporary folder; on a cluster an unset directory is an error.
+    """
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir()
+    if d:
+        return d
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stateful jobs")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running these jobs")
+        d = tempfile.mkdtemp(prefix="vaultline-checkpoint-")
+    sc.setCheckpointDir(d)
     return d
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the checkpoint folder and continue from the stored copy.
+
+    Used where a result feeds several branches of a plan (a lookup, a sorted numbering),
+    so it is neither recomputed per branch nor lost with an executor.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
