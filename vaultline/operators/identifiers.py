@@ -156,7 +156,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.col("u") != F.col("v")).distinct())
     for _ in range(max_rounds):
         nxt = materialize(_small_star(_large_star(e)))
-        same = nxt.exceptAll(e).limit(1).count() == 0 and e.exceptAll(nxt).limit(1).count() == 0
+        same = nxt.exceptAll(e).unionByName(e.exceptAll(nxt)).limit(1).count() == 0
         e = nxt
         if same:
             break

@@ -38,6 +38,7 @@ def lookup_join(
     salt_by: Sequence[str] | None = None,
     max_hot_keys: int = MAX_HOT_KEYS,
     salt_buckets: int = SALT_BUCKETS,
+    stored: bool = False,
 ) -> DataFrame:
     """Join ``lookup`` (unique on ``keys``) onto ``df``, keeping each ``df`` row once.
 
@@ -45,6 +46,7 @@ def lookup_join(
     from the aggregation that usually built the lookup).  Without it this is a plain join
     and Spark's adaptive execution handles skew.  ``how`` is 'left' or 'inner'.
     ``salt_by`` are ``df`` columns hashed to spread unmatched rows (default: all).
+    ``stored`` says the lookup is already a stored copy (cheap to read several times).
     """
     keys = list(keys)
     values = [c for c in lookup.columns if c not in keys and c != weight]
@@ -54,7 +56,8 @@ def lookup_join(
         raise ValueError("lookup_join supports 'left' and 'inner'")
 
     # The lookup feeds three branches (threshold, hot side, cold side): compute it once.
-    lookup = materialize(lookup)
+    if not stored:
+        lookup = materialize(lookup)
     threshold = lookup.agg(F.sum(weight) / F.lit(float(max_hot_keys))).scalar()
     hot = lookup.where(F.col(weight) >= threshold).select(
         *keys, F.lit(True).alias(_HOT), *[F.col(v).alias(f"__hot_{v}") for v in values]

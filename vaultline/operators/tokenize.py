@@ -111,7 +111,8 @@ def tokenize_columns(
         lk = policy_filter(lookup, p.tokengroup, p.tokentemplate).select(
             F.col("value").alias(p.column), F.col("token").alias(f"__tok_{p.column}"), "records"
         )
-        work = lookup_join(work, lk, [p.column], weight="records", salt_by=[row_key] if row_key else None)
+        work = lookup_join(work, lk, [p.column], weight="records", salt_by=[row_key] if row_key else None,
+                           stored=True)
         work = work.withColumn(p.column, F.col(f"__tok_{p.column}")).drop(f"__tok_{p.column}")
     if row_key:
         rest = df.drop(*cols)

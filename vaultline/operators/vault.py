@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 
 from vaultline.functions.normalize import rtrim_spaces
 from vaultline.functions.tokens import mint_token
+from vaultline.sources.tables import materialize
 
 GROUP_KEYS = ["tokengroup", "tokentemplate"]
 
@@ -87,7 +88,8 @@ def mint_new_values(values: DataFrame, vault: DataFrame, key: bytes | str) -> Da
     keys = [*GROUP_KEYS, "original_value"]
     known = vault.where(F.col("original_value").isNotNull()).select(*keys)
     unknown = values.join(known, keys, "left_anti")
-    cand = unknown.withColumn("token", mint_token(key, "tokengroup", "tokentemplate", "original_value", 0))
+    # The candidates feed the collision check and both outcomes: mint them once.
+    cand = materialize(unknown.withColumn("token", mint_token(key, "tokengroup", "tokentemplate", "original_value", 0)))
 
     usage = (
         cand.select("token", F.lit(1).alias("_c"), F.lit(0).alias("_v"))
