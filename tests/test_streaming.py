@@ -75,3 +75,40 @@ def test_vault_upsert_stream_mints_each_value_once(spark, sf001, scratch):
     assert got.count() == got.select("tokengroup", "tokentemplate", "original_value").distinct().count()
     batch = tk_plan.vault_upsert(spark, sf001).select("tokengroup", "tokentemplate", "original_value", "token")
     assert bag(got.drop("first_loaded").collect()) == bag(batch.collect())
+
+
+def test_feed_stream_equals_batch_and_writes_each_file_once(spark, sf001, scratch):
+    import glob
+
+    import pyarrow as pa
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    from vaultline.plans import feeds as feed_plan
+    from vaultline.streaming import feed_stream
+
+    arr = os.path.join(scratch, "arrivals")
+    os.makedirs(arr)
+    t = pq.read_table(os.path.join(sf001, "feed_lines.parquet"))
+    names = sorted(set(t.column("file_name").to_pylist()))
+    groups = [names[i::3] for i in range(3)]
+    for i, g in enumerate(groups):
+        pq.write_table(t.filter(pc.is_in(t.column("file_name"), value_set=pa.array(g))),
+                       os.path.join(arr, f"feed_lines-{i + 1:03d}.parquet"))
+    # The first arrival's first file is delivered again, identically, in a fourth arrival.
+    again = t.filter(pc.equal(t.column("file_name"), groups[0][0]))
+    pq.write_table(again, os.path.join(arr, "feed_lines-004.parquet"))
+    read_table(spark, sf001, "vault_entries").write.parquet(os.path.join(scratch, "vault"))
+    lines = stream_table(spark, arr, "feed_lines", 1)
+    q = feed_stream.start_feed_stream(lines, read_table(spark, sf001, "feed_specs"), os.path.join(scratch, "vault"),
+                                      os.path.join(scratch, "files"), os.path.join(scratch, "state"), "k")
+    q.awaitTermination()
+    got = feed_stream.final_outcomes(spark, os.path.join(scratch, "state"))
+    assert bag(got.collect()) == bag(feed_plan.tokenize_feed_files(spark, sf001).collect())
+    written = glob.glob(os.path.join(scratch, "files", "batch_id=*", "file_name=*"))
+    per_file = {}
+    for w in written:
+        per_file.setdefault(w.rsplit("file_name=", 1)[1], []).append(w)
+    assert all(len(v) == 1 for v in per_file.values())
+    ok = {r.file_name for r in got.collect() if r.status == "ok" and r.rows_out > 0}
+    assert set(per_file) == ok

@@ -114,9 +114,13 @@ def feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def file_outcomes(parsed_w: DataFrame, specs: DataFrame) -> DataFrame:
-    """Per distinct file: 'ok' or 'bad_spec', lines in, lines written and lines quarantined."""
-    bad = fd.bad_spec_feeds(specs, fd.feed_widths(parsed_w)).withColumn("_bad", F.lit(True))
+def file_outcomes(parsed_w: DataFrame, specs: DataFrame, widths: DataFrame | None = None) -> DataFrame:
+    """Per distinct file: 'ok' or 'bad_spec', lines in, lines written and lines quarantined.
+
+    ``widths`` (feed_name, width) defaults to the widths of ``parsed_w`` itself.
+    """
+    w = fd.feed_widths(parsed_w) if widths is None else widths
+    bad = fd.bad_spec_feeds(specs, w).withColumn("_bad", F.lit(True))
     per = parsed_w.withColumn("reason", fd.malformed_reason()).groupBy("file_name", "feed_name").agg(
         F.count(F.lit(1)).alias("rows_in"), F.count("reason").alias("_q")
     )

@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB) for the streaming jobs: a stream must end where one batch run ends."""
 
 from vaultline.plans.export_sql import EXPORT_NEW_MAPPINGS
+from vaultline.plans.feeds_sql import TOKENIZE_FEED_FILES
 from vaultline.plans.reconcile_sql import _pairs
 from vaultline.plans.sqltext import mint, norm_int, norm_str
 from vaultline.plans.tokenization import DEVELOPMENT_KEY
@@ -28,3 +29,5 @@ RECONCILE_PENDING_STREAM = f"""
 WITH {_pairs()}
 SELECT token, state FROM pairs
 """
+
+TOKENIZE_FEED_STREAM = TOKENIZE_FEED_FILES
