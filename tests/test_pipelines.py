@@ -137,3 +137,18 @@ def test_feed_files_written_only_for_good_lines(spark, sf001, scratch):
     assert spark.read.parquet(vault_path).count() == read_table(spark, sf001, "vault_entries").count() + run.minted
     lines = [r.value for r in written.limit(50).collect()]
     assert all("\r" not in x and "\n" not in x for x in lines)
+
+
+def test_shuffle_path_equals_broadcast_path(spark, sf001, monkeypatch):
+    from vaultline.operators import tokenize as tk
+    from vaultline.plans import tokenization as plans
+
+    small = {
+        "tok": bag(plans.tokenize_person_records(spark, sf001).collect()),
+        "detok": bag(plans.detokenize_records(spark, sf001).collect()),
+    }
+    # Force the narrow projection, the hot-key broadcast and the salted shuffle join.
+    monkeypatch.setattr(tk, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr("vaultline.operators.joins.MAX_HOT_KEYS", 50)
+    assert bag(plans.tokenize_person_records(spark, sf001).collect()) == small["tok"]
+    assert bag(plans.detokenize_records(spark, sf001).collect()) == small["detok"]

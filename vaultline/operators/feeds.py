@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vaultline.functions.charset import decode_as, has_non_ascii, is_valid_utf8
 from vaultline.functions.normalize import normalize_by_dtype, strip_whitespace
-from vaultline.operators.joins import broadcast_if_small, lookup_join
+from vaultline.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, lookup_join
 
 FEED_OF_FILE = "^(.*)_[0-9]{8}_"
 
@@ -47,7 +47,8 @@ def file_encodings(dlines: DataFrame) -> DataFrame:
 def decoded_lines(dlines: DataFrame) -> DataFrame:
     """Distinct lines with the file's encoding and the decoded text (nothing trimmed)."""
     enc = file_encodings(dlines).select("file_name", "encoding", "lines")
-    j = lookup_join(dlines, enc, ["file_name"], weight="lines", salt_by=["file_name", "line_no"])
+    j = lookup_join(dlines, enc, ["file_name"], weight="lines", salt_by=["file_name", "line_no"],
+                    max_broadcast_rows=MAX_BROADCAST_ROWS)
     return j.withColumn("text", decode_as("raw", "encoding"))
 
 
@@ -75,7 +76,8 @@ def feed_widths(parsed: DataFrame) -> DataFrame:
 
 def with_width(parsed: DataFrame) -> DataFrame:
     w = feed_widths(parsed)
-    return lookup_join(parsed, w, ["feed_name"], weight="lines", salt_by=["file_name", "line_no"])
+    return lookup_join(parsed, w, ["feed_name"], weight="lines", salt_by=["file_name", "line_no"],
+                       max_broadcast_rows=MAX_BROADCAST_ROWS)
 
 
 def malformed_reason() -> Column:

@@ -36,9 +36,10 @@ def lookup_join(
     weight: str | None = None,
     how: str = "left",
     salt_by: Sequence[str] | None = None,
-    max_hot_keys: int = MAX_HOT_KEYS,
+    max_hot_keys: int | None = None,
     salt_buckets: int = SALT_BUCKETS,
     stored: bool = False,
+    max_broadcast_rows: int = 0,
 ) -> DataFrame:
     """Join ``lookup`` (unique on ``keys``) onto ``df``, keeping each ``df`` row once.
 
@@ -47,8 +48,11 @@ def lookup_join(
     and Spark's adaptive execution handles skew.  ``how`` is 'left' or 'inner'.
     ``salt_by`` are ``df`` columns hashed to spread unmatched rows (default: all).
     ``stored`` says the lookup is already a stored copy (cheap to read several times).
+    A lookup with at most ``max_broadcast_rows`` rows is broadcast whole instead; callers
+    pass ``MAX_BROADCAST_ROWS`` when the lookup's rows are narrow.
     """
     keys = list(keys)
+    max_hot_keys = max_hot_keys or MAX_HOT_KEYS
     values = [c for c in lookup.columns if c not in keys and c != weight]
     if weight is None:
         return df.join(lookup.select(*keys, *values), keys, how)
@@ -58,6 +62,9 @@ def lookup_join(
     # The lookup feeds three branches (threshold, hot side, cold side): compute it once.
     if not stored:
         lookup = materialize(lookup)
+    # A lookup of checked, bounded size is broadcast whole: the big side is not shuffled.
+    if lookup.count() <= max_broadcast_rows:
+        return df.join(F.broadcast(lookup.select(*keys, *values)), keys, how)
     threshold = lookup.agg(F.sum(weight) / F.lit(float(max_hot_keys))).scalar()
     hot = lookup.where(F.col(weight) >= threshold).select(
         *keys, F.lit(True).alias(_HOT), *[F.col(v).alias(f"__hot_{v}") for v in values]

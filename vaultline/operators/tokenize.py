@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vaultline.functions.normalize import normalize_value
 from vaultline.functions.policy import ColumnPolicy
-from vaultline.operators.joins import lookup_join
+from vaultline.operators.joins import MAX_BROADCAST_ROWS, lookup_join
 from vaultline.sources.tables import materialize
 from vaultline.operators.vault import (
     GROUP_KEYS,
@@ -103,6 +103,9 @@ def tokenize_columns(
     lookup, minted = value_lookup(values, vault, key)
     # Every column's join reads the same resolved values; resolve (and mint) them once.
     lookup = materialize(lookup)
+    if row_key and lookup.count() <= MAX_BROADCAST_ROWS:
+        # Small enough to broadcast: join on the full rows directly, with no shuffle at all.
+        row_key = None
 
     cols = [p.column for p in policies]
     work = df.select(row_key, *cols) if row_key else df
@@ -112,7 +115,7 @@ def tokenize_columns(
             F.col("value").alias(p.column), F.col("token").alias(f"__tok_{p.column}"), "records"
         )
         work = lookup_join(work, lk, [p.column], weight="records", salt_by=[row_key] if row_key else None,
-                           stored=True)
+                           stored=True, max_broadcast_rows=MAX_BROADCAST_ROWS)
         work = work.withColumn(p.column, F.col(f"__tok_{p.column}")).drop(f"__tok_{p.column}")
     if row_key:
         rest = df.drop(*cols)
@@ -139,7 +142,7 @@ def detokenize_columns(
         res = resolved_column_tokens(df, p, vault).select(
             F.col("token").alias(p.column), F.col("value").alias(p.column + suffix), "rows"
         )
-        out = lookup_join(out, res, [p.column], weight="rows", salt_by=salt_by)
+        out = lookup_join(out, res, [p.column], weight="rows", salt_by=salt_by, max_broadcast_rows=MAX_BROADCAST_ROWS)
     return out
 
 

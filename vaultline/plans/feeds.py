@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.operators import feeds as fd
-from vaultline.operators.joins import broadcast_if_small, lookup_join
+from vaultline.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, lookup_join
 from vaultline.operators.tokenize import value_lookup
 from vaultline.operators.vault import vault_rows
 from vaultline.sinks.files import SEP
@@ -166,6 +166,7 @@ def tokenized_lines(parsed_w: DataFrame, specs: DataFrame, vault: DataFrame, key
     tokens = lookup_join(
         fields, lookup.select("tokengroup", "tokentemplate", F.col("value").alias("normalized"), "token", "records"),
         ["tokengroup", "tokentemplate", "normalized"], weight="records", salt_by=["file_name", "line_no", "slot"],
+        max_broadcast_rows=MAX_BROADCAST_ROWS,
     )
     # At most one entry per configured position, so each line's map is bounded by its spec.
     per_line = tokens.groupBy("file_name", "line_no").agg(

@@ -128,7 +128,7 @@ def tokenize_columns_remote(df: DataFrame, policies, factory: Callable[[], Token
 
     The distinct values are resolved once and checkpointed, then joined back skew-safely.
     """
-    from vaultline.operators.joins import lookup_join
+    from vaultline.operators.joins import MAX_BROADCAST_ROWS, lookup_join
     from vaultline.operators.tokenize import distinct_values, normalized
 
     values = distinct_values(df, policies)
@@ -139,7 +139,8 @@ def tokenize_columns_remote(df: DataFrame, policies, factory: Callable[[], Token
     for p in policies:
         lk = lookup.where((F.col("tokengroup") == p.tokengroup) & (F.col("tokentemplate") == p.tokentemplate)).select(
             F.col("value").alias(p.column), F.col("result").alias(f"__tok_{p.column}"), "records")
-        work = lookup_join(work, lk, [p.column], weight="records", salt_by=[row_key] if row_key else None)
+        work = lookup_join(work, lk, [p.column], weight="records", salt_by=[row_key] if row_key else None,
+                           stored=True, max_broadcast_rows=MAX_BROADCAST_ROWS)
         work = work.withColumn(p.column, F.col(f"__tok_{p.column}")).drop(f"__tok_{p.column}")
     if row_key:
         return df.drop(*cols).join(work, row_key, "inner").select(*df.columns)
@@ -150,7 +151,7 @@ def detokenize_columns_remote(df: DataFrame, policies, factory: Callable[[], Tok
                               suffix: str = "_detoken", batch_size: int = BATCH_SIZE,
                               partitions: int | None = None, on_failure: str = "raise") -> DataFrame:
     """Add ``<column><suffix>`` with the clear value the service returns for each distinct token."""
-    from vaultline.operators.joins import lookup_join
+    from vaultline.operators.joins import MAX_BROADCAST_ROWS, lookup_join
     from vaultline.operators.tokenize import used_tokens
 
     out = df
@@ -160,5 +161,5 @@ def detokenize_columns_remote(df: DataFrame, policies, factory: Callable[[], Tok
                              on_failure=on_failure)
         lk = materialize(used.join(res, ["tokengroup", "tokentemplate", "value"], "inner")).select(
             F.col("value").alias(p.column), F.col("result").alias(p.column + suffix), "rows")
-        out = lookup_join(out, lk, [p.column], weight="rows")
+        out = lookup_join(out, lk, [p.column], weight="rows", stored=True, max_broadcast_rows=MAX_BROADCAST_ROWS)
     return out
