@@ -76,6 +76,26 @@ def link_records_by_identifiers(spark: SparkSession, tables_dir: str) -> DataFra
     return idf.clusters(records, PERSON_POLICIES, "record_id")
 
 
+# A normalized national id is nine ASCII digits; a licence is a letter and 6 to 12 digits,
+# padded to the policy width.
+NATIONAL_ID_FORMAT = "^[0-9]{9}\\z"
+LICENCE_FORMAT = "^[A-Za-z][0-9]{6,12} *\\z"
+
+
+def identifier_format_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalized identifiers that do not have their expected shape, per column and system.
+
+    Such values still get tokens (normalization keeps them), so this report lets a data team
+    find placeholders, typos and overlong values before they spread through the vault.
+    """
+    records = read_table(spark, tables_dir, "person_records")
+    v = idf.stacked_values(records, PERSON_POLICIES, keep=["source_system"])
+    ok = F.when(F.col("column_name") == "national_id", F.col("value").rlike(NATIONAL_ID_FORMAT)).otherwise(
+        F.col("value").rlike(LICENCE_FORMAT))
+    return v.where(~ok).groupBy("source_system", "column_name", "value").agg(
+        F.count(F.lit(1)).alias("records"))
+
+
 def late_person_records(spark: SparkSession, tables_dir: str, max_lag_days: int = MAX_LAG_DAYS) -> DataFrame:
     """Records that arrived more than ``max_lag_days`` after their change, per system and month."""
     records = read_table(spark, tables_dir, "person_records")

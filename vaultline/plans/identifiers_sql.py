@@ -44,3 +44,15 @@ FROM person_records
 WHERE epoch_us(loaded_at) - epoch_us(updated_at) > 30 * 24 * 3600 * 1000000::BIGINT
 GROUP BY ALL
 """
+
+IDENTIFIER_FORMAT_CHECK = f"""
+WITH {_NORMALIZED}, v AS (
+  SELECT source_system, 'national_id' AS column_name, nid_n AS value FROM normalized WHERE nid_n IS NOT NULL
+  UNION ALL
+  SELECT source_system, 'licence', lic_n FROM normalized WHERE lic_n IS NOT NULL
+)
+SELECT source_system, column_name, value, count(*)::BIGINT AS records FROM v
+WHERE NOT (CASE WHEN column_name = 'national_id' THEN regexp_full_match(value, '[0-9]{{9}}')
+                ELSE regexp_full_match(value, '[A-Za-z][0-9]{{6,12}} *') END)
+GROUP BY ALL
+"""

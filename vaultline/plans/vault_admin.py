@@ -13,6 +13,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from vaultline.functions.normalize import rtrim_spaces
 from vaultline.operators.vault import compact, load_daily
 from vaultline.sources.tables import read_table
 
@@ -27,6 +30,22 @@ def vault_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compact(read_table(spark, tables_dir, "vault_entries"))
 
 
+def vault_token_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trimmed tokens loaded under more than one (tokengroup, tokentemplate) pair.
+
+    Tokens are looked up within a group and template, so a token reused across policies
+    resolves differently depending on the column it sits in; a clean vault has none.
+    """
+    v = read_table(spark, tables_dir, "vault_entries").select(
+        rtrim_spaces("token").alias("token"), "tokengroup", "tokentemplate")
+    per = v.groupBy("token", "tokengroup", "tokentemplate").agg(F.count(F.lit(1)).alias("_loads"))
+    return per.groupBy("token").agg(
+        F.count(F.lit(1)).alias("policies"),
+        F.array_sort(F.collect_list(F.concat_ws("/", "tokengroup", "tokentemplate"))).alias("policy_list"),
+        F.sum("_loads").cast("bigint").alias("loads"),
+    ).where(F.col("policies") > 1)
+
+
 def current_compacted(spark: SparkSession, root: str) -> DataFrame | None:
     """The compacted vault named by the newest pointer, if any version was published."""
     pointers = os.path.join(root, "pointers")

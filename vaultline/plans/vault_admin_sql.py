@@ -24,3 +24,12 @@ SELECT tokengroup, tokentemplate, rtrim(token, ' ') AS token,
        list_sort(list_distinct(list(source))) AS sources, count(*)::BIGINT AS loads
 FROM vault_entries GROUP BY tokengroup, tokentemplate, rtrim(token, ' ')
 """
+
+VAULT_TOKEN_REUSE = """
+WITH per AS (
+  SELECT rtrim(token, ' ') AS token, tokengroup, tokentemplate, count(*) AS loads FROM vault_entries GROUP BY ALL
+)
+SELECT token, count(*)::BIGINT AS policies, list_sort(list(concat_ws('/', tokengroup, tokentemplate))) AS policy_list,
+       sum(loads)::BIGINT AS loads
+FROM per GROUP BY token HAVING count(*) > 1
+"""
