@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 
 from vaultline.functions.normalize import normalize_value, strip_whitespace
 from vaultline.functions.policy import ColumnPolicy
-from vaultline.operators.joins import lookup_join
+from vaultline.operators.joins import MAX_BROADCAST_ROWS, lookup_join
 from vaultline.sources.tables import materialize
 
 PLACEHOLDER_WORDS = ("NA", "N/A", "NULL")
@@ -119,7 +119,7 @@ def link_edges(df: DataFrame, policies: Sequence[ColumnPolicy], id_col: str) ->
     for x in parts[1:]:
         vals = vals.unionByName(x)
     hub = vals.groupBy("column_name", "value").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n"))
-    j = lookup_join(vals, hub, ["column_name", "value"], weight="n", salt_by=["node"])
+    j = lookup_join(vals, hub, ["column_name", "value"], weight="n", salt_by=["node"], max_broadcast_rows=MAX_BROADCAST_ROWS)
     return j.where(F.col("node") != F.col("hub")).select(F.col("node").alias("u"), F.col("hub").alias("v")).distinct()
 
 
@@ -131,7 +131,8 @@ def _large_star(e: DataFrame) -> DataFrame:
     both = _both_ways(e)
     m = both.groupBy("u").agg(F.min("v").alias("_m"), F.count(F.lit(1)).alias("_deg"))
     m = m.select("u", F.least(F.col("u"), F.col("_m")).alias("_m"), "_deg")
-    j = lookup_join(both.where(F.col("v") > F.col("u")), m, ["u"], weight="_deg", salt_by=["u", "v"])
+    j = lookup_join(both.where(F.col("v") > F.col("u")), m, ["u"], weight="_deg", salt_by=["u", "v"],
+                    max_broadcast_rows=MAX_BROADCAST_ROWS)
     return j.select(F.col("v").alias("u"), F.col("_m").alias("v")).distinct()
 
 
@@ -139,7 +140,7 @@ def _small_star(e: DataFrame) -> DataFrame:
     both = _both_ways(e)
     low = both.where(F.col("v") < F.col("u"))
     m = low.groupBy("u").agg(F.min("v").alias("_m"), F.count(F.lit(1)).alias("_deg"))
-    j = lookup_join(low, m, ["u"], weight="_deg", salt_by=["u", "v"])
+    j = lookup_join(low, m, ["u"], weight="_deg", salt_by=["u", "v"], max_broadcast_rows=MAX_BROADCAST_ROWS)
     out = j.select(F.col("v").alias("u"), F.col("_m").alias("v")).unionByName(
         m.select("u", F.col("_m").alias("v"))
     )
@@ -176,6 +177,7 @@ def clusters(df: DataFrame, policies: Sequence[ColumnPolicy], id_col: str) -> Da
         F.col("node").alias(id_col), F.coalesce(F.col("label"), F.col("node")).alias("cluster_id")
     )
     sizes = lab.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
-    sized = lookup_join(lab, sizes.withColumn("_w", F.col("cluster_size")), ["cluster_id"], weight="_w", salt_by=[id_col])
+    sized = lookup_join(lab, sizes.withColumn("_w", F.col("cluster_size")), ["cluster_id"], weight="_w", salt_by=[id_col],
+                        max_broadcast_rows=MAX_BROADCAST_ROWS)
     return sized.select(id_col, "cluster_id", F.col("cluster_size").cast("bigint"))
 
