@@ -152,3 +152,70 @@ def test_shuffle_path_equals_broadcast_path(spark, sf001, monkeypatch):
     monkeypatch.setattr("vaultline.operators.joins.MAX_HOT_KEYS", 50)
     assert bag(plans.tokenize_person_records(spark, sf001).collect()) == small["tok"]
     assert bag(plans.detokenize_records(spark, sf001).collect()) == small["detok"]
+
+
+def test_files_on_disk_read_back_byte_for_byte(spark, sf001, scratch):
+    import duckdb
+
+    from vaultline.operators.feeds import distinct_lines
+    from vaultline.sources.files import read_feed_files
+
+    rows = duckdb.connect().execute(
+        f"SELECT file_name, line_no, arg_max(raw, received_at) FROM read_parquet('{sf001}/feed_lines.parquet') "
+        "GROUP BY ALL ORDER BY file_name, line_no").fetchall()
+    files = {}
+    for name, _, raw in rows:
+        files.setdefault(name, []).append(raw)
+    folder = os.path.join(scratch, "landing")
+    os.makedirs(folder)
+    for name, lines in files.items():
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(b"\n".join(lines) + b"\n")
+    got = read_feed_files(spark, folder).select("file_name", "line_no", "raw")
+    want = distinct_lines(read_table(spark, sf001, "feed_lines")).select("file_name", "line_no", "raw")
+    assert bag(got.collect()) == bag(want.collect())
+
+
+def test_table_pipeline_publishes_and_rerun_mints_nothing(spark, sf001, scratch):
+    from vaultline.functions.policy import PERSON_POLICIES
+    from vaultline.plans import pipelines
+    from vaultline.plans import tokenization as plans
+
+    vault_path = os.path.join(scratch, "vault")
+    read_table(spark, sf001, "vault_entries").write.parquet(vault_path)
+    records = read_table(spark, sf001, "person_records")
+    key = plans.mint_key(spark)
+    first = pipelines.run_tokenize_table(spark, records, PERSON_POLICIES, vault_path, os.path.join(scratch, "a"), key,
+                                         row_key="record_id")
+    assert first.rows == records.count() and first.minted == plans.vault_upsert(spark, sf001).count()
+    assert os.path.isdir(os.path.join(scratch, "a", "_PUBLISHED"))
+    out = spark.read.parquet(os.path.join(scratch, "a"))
+    assert bag(out.collect()) == bag(plans.tokenize_person_records(spark, sf001).collect())
+    again = pipelines.run_tokenize_table(spark, records, PERSON_POLICIES, vault_path, os.path.join(scratch, "b"), key)
+    assert again.minted == 0
+
+
+def test_incremental_runs_cover_each_record_once(spark, sf001, scratch):
+    from vaultline.functions.policy import PERSON_POLICIES
+    from vaultline.plans import pipelines
+    from vaultline.plans import tokenization as plans
+
+    vault_path = os.path.join(scratch, "vault")
+    read_table(spark, sf001, "vault_entries").write.parquet(vault_path)
+    records = read_table(spark, sf001, "person_records").select("record_id", "loaded_at", "national_id", "licence")
+    key = plans.mint_key(spark)
+    state, out = os.path.join(scratch, "state"), os.path.join(scratch, "out")
+    cuts = [dt.datetime(2025, 1, 1), dt.datetime(2026, 1, 1), None]
+    pipelines.run_tokenize_incremental(spark, records, PERSON_POLICIES, vault_path, out, state, key,
+                                       upper=dt.datetime(2024, 6, 1))
+    for c in cuts:
+        pipelines.run_tokenize_incremental(spark, records, PERSON_POLICIES, vault_path, out, state, key, upper=c)
+    assert pipelines.run_tokenize_incremental(spark, records, PERSON_POLICIES, vault_path, out, state, key) is None
+    runs = spark.read.parquet(os.path.join(state, "runs")).collect()
+    union = None
+    for r in runs:
+        part = spark.read.parquet(r.output)
+        union = part if union is None else union.unionByName(part)
+    full = plans.tokenize_person_records(spark, sf001).select("record_id", "loaded_at", "national_id", "licence")
+    assert union.count() == records.count()
+    assert bag(union.collect()) == bag(full.collect())

@@ -78,6 +78,14 @@ def vault_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return minted.select(*GROUP_KEYS, "original_value", "token", F.col("record_count").cast("bigint"))
 
 
+def batch_resolution_requests(spark: SparkSession, tables_dir: str, batch_size: int = 1000) -> DataFrame:
+    """The distinct normalized identifiers grouped into service requests of at most 1,000."""
+    from vaultline.operators.service import batch_requests
+
+    records = read_table(spark, tables_dir, "person_records")
+    return batch_requests(distinct_values(records, PERSON_POLICIES).select(*GROUP_KEYS, "value"), batch_size)
+
+
 def vault_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct token in use with its clear value and a status explaining failures."""
     tok = read_table(spark, tables_dir, "tokenized_records")

@@ -207,3 +207,14 @@ WITH clear AS (
 )
 SELECT column_name, value, rows::BIGINT AS rows, reason FROM tagged WHERE reason IS NOT NULL
 """
+
+BATCH_RESOLUTION_REQUESTS = f"""
+WITH {_NORMALIZED}, {_VALUES}, n AS (
+  SELECT *, (row_number() OVER (PARTITION BY tokengroup, tokentemplate ORDER BY original_value) - 1) // 1000 AS request_no
+  FROM vals
+)
+SELECT tokengroup, tokentemplate, request_no::INTEGER AS request_no, count(*)::INTEGER AS n_values,
+       to_json(list({{'data': original_value, 'tokengroup': tokengroup, 'tokentemplate': tokentemplate}}
+                    ORDER BY original_value))::VARCHAR AS request_body
+FROM n GROUP BY ALL
+"""
