@@ -77,7 +77,7 @@ def _recon_views(spark, sf001):
     return source, vault
 
 
-def test_reconcile_counts_on_derived_fixture(spark, sf001, scratch):
+def test_reconcile_counts_on_derived_tables(spark, sf001, scratch):
     source, vault = _recon_views(spark, sf001)
     rep = rc_plan.run_reconcile(spark, source, vault, scratch, dt.datetime(2026, 7, 1, 8, 30))
     s = rep.summary.first()
@@ -176,28 +176,28 @@ def test_files_on_disk_read_back_byte_for_byte(spark, sf001, scratch):
     assert bag(got.collect()) == bag(want.collect())
 
 
-def test_table_pipeline_publishes_and_rerun_mints_nothing(spark, sf001, scratch):
+def test_table_job_publishes_and_rerun_mints_nothing(spark, sf001, scratch):
     from vaultline.functions.policy import PERSON_POLICIES
-    from vaultline.plans import pipelines
+    from vaultline.plans import publish
     from vaultline.plans import tokenization as plans
 
     vault_path = os.path.join(scratch, "vault")
     read_table(spark, sf001, "vault_entries").write.parquet(vault_path)
     records = read_table(spark, sf001, "person_records")
     key = plans.mint_key(spark)
-    first = pipelines.run_tokenize_table(spark, records, PERSON_POLICIES, vault_path, os.path.join(scratch, "a"), key,
+    first = publish.run_tokenize_table(spark, records, PERSON_POLICIES, vault_path, os.path.join(scratch, "a"), key,
                                          row_key="record_id")
     assert first.rows == records.count() and first.minted == plans.vault_upsert(spark, sf001).count()
     assert os.path.isdir(os.path.join(scratch, "a", "_PUBLISHED"))
     out = spark.read.parquet(os.path.join(scratch, "a"))
     assert bag(out.collect()) == bag(plans.tokenize_person_records(spark, sf001).collect())
-    again = pipelines.run_tokenize_table(spark, records, PERSON_POLICIES, vault_path, os.path.join(scratch, "b"), key)
+    again = publish.run_tokenize_table(spark, records, PERSON_POLICIES, vault_path, os.path.join(scratch, "b"), key)
     assert again.minted == 0
 
 
 def test_incremental_runs_cover_each_record_once(spark, sf001, scratch):
     from vaultline.functions.policy import PERSON_POLICIES
-    from vaultline.plans import pipelines
+    from vaultline.plans import publish
     from vaultline.plans import tokenization as plans
 
     vault_path = os.path.join(scratch, "vault")
@@ -206,11 +206,11 @@ def test_incremental_runs_cover_each_record_once(spark, sf001, scratch):
     key = plans.mint_key(spark)
     state, out = os.path.join(scratch, "state"), os.path.join(scratch, "out")
     cuts = [dt.datetime(2025, 1, 1), dt.datetime(2026, 1, 1), None]
-    pipelines.run_tokenize_incremental(spark, records, PERSON_POLICIES, vault_path, out, state, key,
+    publish.run_tokenize_incremental(spark, records, PERSON_POLICIES, vault_path, out, state, key,
                                        upper=dt.datetime(2024, 6, 1))
     for c in cuts:
-        pipelines.run_tokenize_incremental(spark, records, PERSON_POLICIES, vault_path, out, state, key, upper=c)
-    assert pipelines.run_tokenize_incremental(spark, records, PERSON_POLICIES, vault_path, out, state, key) is None
+        publish.run_tokenize_incremental(spark, records, PERSON_POLICIES, vault_path, out, state, key, upper=c)
+    assert publish.run_tokenize_incremental(spark, records, PERSON_POLICIES, vault_path, out, state, key) is None
     runs = spark.read.parquet(os.path.join(state, "runs")).collect()
     union = None
     for r in runs:

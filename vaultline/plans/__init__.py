@@ -1 +1 @@
-"""Named jobs over a folder of tables, and the end-to-end pipelines that write their results."""
+"""Named jobs over a folder of tables, and the end-to-end jobs that write their results."""

@@ -205,7 +205,7 @@ def export_manifest(spark: SparkSession, tables_dir: str, run_ts: dt.datetime =
 
 
 # ----------------------------------------------------------------------------------------
-# Delivery pipeline
+# Delivering an export
 
 
 @dataclass

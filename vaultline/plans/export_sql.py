@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the jobs in ``vaultline.plans.export``."""
+"""Independent SQL statements (DuckDB) for the jobs in ``vaultline.plans.export``."""
 
 from vaultline.plans.tokenization_sql import _INDEX
 

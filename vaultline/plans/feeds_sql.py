@@ -1,6 +1,6 @@
-"""Reference SQL (DuckDB) for the jobs in ``vaultline.plans.feeds``.
+"""Independent SQL statements (DuckDB) for the jobs in ``vaultline.plans.feeds``.
 
-DuckDB has no Windows-1252 decoder, so the reference decodes byte by byte through a
+DuckDB has no Windows-1252 decoder, so the statements decode byte by byte through a
 256-row code table: bytes 0x80-0x9F take the Windows-1252 characters (derived from
 Python's codec, undefined bytes keeping their own code point) and all others map to the
 code point of the same number.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the jobs in ``vaultline.plans.identifiers``.
+"""Independent SQL statements (DuckDB) for the jobs in ``vaultline.plans.identifiers``.
 
 The approximate-distinct and record-linkage jobs have no exact SQL statement here; their
 tests check a stated error bound and a union-find over the same links instead.

@@ -1,4 +1,4 @@
-"""Writing pipelines for table tokenization, in full and incrementally by arrival time.
+"""Writing jobs for table tokenization, in full and incrementally by arrival time.
 
 Order of work: mint tokens for the values the vault lacks and append them to the vault;
 tokenize from the extended vault (so every token written is already in the vault); write

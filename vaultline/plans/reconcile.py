@@ -165,7 +165,7 @@ def suspect_tokens(spark: SparkSession, tables_dir: str, pattern: str = SUSPECT_
 
 
 # ----------------------------------------------------------------------------------------
-# Reporting pipeline
+# Writing the reports
 
 
 @dataclass

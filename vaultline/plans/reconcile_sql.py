@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the jobs in ``vaultline.plans.reconcile``."""
+"""Independent SQL statements (DuckDB) for the jobs in ``vaultline.plans.reconcile``."""
 
 from vaultline.plans.sqltext import rtrim_sp
 

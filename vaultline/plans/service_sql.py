@@ -1,7 +1,7 @@
-"""Reference SQL (DuckDB) for the jobs in ``vaultline.plans.service``.
+"""Independent SQL statements (DuckDB) for the jobs in ``vaultline.plans.service``.
 
-DuckDB's JSON reader rejects raw control characters inside strings, so the reference
-escapes them as \\u00XX before parsing; the replies contain no other raw control bytes.
+DuckDB's JSON reader rejects raw control characters inside strings, so the statements
+escape them as \\u00XX before parsing; the replies contain no other raw control bytes.
 """
 
 

@@ -1,6 +1,6 @@
-"""Shared SQL fragments for the reference queries that test each job (DuckDB dialect).
+"""Shared SQL fragments for the SQL statements that test each job (DuckDB dialect).
 
-The reference queries restate each job's result in plain SQL over the same tables, so
+These statements restate each job's result in plain SQL over the same tables, so
 tests can compare the Spark plan against an independent formulation.
 """
 

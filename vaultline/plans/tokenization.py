@@ -1,7 +1,7 @@
 """Jobs that tokenize the person table and resolve the tokenized table through the vault.
 
 Each function takes a Spark session and the folder holding the tables and returns a lazily
-planned DataFrame; the ``run_*`` pipelines in ``vaultline.plans.pipelines`` add the writes.
+planned DataFrame; the ``run_*`` functions in ``vaultline.plans.publish`` add the writes.
 """
 
 from __future__ import annotations

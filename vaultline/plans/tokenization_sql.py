@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the jobs in ``vaultline.plans.tokenization``.
+"""Independent SQL statements (DuckDB) for the jobs in ``vaultline.plans.tokenization``.
 
 Tables are visible as views under their own names.  Minted tokens use the development key,
 as the jobs do when no key is configured.

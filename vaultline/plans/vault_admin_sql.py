@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the jobs in ``vaultline.plans.vault_admin``."""
+"""Independent SQL statements (DuckDB) for the jobs in ``vaultline.plans.vault_admin``."""
 
 VAULT_LOAD_DAILY = """
 WITH k AS (SELECT *, rtrim(token, ' ') AS tk FROM vault_entries),

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the streaming jobs: a stream must end where one batch run ends."""
+"""Independent SQL statements (DuckDB) for the streaming jobs: a stream must end where one batch run ends."""
 
 from vaultline.plans.export_sql import EXPORT_NEW_MAPPINGS
 from vaultline.plans.feeds_sql import TOKENIZE_FEED_FILES
