@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import functions as F
-
 from helpers import bag
 from vaultline.plans import export as ex_plan
 from vaultline.plans import reconcile as rc_plan

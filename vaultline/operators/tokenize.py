@@ -23,7 +23,6 @@ from vaultline.operators.vault import (
     mint_new_values,
     policy_filter,
     resolve_tokens,
-    token_index,
     value_index,
 )
 
@@ -184,17 +183,3 @@ def null_parity(detokenized: DataFrame, policies: Sequence[ColumnPolicy], suffix
     ])
     return one.select(F.inline(stacked)).withColumn("agree", F.col("tokens") == F.col("values"))
 
-
-__all__ = [
-    "Tokenized",
-    "detokenize_columns",
-    "distinct_values",
-    "normalized",
-    "null_parity",
-    "resolved_column_tokens",
-    "resolved_token_pairs",
-    "token_index",
-    "tokenize_columns",
-    "used_tokens",
-    "value_lookup",
-]
