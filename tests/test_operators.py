@@ -88,3 +88,18 @@ def test_empty_export_writes_header_only(spark, scratch):
     assert write_lines(spark.createDataFrame([], "value string"), path, header="h") == 0
     files = glob.glob(os.path.join(path, "part-*"))
     assert b"".join(open(f, "rb").read() for f in files) == b"h\n"
+
+
+def test_page_by_histogram_equals_full_numbering(spark):
+    from vaultline.operators.export import page
+
+    rnd = random.Random(11)
+    keys = rnd.sample(range(10**7), 3000)
+    # Made-up skew: many keys crowd into a narrow range.
+    keys += [10**7 + i for i in range(2000)]
+    df = spark.createDataFrame([(k, f"r{k}") for k in keys], "k long, v string")
+    ordered = sorted(keys)
+    for page_no, size in ((0, 100), (3, 700), (7, 650), (50, 100)):
+        got = [(r.position, r.k) for r in page(df, ["k"], page_no, size, max_buckets=37).collect()]
+        want = [(i, k) for i, k in enumerate(ordered)][page_no * size:(page_no + 1) * size]
+        assert sorted(got) == want

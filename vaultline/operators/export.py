@@ -168,11 +168,40 @@ def first_row_per_group(df: DataFrame, group_cols: Sequence[str], order_col: str
     return g.select(*[F.col(f"_first.{c}").alias(c) for c in df.columns], count_name)
 
 
-def page(df: DataFrame, order_by: Sequence[str], page_no: int, page_size: int) -> DataFrame:
-    """One page of rows in a total order, with each row's 0-based position."""
-    numbered = number_rows(df, order_by)
-    lo, hi = page_no * page_size, (page_no + 1) * page_size
-    return numbered.where((F.col("position") >= lo) & (F.col("position") < hi))
+def page(df: DataFrame, order_by: Sequence[str], page_no: int, page_size: int, max_buckets: int = 10_000) -> DataFrame:
+    """One page of rows in a total order, with each row's 0-based position.
+
+    For a single numeric key the page is located without ordering the whole table: a
+    histogram of the key over equal-width buckets (at most ``max_buckets`` counts reach the
+    driver) gives each bucket's first position, and only the key range holding the page is
+    read again, as a range filter the Parquet scan can prune on, and numbered.  Other orders
+    number every row.
+    """
+    lo_pos, hi_pos = page_no * page_size, (page_no + 1) * page_size
+    numeric = len(order_by) == 1 and df.schema[order_by[0]].dataType.typeName() in ("long", "integer", "short")
+    if not numeric:
+        numbered = number_rows(df, order_by)
+        return numbered.where((F.col("position") >= lo_pos) & (F.col("position") < hi_pos))
+    key = order_by[0]
+    lo, hi, n = df.agg(F.min(key), F.max(key), F.count(F.lit(1))).first()
+    if n == 0 or lo_pos >= n:
+        return number_rows(df.limit(0), order_by)
+    buckets = max(1, min(max_buckets, -(-n // max(page_size, 1)) * 4))
+    width = -(-(hi - lo + 1) // buckets)
+    b = F.floor((F.col(key) - F.lit(lo)) / F.lit(width)).cast("long")
+    counts = dict(df.groupBy(b.alias("b")).agg(F.count(F.lit(1)).alias("n")).select("b", "n").collect())
+    start, first_b, last_b, offset = 0, None, None, 0
+    for i in range(buckets):
+        c = counts.get(i, 0)
+        if first_b is None and start + c > lo_pos:
+            first_b, offset = i, start
+        if start < hi_pos:
+            last_b = i
+        start += c
+    k_lo, k_hi = lo + first_b * width, lo + (last_b + 1) * width
+    part = df.where((F.col(key) >= F.lit(k_lo)) & (F.col(key) < F.lit(k_hi)))
+    numbered = number_rows(part, order_by).withColumn("position", F.col("position") + F.lit(offset))
+    return numbered.where((F.col("position") >= lo_pos) & (F.col("position") < hi_pos))
 
 
 def stage_counts(df: DataFrame, tokens_classified: DataFrame, policies: Sequence[ColumnPolicy]) -> DataFrame:
