@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-
 from helpers import bag
 from vaultline.functions.normalize import token_to_string
 from vaultline.functions.policy import ColumnPolicy
