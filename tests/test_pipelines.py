@@ -36,7 +36,8 @@ def test_export_delivers_once_and_rerun_is_empty(spark, sf001, scratch):
     first = ex_plan.run_export(spark, tok, vault, state, out, dt.datetime(2026, 7, 1, 6), ledger, runs)
     expected = ex_plan.export_new_mappings(spark, sf001)
     assert first.records == expected.count() and first.run_id == 305
-    data = _read_mapping(os.path.join(out, f"run_id={first.run_id}", "mapping_20260701.tkn"))
+    (folder,) = glob.glob(os.path.join(out, f"run_id={first.run_id}", "attempt=*", "mapping_20260701.tkn"))
+    data = _read_mapping(folder)
     assert sorted(data) == sorted((r[1], r[2]) for r in expected.collect())
     assert first.manifest.agg(F.sum("records")).first()[0] == first.records
     second = ex_plan.run_export(spark, tok, vault, state, out, dt.datetime(2026, 7, 2, 6), ledger, runs)

@@ -103,10 +103,30 @@ def test_feed_stream_equals_batch_and_writes_each_file_once(spark, sf001, scratc
     q.awaitTermination()
     got = feed_stream.final_outcomes(spark, os.path.join(scratch, "state"))
     assert bag(got.collect()) == bag(feed_plan.tokenize_feed_files(spark, sf001).collect())
-    written = glob.glob(os.path.join(scratch, "files", "batch_id=*", "file_name=*"))
+    written = glob.glob(os.path.join(scratch, "files", "batch_id=*", "attempt=*", "file_name=*"))
     per_file = {}
     for w in written:
         per_file.setdefault(w.rsplit("file_name=", 1)[1], []).append(w)
     assert all(len(v) == 1 for v in per_file.values())
     ok = {r.file_name for r in got.collect() if r.status == "ok" and r.rows_out > 0}
     assert set(per_file) == ok
+
+
+def test_reexecuted_batch_is_read_once(spark, scratch):
+    from vaultline.operators.vault import token_index
+
+    # Made-up pairs for one micro-batch, delivered twice as a restart would.
+    pairs = spark.createDataFrame([("national_id_token", "900000001", "tokA"), ("licence_token", "D1", "tokA")],
+                                  "column_name string, actual_data string, tokenised_data string")
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    vault = spark.createDataFrame(
+        [("tokA", "PX10", "DIGITS9", "900000001", "S", None), ("tokA", "PX20", "ALNUM20", "D1", "S", None)],
+        "token string, tokengroup string, tokentemplate string, original_value string, source string, "
+        "load_date timestamp_ntz")
+    token_index(vault).select("tokengroup", "tokentemplate", "token", "value").write.parquet(
+        os.path.join(ck, "vault_index"))
+    deliver = export_stream._deliver(out)
+    deliver(pairs, 0)
+    deliver(pairs, 0)
+    got = export_stream.delivered_pairs(spark, out, ck)
+    assert bag(got.collect()) == bag(pairs.collect())

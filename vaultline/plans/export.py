@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from vaultline.functions.policy import TOKEN_POLICIES
 from vaultline.operators import export as ex
 from vaultline.operators.joins import broadcast_if_small
-from vaultline.sinks.files import count_written, delimited_line, write_lines
+from vaultline.sinks.files import committed_attempts, count_written, delimited_line, new_attempt, write_lines
 from vaultline.sources.tables import materialize, read_table
 
 WINDOW_START = dt.datetime(2026, 1, 1)
@@ -222,17 +222,17 @@ def committed_runs(spark: SparkSession, state_dir: str) -> DataFrame | None:
     man = os.path.join(state_dir, "manifests")
     if not (_exists(spark, hist) and _exists(spark, man)):
         return None
-    done = spark.read.parquet(man).select("run_id").distinct()
-    return spark.read.parquet(hist).join(done, "run_id", "left_semi")
+    done = committed_attempts(spark, man, "run_id")
+    return spark.read.parquet(hist).join(done, ["run_id", "attempt"], "inner")
 
 
 def committed_ledger(spark: SparkSession, state_dir: str, base_ledger: DataFrame | None) -> DataFrame:
     """Delivered tokens of committed runs, plus any ledger inherited from earlier systems."""
     parts = [] if base_ledger is None else [base_ledger.select("column_name", "token", "run_id")]
     led = os.path.join(state_dir, "ledger")
-    runs = committed_runs(spark, state_dir)
-    if runs is not None and _exists(spark, led):
-        own = spark.read.parquet(led).join(runs.select("run_id"), "run_id", "left_semi")
+    man = os.path.join(state_dir, "manifests")
+    if _exists(spark, led) and _exists(spark, man):
+        own = spark.read.parquet(led).join(committed_attempts(spark, man, "run_id"), ["run_id", "attempt"], "inner")
         parts.append(own.select("column_name", "token", "run_id"))
     if not parts:
         return spark.createDataFrame([], "column_name string, token string, run_id bigint")
@@ -270,23 +270,24 @@ def run_export(spark: SparkSession, tokenized: DataFrame, vault: DataFrame, stat
     pairs = ex.export_pairs(tokens, vault, ledger, TOKEN_POLICIES)
     accepted = materialize(pairs.accepted)
     name = mapping_file_name(run_ts)
-    data_path = os.path.join(out_dir, f"run_id={run_id}", name)
+    # Each attempt at a run writes its own folders; an attempt that stopped before its
+    # manifest is simply never read, so nothing has to be removed or overwritten.
+    attempt = new_attempt()
+    base = os.path.join(out_dir, f"run_id={run_id}", attempt)
+    data_path = os.path.join(base, name)
     records = write_lines(accepted.select(delimited_line(["actual_data", "tokenised_data"])), data_path, HEADER)
     rejected = pairs.rejected.count()
 
-    (accepted.select("column_name", F.col("tokenised_data").alias("token"),
-                     F.lit(run_ts).alias("delivered_at"))
-     .write.mode("overwrite").parquet(os.path.join(state_dir, "ledger", f"run_id={run_id}")))
+    (accepted.select("column_name", F.col("tokenised_data").alias("token"), F.lit(run_ts).alias("delivered_at"))
+     .write.parquet(os.path.join(state_dir, "ledger", f"run_id={run_id}", attempt)))
     (spark.createDataFrame([(run_ts, records, name)], "run_ts timestamp_ntz, records bigint, file_name string")
-     .write.mode("overwrite").parquet(os.path.join(state_dir, "history", f"run_id={run_id}")))
+     .write.parquet(os.path.join(state_dir, "history", f"run_id={run_id}", attempt)))
     manifest = count_written(spark, data_path, header=True).select(
         F.concat(F.lit(name + "/"), F.col("filename")).alias("filename"), "records"
     )
     if records == 0:
         manifest = spark.createDataFrame([(name, 0)], "filename string, records bigint")
-    manifest.coalesce(1).write.mode("overwrite").option("header", True).csv(
-        os.path.join(out_dir, f"run_id={run_id}", f"trigger_{run_ts:%Y%m%d}.end"))
-    manifest.write.mode("overwrite").parquet(os.path.join(state_dir, "manifests", f"run_id={run_id}"))
-    return ExportRun(run_id=run_id, records=records, rejected=rejected,
-                     manifest=spark.read.parquet(os.path.join(state_dir, "manifests", f"run_id={run_id}")))
-
+    manifest = materialize(manifest)
+    manifest.coalesce(1).write.option("header", True).csv(os.path.join(base, f"trigger_{run_ts:%Y%m%d}.end"))
+    manifest.write.parquet(os.path.join(state_dir, "manifests", f"run_id={run_id}", attempt))
+    return ExportRun(run_id=run_id, records=records, rejected=rejected, manifest=manifest)

@@ -207,8 +207,8 @@ def run_tokenize_files(spark: SparkSession, lines: DataFrame, specs: DataFrame,
     if check.limit(1).count():
         raise RuntimeError("tokenized line count differs from the received lines; nothing written")
     (written.repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
-     .select("file_name", "value").write.mode("overwrite").partitionBy("file_name").text(os.path.join(out_dir, "files")))
+     .select("file_name", "value").write.partitionBy("file_name").text(os.path.join(out_dir, "files")))
     q = parsed_w.withColumn("reason", fd.malformed_reason()).where(F.col("reason").isNotNull())
-    q.select("file_name", "line_no", "reason", "raw").write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
-    outcomes.write.mode("overwrite").parquet(os.path.join(out_dir, "status"))
+    q.select("file_name", "line_no", "reason", "raw").write.parquet(os.path.join(out_dir, "quarantine"))
+    outcomes.write.parquet(os.path.join(out_dir, "status"))
     return FeedRun(outcomes=outcomes, minted=n_minted)

@@ -60,13 +60,13 @@ def run_tokenize_table(spark: SparkSession, df: DataFrame, policies: Sequence[Co
     vault = spark.read.parquet(vault_path)
     rows = tokenize_columns(df, policies, vault, key, row_key=row_key).rows
     obs = Observation("tokenized")
-    rows.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(out_path)
+    rows.observe(obs, F.count(F.lit(1)).alias("n")).write.parquet(out_path)
     written = int(obs.get["n"])
     expected = df.count()
     if written != expected:
         raise RuntimeError(f"tokenized {written} rows from {expected}; output left unpublished at {out_path}")
-    spark.createDataFrame([(written, minted)], "rows long, minted long").coalesce(1).write.mode(
-        "overwrite").json(os.path.join(out_path, "_PUBLISHED"))
+    spark.createDataFrame([(written, minted)], "rows long, minted long").coalesce(1).write.json(
+        os.path.join(out_path, "_PUBLISHED"))
     return TokenizeRun(output=out_path, rows=written, minted=minted)
 
 

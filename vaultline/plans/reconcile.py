@@ -196,7 +196,7 @@ def run_reconcile(spark: SparkSession, source: DataFrame, vault: DataFrame, out_
         source_only=pairs.where(F.col("state") == "source_only").select(rc.KEY),
         vault_only=pairs.where(F.col("state") == "vault_only").select(rc.KEY),
     )
-    report.stats.write.mode("overwrite").parquet(os.path.join(out_dir, f"match_stats_{stamp}"))
+    report.stats.write.parquet(os.path.join(out_dir, f"match_stats_{stamp}"))
     mm = report.mismatches.select(rc.KEY, *[f"{p}_{c}" for c in compare for p in ("source", "vault")],
                                   F.array_join("diff", ";").alias("diff"))
     write_csv_escaped(mm, os.path.join(out_dir, f"mismatches_{stamp}.csv"))

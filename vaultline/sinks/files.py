@@ -7,7 +7,7 @@ row.  Rows that cannot be written safely are rejected before these writers run.
 
 from __future__ import annotations
 
-import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -46,11 +46,12 @@ def _header_adder(header: str):
     return add
 
 
-def write_lines(lines: DataFrame, path: str, header: str | None = None, mode: str = "overwrite") -> int:
-    """Write a one-column DataFrame of lines as UTF-8 text; returns the data lines written.
+def write_lines(lines: DataFrame, path: str, header: str | None = None) -> int:
+    """Write a one-column DataFrame of lines as UTF-8 text into a new folder; returns the data lines.
 
     With ``header`` every part file starts with that line, as a reader of any single part
-    expects.  An empty result still writes one header-only part.
+    expects.  An empty result still gets one header-only part.  ``path`` must not exist:
+    nothing is ever overwritten.
     """
     obs = Observation("lines")
     df = lines.select(F.col(lines.columns[0]).cast("string").alias("value")).observe(
@@ -58,11 +59,11 @@ def write_lines(lines: DataFrame, path: str, header: str | None = None, mode: st
     )
     if header is not None:
         df = df.mapInArrow(_header_adder(header), "value string")
-    df.write.mode(mode).option("lineSep", "\n").text(path)
+    df.write.mode("errorifexists").option("lineSep", "\n").text(path)
     n = int(obs.get.get("n", 0))
     if n == 0 and header is not None:
         spark = lines.sparkSession
-        spark.createDataFrame([(header,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+        spark.createDataFrame([(header,)], "value string").coalesce(1).write.mode("append").text(path)
     return n
 
 
@@ -75,12 +76,17 @@ def count_written(spark, path: str, header: bool) -> DataFrame:
     return out.select("filename", F.col("records").cast("bigint"))
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
-    w = df.write.mode(mode)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+def new_attempt() -> str:
+    """A fresh folder name for one attempt at writing a run or micro-batch."""
+    return f"attempt={uuid.uuid4().hex}"
 
 
-def join_path(*parts: str) -> str:
-    return os.path.join(*parts)
+def committed_attempts(spark, manifests: str, key: str) -> DataFrame:
+    """One committed attempt per ``key`` (run or batch id): those whose manifest was written.
+
+    A run or micro-batch that is executed again writes a new attempt folder instead of
+    replacing the old one; readers take a single committed attempt per key, so nothing is
+    deleted and nothing is read twice.
+    """
+    m = spark.read.parquet(manifests).select(key, "attempt").distinct()
+    return m.groupBy(key).agg(F.max("attempt").alias("attempt"))

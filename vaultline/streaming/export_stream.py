@@ -9,7 +9,8 @@ resolved, writable pairs reach the deduplication, a token whose value is still u
 not marked as delivered and can be exported once the vault resolves it.
 
 ``foreachBatch`` writes per micro-batch, in order, the mapping file, the ledger rows and the
-manifest, each under the batch id, so a re-executed batch overwrites its own output.
+manifest, each under the batch id in a fresh attempt folder.  A re-executed batch writes a
+new attempt and readers take one committed attempt per batch, so nothing is overwritten.
 """
 
 from __future__ import annotations
@@ -26,12 +27,18 @@ from vaultline.functions.normalize import has_unwritable
 from vaultline.functions.policy import TOKEN_POLICIES, ColumnPolicy
 from vaultline.operators.export import KEYS, ledger_keys
 from vaultline.operators.vault import token_index
-from vaultline.sinks.files import count_written, delimited_line, write_lines
+from vaultline.sinks.files import committed_attempts, count_written, delimited_line, new_attempt, write_lines
 from vaultline.sources.tables import checkpoint_root, read_table, stream_table
 
 HEADER = "actual_data\x01tokenised_data"
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def stream_pairs(rows: DataFrame, policies: Sequence[ColumnPolicy]) -> DataFrame:
     """Unpivot a (streaming) tokenized table into (column_name, tokengroup, tokentemplate, token)."""
     arr = F.array(*[
@@ -58,16 +65,17 @@ def deliverable_stream(rows: DataFrame, index: DataFrame, delivered: DataFrame,
 def _deliver(out_dir: str):
     def deliver(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        base = os.path.join(out_dir, f"batch_id={batch_id}")
+        # A re-executed batch writes a new attempt; readers take one committed attempt per batch.
+        attempt = new_attempt()
         pairs = batch.persist()
         try:
-            data = os.path.join(base, "mapping.tkn")
+            data = os.path.join(out_dir, f"batch_id={batch_id}", attempt, "mapping.tkn")
             n = write_lines(pairs.select(delimited_line(["actual_data", "tokenised_data"])), data, HEADER)
-            pairs.select("column_name", F.col("tokenised_data").alias("token")).write.mode("overwrite").parquet(
-                os.path.join(out_dir, "ledger", f"batch_id={batch_id}"))
+            pairs.select("column_name", F.col("tokenised_data").alias("token")).write.parquet(
+                os.path.join(out_dir, "ledger", f"batch_id={batch_id}", attempt))
             manifest = count_written(spark, data, header=True) if n else spark.createDataFrame(
                 [("mapping.tkn", 0)], "filename string, records bigint")
-            manifest.write.mode("overwrite").parquet(os.path.join(out_dir, "manifests", f"batch_id={batch_id}"))
+            manifest.write.parquet(os.path.join(out_dir, "manifests", f"batch_id={batch_id}", attempt))
         finally:
             pairs.unpersist()
 
@@ -78,8 +86,10 @@ def start_export_stream(rows: DataFrame, vault: DataFrame, ledger: DataFrame, ou
                         policies: Sequence[ColumnPolicy] = TOKEN_POLICIES, available_now: bool = True) -> StreamingQuery:
     """Start the streaming export of ``rows`` (a streaming DataFrame) into ``out_dir``."""
     spark = rows.sparkSession
+    # The index is stored once per stream; a restarted stream resolves with the same index.
     idx_path = os.path.join(checkpoint, "vault_index")
-    token_index(vault).select(*KEYS, "value").write.mode("overwrite").parquet(idx_path)
+    if not _exists(spark, idx_path):
+        token_index(vault).select(*KEYS, "value").write.parquet(idx_path)
     index = spark.read.parquet(idx_path)
     delivered = ledger_keys(ledger, policies)
     q = deliverable_stream(rows, index, delivered, policies).writeStream.foreachBatch(_deliver(out_dir)).option(
@@ -95,8 +105,8 @@ def delivered_pairs(spark: SparkSession, out_dir: str, checkpoint: str,
     The ledger holds tokens only; values come from the vault index materialized at start,
     which is exactly what the delivered files were written from.
     """
-    committed = spark.read.parquet(os.path.join(out_dir, "manifests")).select("batch_id").distinct()
-    led = spark.read.parquet(os.path.join(out_dir, "ledger")).join(F.broadcast(committed), "batch_id", "left_semi")
+    committed = committed_attempts(spark, os.path.join(out_dir, "manifests"), "batch_id")
+    led = spark.read.parquet(os.path.join(out_dir, "ledger")).join(committed, ["batch_id", "attempt"], "inner")
     keyed = ledger_keys(led, policies)
     index = spark.read.parquet(os.path.join(checkpoint, "vault_index"))
     return keyed.join(index, KEYS, "inner").select(

@@ -22,7 +22,7 @@ from vaultline.operators import feeds as fd
 from vaultline.operators.joins import broadcast_if_small
 from vaultline.operators.vault import vault_rows
 from vaultline.plans.feeds import file_outcomes, tokenized_lines
-from vaultline.sinks.files import SEP
+from vaultline.sinks.files import SEP, committed_attempts, new_attempt
 from vaultline.sources.tables import checkpoint_root, materialize, read_table, stream_table
 
 
@@ -32,21 +32,31 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    if not _exists(spark, path):
+def _earlier(spark: SparkSession, path: str, state: str, batch_id: int) -> DataFrame | None:
+    """Rows an earlier, committed micro-batch wrote under ``path`` (one attempt per batch)."""
+    done = os.path.join(state, "done")
+    if not (_exists(spark, path) and _exists(spark, done)):
         return None
-    return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+    committed = committed_attempts(spark, done, "batch_id").where(F.col("batch_id") < batch_id)
+    return spark.read.parquet(path).join(committed, ["batch_id", "attempt"], "inner").drop("attempt")
+
+
+def _commit(spark: SparkSession, state: str, batch_id: int, attempt: str) -> None:
+    """Mark this attempt as the batch's committed one; written after all of its outputs."""
+    spark.createDataFrame([(batch_id,)], "n long").write.parquet(
+        os.path.join(state, "done", f"batch_id={batch_id}", attempt))
 
 
 def _handler(specs: DataFrame, vault_path: str, out_dir: str, state: str, key: bytes | str, source: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        attempt = new_attempt()
         b = materialize(fd.distinct_lines(batch))
         touched = [r[0] for r in b.select("file_name").distinct().collect()]
         if not touched:
             return
-        b.write.mode("overwrite").parquet(os.path.join(state, "received", f"batch_id={batch_id}"))
-        prior = _earlier(spark, os.path.join(state, "received"), batch_id)
+        b.write.parquet(os.path.join(state, "received", f"batch_id={batch_id}", attempt))
+        prior = _earlier(spark, os.path.join(state, "received"), state, batch_id)
         if prior is not None:
             prior = prior.where(F.col("file_name").isin(touched)).drop("batch_id")
             new = b.join(prior.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
@@ -56,8 +66,12 @@ def _handler(specs: DataFrame, vault_path: str, out_dir: str, state: str, key: b
 
         # Width state: field counts of lines seen for the first time, per feed.
         counts = fd.parsed_lines(new, specs).groupBy("feed_name", "field_count").agg(F.count(F.lit(1)).alias("n"))
-        counts.write.mode("overwrite").parquet(os.path.join(state, "widths", f"batch_id={batch_id}"))
-        hist = spark.read.parquet(os.path.join(state, "widths")).where(F.col("batch_id") <= batch_id)
+        counts = materialize(counts)
+        counts.write.parquet(os.path.join(state, "widths", f"batch_id={batch_id}", attempt))
+        hist = counts
+        earlier_counts = _earlier(spark, os.path.join(state, "widths"), state, batch_id)
+        if earlier_counts is not None:
+            hist = hist.unionByName(earlier_counts.drop("batch_id"))
         widths = hist.groupBy("feed_name", "field_count").agg(F.sum("n").alias("n")).groupBy("feed_name").agg(
             F.max(F.struct("n", "field_count")).alias("_m")).select("feed_name", F.col("_m.field_count").alias("width"))
         widths = materialize(widths)
@@ -68,32 +82,33 @@ def _handler(specs: DataFrame, vault_path: str, out_dir: str, state: str, key: b
         prints = lines.groupBy("file_name").agg(
             F.count(F.lit(1)).alias("_n"), F.bit_xor(F.xxhash64("line_no", "raw")).alias("_h"))
         outcomes = materialize(outcomes.join(prints, "file_name", "left"))
-        outcomes.drop("_n", "_h").write.mode("overwrite").parquet(
-            os.path.join(state, "outcomes", f"batch_id={batch_id}"))
+        outcomes.drop("_n", "_h").write.parquet(os.path.join(state, "outcomes", f"batch_id={batch_id}", attempt))
 
-        done = _earlier(spark, os.path.join(state, "written"), batch_id)
+        done = _earlier(spark, os.path.join(state, "written"), state, batch_id)
         todo = outcomes.where(F.col("status") == "ok").select("file_name", "_n", "_h")
         if done is not None:
             todo = todo.join(done.select("file_name", "_n", "_h"), ["file_name", "_n", "_h"], "left_anti")
         todo = materialize(todo)
         if todo.limit(1).count() == 0:
+            _commit(spark, state, batch_id, attempt)
             return
         vault = spark.read.parquet(vault_path).select("token", "tokengroup", "tokentemplate", "original_value")
-        adds = _earlier(spark, os.path.join(state, "additions"), batch_id)
+        adds = _earlier(spark, os.path.join(state, "additions"), state, batch_id)
         if adds is not None:
             vault = vault.unionByName(adds.select(*vault.columns))
         bad = fd.bad_spec_feeds(specs, widths)
         chosen = parsed.join(broadcast_if_small(todo.select("file_name")), "file_name", "left_semi")
         out, minted = tokenized_lines(chosen, specs, vault, key, bad)
         minted = materialize(minted)
-        vault_rows(minted, source, F.current_timestamp().cast("timestamp_ntz")).write.mode("overwrite").parquet(
-            os.path.join(state, "additions", f"batch_id={batch_id}"))
+        vault_rows(minted, source, F.current_timestamp().cast("timestamp_ntz")).write.parquet(
+            os.path.join(state, "additions", f"batch_id={batch_id}", attempt))
         text = out.select("file_name", "line_no", F.array_join(
             F.transform("fields", lambda x: F.coalesce(x, F.lit(""))), SEP).alias("value"))
         (text.repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
-         .select("file_name", "value").write.mode("overwrite").partitionBy("file_name")
-         .text(os.path.join(out_dir, f"batch_id={batch_id}")))
-        todo.write.mode("overwrite").parquet(os.path.join(state, "written", f"batch_id={batch_id}"))
+         .select("file_name", "value").write.partitionBy("file_name")
+         .text(os.path.join(out_dir, f"batch_id={batch_id}", attempt)))
+        todo.write.parquet(os.path.join(state, "written", f"batch_id={batch_id}", attempt))
+        _commit(spark, state, batch_id, attempt)
 
     return handle
 
@@ -109,7 +124,9 @@ def start_feed_stream(lines: DataFrame, specs: DataFrame, vault_path: str, out_d
 
 def final_outcomes(spark: SparkSession, state: str) -> DataFrame:
     """Each file's latest outcome."""
-    o = spark.read.parquet(os.path.join(state, "outcomes"))
+    path = os.path.join(state, "outcomes")
+    committed = committed_attempts(spark, os.path.join(state, "done"), "batch_id")
+    o = spark.read.parquet(path).join(committed, ["batch_id", "attempt"], "inner")
     last = o.groupBy("file_name").agg(F.max("batch_id").alias("batch_id"))
     return o.join(last, ["file_name", "batch_id"], "inner").select(
         "file_name", "feed_name", "status", "rows_in", "rows_out", "rows_quarantined")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from vaultline.sinks.files import committed_attempts, new_attempt
 from vaultline.sources.tables import checkpoint_root, stream_table
 
 COMPARE = ["tokengroup", "tokentemplate"]
@@ -68,8 +69,7 @@ def start_reconcile_stream(source: DataFrame, vault: DataFrame, out_dir: str, ch
         _update, OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            os.path.join(out_dir, "changes", f"batch={batch_id}"))
+        batch.write.parquet(os.path.join(out_dir, "changes", f"batch_id={batch_id}", new_attempt()))
 
     w = states.writeStream.outputMode("append").foreachBatch(write).option(
         "checkpointLocation", os.path.join(checkpoint, "query"))
@@ -77,15 +77,20 @@ def start_reconcile_stream(source: DataFrame, vault: DataFrame, out_dir: str, ch
     return w.start()
 
 
+def _changes(spark: SparkSession, out_dir: str) -> DataFrame:
+    path = os.path.join(out_dir, "changes")
+    return spark.read.parquet(path).join(committed_attempts(spark, path, "batch_id"), ["batch_id", "attempt"], "inner")
+
+
 def final_states(spark: SparkSession, out_dir: str) -> DataFrame:
     """Each token's latest state."""
-    ch = spark.read.parquet(os.path.join(out_dir, "changes"))
+    ch = _changes(spark, out_dir)
     return ch.groupBy("token").agg(F.max_by("state", "version").alias("state"))
 
 
 def pairings_per_batch(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per micro-batch: earlier pending tokens that found their partner in it."""
-    ch = spark.read.parquet(os.path.join(out_dir, "changes"))
+    ch = _changes(spark, out_dir)
     return ch.where(F.col("previous").isin(*PENDING) & ~F.col("state").isin(*PENDING)).groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("paired"))
 

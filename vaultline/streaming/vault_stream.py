@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vaultline.functions.normalize import normalize_value
 from vaultline.functions.policy import PERSON_POLICIES, ColumnPolicy
 from vaultline.operators.vault import GROUP_KEYS, mint_new_values, vault_rows
+from vaultline.sinks.files import committed_attempts, new_attempt
 from vaultline.sources.tables import checkpoint_root, stream_table
 
 KEYS = [*GROUP_KEYS, "original_value"]
@@ -45,16 +46,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def _upsert(vault_path: str, additions: str, first_seen: str, key: bytes | str, source: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        attempt = new_attempt()
         changed = batch.persist()
         try:
-            changed.write.mode("overwrite").parquet(os.path.join(first_seen, f"batch_id={batch_id}"))
+            changed.write.parquet(os.path.join(first_seen, f"batch_id={batch_id}", attempt))
             vault = spark.read.parquet(vault_path).select("token", *KEYS)
             if _exists(spark, additions):
                 earlier = spark.read.parquet(additions).where(F.col("batch_id") != batch_id)
                 vault = vault.unionByName(earlier.select("token", *KEYS))
             minted = mint_new_values(changed.select(*KEYS), vault, key)
-            vault_rows(minted, source, F.current_timestamp().cast("timestamp_ntz")).write.mode("overwrite").parquet(
-                os.path.join(additions, f"batch_id={batch_id}"))
+            # The additions are written last: they are this batch's commit.
+            vault_rows(minted, source, F.current_timestamp().cast("timestamp_ntz")).write.parquet(
+                os.path.join(additions, f"batch_id={batch_id}", attempt))
         finally:
             changed.unpersist()
 
@@ -79,7 +82,9 @@ def start_vault_upsert_stream(rows: DataFrame, vault_path: str, state_dir: str,
 
 def minted_so_far(spark: SparkSession, state_dir: str) -> DataFrame:
     """Values minted by the stream with their token and earliest load time."""
-    add = spark.read.parquet(os.path.join(state_dir, "additions")).select(*KEYS, "token")
+    path = os.path.join(state_dir, "additions")
+    add = spark.read.parquet(path).join(committed_attempts(spark, path, "batch_id"), ["batch_id", "attempt"], "inner")
+    add = add.select(*KEYS, "token")
     seen = spark.read.parquet(os.path.join(state_dir, "first_seen")).groupBy(*KEYS).agg(
         F.min("first_loaded").alias("first_loaded"))
     return add.join(seen, KEYS, "inner").select(*KEYS, "token", "first_loaded")
