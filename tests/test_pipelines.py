@@ -220,3 +220,29 @@ def test_incremental_runs_cover_each_record_once(spark, sf001, scratch):
     full = plans.tokenize_person_records(spark, sf001).select("record_id", "loaded_at", "national_id", "licence")
     assert union.count() == records.count()
     assert bag(union.collect()) == bag(full.collect())
+
+
+def test_windowed_export_records_its_window(spark, sf001, scratch):
+    tok = read_table(spark, sf001, "tokenized_records")
+    vault = read_table(spark, sf001, "vault_entries")
+    ledger = read_table(spark, sf001, "delivery_ledger")
+    state, out = os.path.join(scratch, "state"), os.path.join(scratch, "out")
+    window = (dt.datetime(2026, 1, 1), dt.datetime(2026, 7, 1))
+    run = ex_plan.run_export(spark, tok, vault, state, out, dt.datetime(2026, 7, 1, 6), ledger, window=window)
+    assert run.records == ex_plan.export_new_mappings_since_last_run(spark, sf001).count()
+    hist = ex_plan.committed_runs(spark, state).first()
+    assert (hist.window_start, hist.window_end) == window
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_compaction_in_two_steps_equals_one(spark, data_root, scratch, scale):
+    from vaultline.operators.vault import compact
+    from vaultline.plans import vault_admin
+
+    vault = read_table(spark, os.path.join(data_root, scale), "vault_entries")
+    cut = dt.datetime(2025, 6, 1)
+    root = os.path.join(scratch, "compacted")
+    vault_admin.run_compaction(spark, vault.where(F.col("load_date") < cut), root)
+    vault_admin.run_compaction(spark, vault.where(F.col("load_date") >= cut), root)
+    got = vault_admin.current_compacted(spark, root)
+    assert bag(got.collect()) == bag(compact(vault).collect())

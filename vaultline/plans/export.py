@@ -250,12 +250,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def run_export(spark: SparkSession, tokenized: DataFrame, vault: DataFrame, state_dir: str, out_dir: str,
                run_ts: dt.datetime, base_ledger: DataFrame | None = None,
-               base_runs: DataFrame | None = None) -> ExportRun:
+               base_runs: DataFrame | None = None,
+               window: tuple[dt.datetime, dt.datetime] | None = None) -> ExportRun:
     """Deliver the new pairs: mapping file, then ledger, then history, then the manifest.
 
     ``state_dir`` keeps this exporter's ledger, history and manifests (partitioned by
     run_id); ``base_ledger`` and ``base_runs`` are inherited state from earlier runs.
     Rerunning after a crash before the manifest delivers the same pairs under the same run id.
+    With ``window`` only rows changed in [start, end] contribute, and the window is recorded
+    in the run history.
     """
     ledger = committed_ledger(spark, state_dir, base_ledger)
     runs = committed_runs(spark, state_dir)
@@ -266,6 +269,8 @@ def run_export(spark: SparkSession, tokenized: DataFrame, vault: DataFrame, stat
         last = max(last, int(m or 0))
     run_id = last + 1
 
+    if window is not None:
+        tokenized = changed_between(tokenized, F.lit(window[0]), F.lit(window[1]))
     tokens = ex.stacked_tokens(tokenized, TOKEN_POLICIES, order_col=None, time_col=None)
     pairs = ex.export_pairs(tokens, vault, ledger, TOKEN_POLICIES)
     accepted = materialize(pairs.accepted)
@@ -280,7 +285,10 @@ def run_export(spark: SparkSession, tokenized: DataFrame, vault: DataFrame, stat
 
     (accepted.select("column_name", F.col("tokenised_data").alias("token"), F.lit(run_ts).alias("delivered_at"))
      .write.parquet(os.path.join(state_dir, "ledger", f"run_id={run_id}", attempt)))
-    (spark.createDataFrame([(run_ts, records, name)], "run_ts timestamp_ntz, records bigint, file_name string")
+    lo, hi = window if window is not None else (None, None)
+    (spark.createDataFrame([(run_ts, records, name, lo, hi)],
+                           "run_ts timestamp_ntz, records bigint, file_name string, window_start timestamp_ntz, "
+                           "window_end timestamp_ntz")
      .write.parquet(os.path.join(state_dir, "history", f"run_id={run_id}", attempt)))
     manifest = count_written(spark, data_path, header=True).select(
         F.concat(F.lit(name + "/"), F.col("filename")).alias("filename"), "records"
