@@ -193,6 +193,27 @@ def ledger_first_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def export_run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each export run's recorded record count against the ledger rows it left behind.
+
+    status: 'crashed' (no recorded count), 'no_ledger' (a count but no ledger rows),
+    'mismatch' (the two differ) or 'ok'; ledger rows of unknown runs are reported as 'orphan'.
+    """
+    runs = read_table(spark, tables_dir, "export_runs").select("run_id", "run_ts", "records", "file_name")
+    ledger = read_table(spark, tables_dir, "delivery_ledger").groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("ledger_rows"), F.count_distinct("column_name", "token").alias("ledger_tokens"))
+    j = runs.join(ledger, "run_id", "full_outer")
+    status = (
+        F.when(F.col("run_ts").isNull(), F.lit("orphan"))
+        .when(F.col("records").isNull(), F.lit("crashed"))
+        .when(F.col("ledger_rows").isNull(), F.lit("no_ledger"))
+        .when(F.col("records") != F.col("ledger_rows"), F.lit("mismatch"))
+        .otherwise(F.lit("ok"))
+    )
+    return j.select("run_id", "run_ts", "records", F.coalesce(F.col("ledger_rows"), F.lit(0)).alias("ledger_rows"),
+                    F.coalesce(F.col("ledger_tokens"), F.lit(0)).alias("ledger_tokens"), status.alias("status"))
+
+
 def mapping_file_name(run_ts: dt.datetime) -> str:
     return f"mapping_{run_ts:%Y%m%d}.tkn"
 

@@ -173,3 +173,16 @@ EXPORT_MANIFEST = f"""
 WITH {_INDEX}, {_USED}, {_PAIRS}
 SELECT 'mapping_20260701.tkn' AS filename, count(*)::BIGINT AS records FROM accepted
 """
+
+EXPORT_RUN_AUDIT = """
+WITH l AS (
+  SELECT run_id, count(*) AS ledger_rows, count(DISTINCT (column_name, token)) AS ledger_tokens
+  FROM delivery_ledger GROUP BY run_id
+)
+SELECT coalesce(r.run_id, l.run_id) AS run_id, r.run_ts, r.records, coalesce(l.ledger_rows, 0)::BIGINT AS ledger_rows,
+       coalesce(l.ledger_tokens, 0)::BIGINT AS ledger_tokens,
+       CASE WHEN r.run_ts IS NULL THEN 'orphan' WHEN r.records IS NULL THEN 'crashed'
+            WHEN l.ledger_rows IS NULL THEN 'no_ledger' WHEN r.records <> l.ledger_rows THEN 'mismatch'
+            ELSE 'ok' END AS status
+FROM export_runs r FULL OUTER JOIN l ON r.run_id = l.run_id
+"""
