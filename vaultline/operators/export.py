@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from vaultline.functions.normalize import has_unwritable
 from vaultline.functions.policy import ColumnPolicy
 from vaultline.operators.joins import number_rows
-from vaultline.operators.vault import GROUP_KEYS, token_index
+from vaultline.operators.vault import GROUP_KEYS, index_for
+from vaultline.sources.tables import materialize
 
 KEYS = [*GROUP_KEYS, "token"]
 
@@ -75,7 +76,7 @@ def classify_tokens(tokens: DataFrame, vault: DataFrame, ledger: DataFrame,
     """
     delivered = ledger_keys(ledger, policies).withColumn("_delivered", F.lit(True))
     t = tokens.join(delivered, ["column_name", *KEYS], "left")
-    idx = token_index(vault).select(*KEYS, "value")
+    idx = index_for(vault, tokens).select(*KEYS, "value")
     t = t.join(idx, KEYS, "left")
     stage = (
         F.when(F.col("_delivered"), F.lit("already_delivered"))
@@ -89,8 +90,8 @@ def classify_tokens(tokens: DataFrame, vault: DataFrame, ledger: DataFrame,
 def new_pairs(tokens: DataFrame, vault: DataFrame, ledger: DataFrame, policies: Sequence[ColumnPolicy]) -> DataFrame:
     """Tokens not yet delivered for their column, resolved: the ledger anti-join runs first."""
     delivered = ledger_keys(ledger, policies)
-    fresh = tokens.join(delivered, ["column_name", *KEYS], "left_anti")
-    idx = token_index(vault).select(*KEYS, "value")
+    fresh = materialize(tokens.join(delivered, ["column_name", *KEYS], "left_anti"))
+    idx = index_for(vault, fresh).select(*KEYS, "value")
     return fresh.join(idx, KEYS, "left")
 
 

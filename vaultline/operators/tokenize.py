@@ -23,6 +23,7 @@ from vaultline.operators.vault import (
     mint_new_values,
     policy_filter,
     resolve_tokens,
+    restrict_to,
     value_index,
 )
 
@@ -71,12 +72,15 @@ def value_lookup(values: DataFrame, vault: DataFrame, key: bytes | str) -> tuple
 
     ``values`` is (tokengroup, tokentemplate, value, records).  Returns the lookup
     (tokengroup, tokentemplate, value, token, records) and the minted rows
-    (tokengroup, tokentemplate, original_value, token, record_count).
+    (tokengroup, tokentemplate, original_value, token, record_count).  Only vault rows
+    holding one of these values are aggregated, so the work follows the values.
     """
-    vals = values.withColumnRenamed("value", "original_value")
-    minted = mint_new_values(vals, vault, key)
-    known = value_index(vault)
-    reused = vals.join(known, [*GROUP_KEYS, "original_value"], "inner")
+    keys = [*GROUP_KEYS, "original_value"]
+    vals = materialize(values.withColumnRenamed("value", "original_value"))
+    relevant = restrict_to(vault.where(F.col("original_value").isNotNull()), vals.select(*keys), keys)
+    known = value_index(relevant)
+    minted = mint_new_values(vals, vault, key, known=known.select(*keys))
+    reused = vals.join(known, keys, "inner")
     lookup = reused.unionByName(minted.select(*reused.columns))
     return (
         lookup.withColumnRenamed("original_value", "value"),

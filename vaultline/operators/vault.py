@@ -61,13 +61,33 @@ def resolve_tokens(tokens: DataFrame, vault: DataFrame) -> DataFrame:
 
     Adds ``value`` and ``status`` ('ok', 'missing', 'null_value', 'ambiguous').  The input
     token is not trimmed, so a padded token in the input does not match.  ``tokens`` should
-    be distinct on its keys; the join is then one-to-one.
+    be distinct on its keys; the join is then one-to-one.  Only vault rows whose trimmed
+    token is asked for are aggregated, so the cost follows the tokens, not the vault.
     """
-    idx = token_index(vault)
-    out = tokens.join(idx, [*GROUP_KEYS, "token"], "left")
+    out = tokens.join(index_for(vault, tokens), [*GROUP_KEYS, "token"], "left")
     return out.withColumn("status", F.coalesce(F.col("status"), F.lit("missing")))
 
 
+def index_for(vault: DataFrame, tokens: DataFrame) -> DataFrame:
+    """``token_index`` of only the vault rows whose trimmed token occurs in ``tokens``."""
+    wanted = tokens.select(*GROUP_KEYS, F.col("token").alias("_tk"))
+    rows = restrict_to(vault.withColumn("_tk", rtrim_spaces("token")), wanted, [*GROUP_KEYS, "_tk"])
+    return token_index(rows.drop("_tk"))
+
+
+def restrict_to(big: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Rows of ``big`` whose key occurs in ``keys``, filtered map-side when ``keys`` is small.
+
+    ``keys`` is stored and counted first; at most MAX_BROADCAST_ROWS keys are broadcast,
+    otherwise the semi-join shuffles as usual.
+    """
+    from vaultline.operators.joins import MAX_BROADCAST_ROWS
+
+    k = materialize(keys.select(*on).distinct())
+    side = F.broadcast(k) if k.count() <= MAX_BROADCAST_ROWS else k
+    return big.join(side, list(on), "left_semi")
+
+
 def policy_filter(df: DataFrame, tokengroup: str, tokentemplate: str) -> DataFrame:
     return df.where((F.col("tokengroup") == tokengroup) & (F.col("tokentemplate") == tokentemplate))
 
@@ -77,34 +97,42 @@ def taken_tokens(vault: DataFrame) -> DataFrame:
     return vault.select(F.explode(F.array_distinct(F.array(F.col("token"), rtrim_spaces("token")))).alias("token"))
 
 
-def mint_new_values(values: DataFrame, vault: DataFrame, key: bytes | str) -> DataFrame:
+def mint_new_values(values: DataFrame, vault: DataFrame, key: bytes | str,
+                    known: DataFrame | None = None) -> DataFrame:
     """Mint tokens for the (tokengroup, tokentemplate, original_value) rows the vault lacks.
 
     ``values`` must be distinct on those three columns; other columns are carried along.
-    A candidate token that collides with a vault token or with another candidate is minted
+    ``known`` may give the vault's known keys already restricted to these values.  A
+    candidate token that collides with a vault token or with another candidate is minted
     again with the next attempt number; a second collision fails the job, without naming
-    any value.  The result is deterministic, so a restarted run mints the same tokens.
+    any value.  Only the candidates' tokens are looked up in the vault (a broadcast filter
+    when they are few), so the check does not shuffle the whole vault.  The result is
+    deterministic, so a restarted run mints the same tokens.
     """
+    from vaultline.operators.joins import MAX_BROADCAST_ROWS
+
     keys = [*GROUP_KEYS, "original_value"]
-    known = vault.where(F.col("original_value").isNotNull()).select(*keys)
-    unknown = values.join(known, keys, "left_anti")
+    if known is None:
+        known = vault.where(F.col("original_value").isNotNull()).select(*keys)
+    unknown = values.join(known.select(*keys), keys, "left_anti")
     # The candidates feed the collision check and both outcomes: mint them once.
     cand = materialize(unknown.withColumn("token", mint_token(key, "tokengroup", "tokentemplate", "original_value", 0)))
-
-    usage = (
-        cand.select("token", F.lit(1).alias("_c"), F.lit(0).alias("_v"))
-        .unionByName(taken_tokens(vault).select("token", F.lit(0).alias("_c"), F.lit(1).alias("_v")))
-        .groupBy("token")
-        .agg(F.sum("_c").alias("_c"), F.sum("_v").alias("_v"))
-    )
-    clashes = usage.where((F.col("_v") > 0) & (F.col("_c") > 0) | (F.col("_c") > 1)).select("token")
-    good = cand.join(clashes, "token", "left_anti")
-    again = cand.join(clashes, "token", "left_semi").withColumn(
+    n = cand.count()
+    cand_tokens = cand.select("token")
+    side = F.broadcast(cand_tokens) if n <= MAX_BROADCAST_ROWS else cand_tokens
+    in_vault = taken_tokens(vault).join(side, "token", "left_semi")
+    repeated = cand.groupBy("token").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1).select("token")
+    clashes = materialize(in_vault.unionByName(repeated).distinct())
+    if clashes.count() == 0:
+        return cand
+    good = cand.join(F.broadcast(clashes), "token", "left_anti")
+    again = materialize(cand.join(F.broadcast(clashes), "token", "left_semi").withColumn(
         "token", mint_token(key, "tokengroup", "tokentemplate", "original_value", 1)
-    )
+    ))
     # The re-minted tokens must not meet any vault token, first-round token or each other.
-    seen = taken_tokens(vault).unionByName(good.select("token")).distinct()
-    again_checked = again.join(seen.withColumn("_hit", F.lit(True)), "token", "left").withColumn(
+    seen = taken_tokens(vault).unionByName(good.select("token")).join(
+        F.broadcast(again.select("token")), "token", "left_semi").distinct()
+    again_checked = again.join(F.broadcast(seen.withColumn("_hit", F.lit(True))), "token", "left").withColumn(
         "_dup", F.count(F.lit(1)).over(Window.partitionBy("token"))
     )
     again_ok = again_checked.select(
