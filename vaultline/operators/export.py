@@ -91,7 +91,7 @@ def new_pairs(tokens: DataFrame, vault: DataFrame, ledger: DataFrame, policies:
     """Tokens not yet delivered for their column, resolved: the ledger anti-join runs first."""
     delivered = ledger_keys(ledger, policies)
     fresh = materialize(tokens.join(delivered, ["column_name", *KEYS], "left_anti"))
-    idx = index_for(vault, fresh).select(*KEYS, "value")
+    idx = index_for(vault, fresh, stored=True).select(*KEYS, "value")
     return fresh.join(idx, KEYS, "left")
 
 

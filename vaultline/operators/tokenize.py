@@ -77,7 +77,7 @@ def value_lookup(values: DataFrame, vault: DataFrame, key: bytes | str) -> tuple
     """
     keys = [*GROUP_KEYS, "original_value"]
     vals = materialize(values.withColumnRenamed("value", "original_value"))
-    relevant = restrict_to(vault.where(F.col("original_value").isNotNull()), vals.select(*keys), keys)
+    relevant = restrict_to(vault.where(F.col("original_value").isNotNull()), vals, keys, stored=True)
     known = value_index(relevant)
     minted = mint_new_values(vals, vault, key, known=known.select(*keys))
     reused = vals.join(known, keys, "inner")

@@ -68,22 +68,26 @@ def resolve_tokens(tokens: DataFrame, vault: DataFrame) -> DataFrame:
     return out.withColumn("status", F.coalesce(F.col("status"), F.lit("missing")))
 
 
-def index_for(vault: DataFrame, tokens: DataFrame) -> DataFrame:
-    """``token_index`` of only the vault rows whose trimmed token occurs in ``tokens``."""
+def index_for(vault: DataFrame, tokens: DataFrame, stored: bool = False) -> DataFrame:
+    """``token_index`` of only the vault rows whose trimmed token occurs in ``tokens``.
+
+    ``stored`` says ``tokens`` is already a stored copy, distinct on its keys.
+    """
     wanted = tokens.select(*GROUP_KEYS, F.col("token").alias("_tk"))
-    rows = restrict_to(vault.withColumn("_tk", rtrim_spaces("token")), wanted, [*GROUP_KEYS, "_tk"])
+    rows = restrict_to(vault.withColumn("_tk", rtrim_spaces("token")), wanted, [*GROUP_KEYS, "_tk"], stored=stored)
     return token_index(rows.drop("_tk"))
 
 
-def restrict_to(big: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+def restrict_to(big: DataFrame, keys: DataFrame, on: Sequence[str], stored: bool = False) -> DataFrame:
     """Rows of ``big`` whose key occurs in ``keys``, filtered map-side when ``keys`` is small.
 
-    ``keys`` is stored and counted first; at most MAX_BROADCAST_ROWS keys are broadcast,
-    otherwise the semi-join shuffles as usual.
+    ``keys`` is stored (unless ``stored`` says it already is, distinct on ``on``) and
+    counted; at most MAX_BROADCAST_ROWS keys are broadcast, otherwise the semi-join
+    shuffles as usual.
     """
     from vaultline.operators.joins import MAX_BROADCAST_ROWS
 
-    k = materialize(keys.select(*on).distinct())
+    k = keys.select(*on) if stored else materialize(keys.select(*on).distinct())
     side = F.broadcast(k) if k.count() <= MAX_BROADCAST_ROWS else k
     return big.join(side, list(on), "left_semi")
 
