@@ -89,11 +89,17 @@ def misra_gries(values: DataFrame, key_cols: Sequence[str], k: int) -> DataFrame
                 yield out
 
     local = values.select(*key_cols).mapInPandas(summarize, schema)
-    merged = local.groupBy(*key_cols).agg(F.sum("c").alias("c"))
-    cut = merged.withColumn("_r", F.row_number().over(Window.partitionBy(part).orderBy(F.col("c").desc()))).where(
-        F.col("_r") == k + 1
-    ).select(part, F.col("c").alias("_cut"))
-    return merged.join(F.broadcast(cut), part, "left").select(
+    merged = materialize(local.groupBy(*key_cols).agg(F.sum("c").alias("c")))
+    # The (k+1)-th largest merged count per part, from a bounded top-(k+1), not a window.
+    cuts = None
+    for p in [r[0] for r in merged.select(part).distinct().collect()]:
+        top = merged.where(F.col(part) == F.lit(p)).orderBy(F.col("c").desc()).limit(k + 1)
+        one = top.groupBy(part).agg(F.min("c").alias("_m"), F.count(F.lit(1)).alias("_n")).select(
+            part, F.when(F.col("_n") == k + 1, F.col("_m")).otherwise(F.lit(0)).alias("_cut"))
+        cuts = one if cuts is None else cuts.unionByName(one)
+    if cuts is None:
+        return merged.select(*key_cols, F.col("c").alias("summary_count")).limit(0)
+    return merged.join(F.broadcast(cuts), part, "left").select(
         *key_cols, (F.col("c") - F.coalesce(F.col("_cut"), F.lit(0))).alias("summary_count")
     ).where(F.col("summary_count") > 0)
 
