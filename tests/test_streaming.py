@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from helpers import bag
@@ -130,3 +131,41 @@ def test_reexecuted_batch_is_read_once(spark, scratch):
     deliver(pairs, 0)
     got = export_stream.delivered_pairs(spark, out, ck)
     assert bag(got.collect()) == bag(pairs.collect())
+
+
+def test_feed_stream_rejudges_files_when_width_moves(spark, scratch):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from vaultline.operators import feeds as fd
+    from vaultline.plans import feeds as feed_plan
+    from vaultline.streaming import feed_stream
+
+    # Made-up feed: the first file has 3 fields, the later ones 4, so the width moves to 4.
+    ts = dt.datetime(2025, 1, 1)
+    specs = spark.createDataFrame(
+        [("mf", "|", None, [1], ["PX10"], ["DIGITS9"], ["int"], "/out/mf")],
+        "feed_name string, delimiter string, encoding string, col_position array<int>, tokengroup array<string>, "
+        "tokentemplate array<string>, dtype array<string>, output_path string")
+    arrivals = [
+        [("mf_20250101_000_0000.dat", i, f"90000000{i}|b|c".encode()) for i in range(1, 4)],
+        [("mf_20250102_000_0000.dat", i, f"90000001{i}|b|c|d".encode()) for i in range(1, 6)],
+        [("mf_20250103_000_0000.dat", i, f"90000002{i}|b|c|d".encode()) for i in range(1, 6)],
+    ]
+    arr = os.path.join(scratch, "arrivals")
+    os.makedirs(arr)
+    for n, rows in enumerate(arrivals):
+        t = pa.table({"file_name": [r[0] for r in rows], "line_no": pa.array([r[1] for r in rows], pa.int64()),
+                      "raw": pa.array([r[2] for r in rows], pa.binary()), "received_at": [ts] * len(rows)})
+        pq.write_table(t, os.path.join(arr, f"feed_lines-{n + 1:03d}.parquet"))
+    spark.createDataFrame([], "token string, tokengroup string, tokentemplate string, original_value string, "
+                              "source string, load_date timestamp_ntz").write.parquet(os.path.join(scratch, "vault"))
+    q = feed_stream.start_feed_stream(stream_table(spark, arr, "feed_lines", 1), specs, os.path.join(scratch, "vault"),
+                                      os.path.join(scratch, "files"), os.path.join(scratch, "state"), "k")
+    q.awaitTermination()
+    got = feed_stream.final_outcomes(spark, os.path.join(scratch, "state"))
+    all_lines = spark.read.parquet(arr)
+    want = feed_plan.file_outcomes(fd.with_width(fd.parsed_lines(fd.distinct_lines(all_lines), specs)), specs)
+    assert bag(got.collect()) == bag(want.collect())
+    first = [r for r in got.collect() if r.file_name.startswith("mf_20250101")][0]
+    assert (first.rows_out, first.rows_quarantined) == (0, 3)

@@ -3,7 +3,8 @@
 Each micro-batch of ``feed_lines`` is recorded under its batch id, and the per-feed
 field-count histogram is extended with the lines never seen before; a feed's width is the
 most common count of that histogram.  The outcome of every file the batch touched is then
-recomputed from all of that file's lines received so far.  A file is tokenized and written
+recomputed from all of that file's lines received so far; when a feed's width moves, every
+file of that feed received so far is judged again.  A file is tokenized and written
 when it is 'ok' and its content fingerprint (line count and a hash of its lines) has not
 been written before, so an identical re-delivery is recognized and not written twice.
 Values new to the vault are minted and recorded before the files that use them.
@@ -41,6 +42,13 @@ def _earlier(spark: SparkSession, path: str, state: str, batch_id: int) -> DataF
     return spark.read.parquet(path).join(committed, ["batch_id", "attempt"], "inner").drop("attempt")
 
 
+def _widths(hist: DataFrame) -> DataFrame:
+    """Per feed: the most common field count of a (feed_name, field_count, n) histogram."""
+    g = hist.groupBy("feed_name", "field_count").agg(F.sum("n").alias("n"))
+    return g.groupBy("feed_name").agg(F.max(F.struct("n", "field_count")).alias("_m")).select(
+        "feed_name", F.col("_m.field_count").alias("width"))
+
+
 def _commit(spark: SparkSession, state: str, batch_id: int, attempt: str) -> None:
     """Mark this attempt as the batch's committed one; written after all of its outputs."""
     spark.createDataFrame([(batch_id,)], "n long").write.parquet(
@@ -56,25 +64,36 @@ def _handler(specs: DataFrame, vault_path: str, out_dir: str, state: str, key: b
         if not touched:
             return
         b.write.parquet(os.path.join(state, "received", f"batch_id={batch_id}", attempt))
-        prior = _earlier(spark, os.path.join(state, "received"), state, batch_id)
-        if prior is not None:
-            prior = prior.where(F.col("file_name").isin(touched)).drop("batch_id")
-            new = b.join(prior.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
-            lines = fd.distinct_lines(prior.unionByName(b))
+        earlier_lines = _earlier(spark, os.path.join(state, "received"), state, batch_id)
+        if earlier_lines is not None:
+            earlier_lines = earlier_lines.drop("batch_id")
+            seen = earlier_lines.where(F.col("file_name").isin(touched)).select("file_name", "line_no")
+            new = b.join(seen, ["file_name", "line_no"], "left_anti")
         else:
-            new, lines = b, b
+            new = b
 
         # Width state: field counts of lines seen for the first time, per feed.
         counts = fd.parsed_lines(new, specs).groupBy("feed_name", "field_count").agg(F.count(F.lit(1)).alias("n"))
         counts = materialize(counts)
         counts.write.parquet(os.path.join(state, "widths", f"batch_id={batch_id}", attempt))
-        hist = counts
         earlier_counts = _earlier(spark, os.path.join(state, "widths"), state, batch_id)
-        if earlier_counts is not None:
-            hist = hist.unionByName(earlier_counts.drop("batch_id"))
-        widths = hist.groupBy("feed_name", "field_count").agg(F.sum("n").alias("n")).groupBy("feed_name").agg(
-            F.max(F.struct("n", "field_count")).alias("_m")).select("feed_name", F.col("_m.field_count").alias("width"))
-        widths = materialize(widths)
+        hist = counts if earlier_counts is None else counts.unionByName(earlier_counts.drop("batch_id"))
+        widths = materialize(_widths(hist))
+
+        # A feed whose width moved is re-judged as a whole: all of its files received so far.
+        files = list(touched)
+        if earlier_counts is not None and earlier_lines is not None:
+            before = _widths(earlier_counts.drop("batch_id")).withColumnRenamed("width", "_before")
+            moved = [r[0] for r in widths.join(before, "feed_name", "inner").where(
+                F.col("width") != F.col("_before")).select("feed_name").collect()]
+            if moved:
+                extra = earlier_lines.where(fd.feed_name("file_name").isin(moved)).select("file_name").distinct()
+                files = sorted(set(files) | {r[0] for r in extra.collect()})
+        if earlier_lines is not None:
+            prior = earlier_lines.where(F.col("file_name").isin(files))
+            lines = materialize(fd.distinct_lines(prior.unionByName(b)))
+        else:
+            lines = b
 
         parsed = fd.parsed_lines(lines, specs).join(broadcast_if_small(widths), "feed_name", "left")
         parsed = materialize(parsed)
