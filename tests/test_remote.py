@@ -91,3 +91,31 @@ def test_failed_status_fails_or_is_kept(spark):
 def test_raw_control_characters_in_replies_parse(spark):
     out = resolve_remote(_values(spark, 2), "detokenize", lambda: FakeService(control=True)).collect()
     assert all(r.result.endswith("\x07") for r in out)
+
+
+def test_remote_tokenize_and_detokenize_round_trip(spark, sf001):
+    from helpers import bag
+    from vaultline.functions.policy import PERSON_POLICIES
+    from vaultline.operators.tokenize import normalized
+    from vaultline.providers.remote import detokenize_columns_remote, tokenize_columns_remote
+    from vaultline.sources.tables import read_table
+
+    records = read_table(spark, sf001, "person_records").select("record_id", "national_id", "licence")
+    tok = tokenize_columns_remote(records, PERSON_POLICIES, lambda: FakeService(expire=1), row_key="record_id")
+    assert tok.count() == records.count()
+    back = detokenize_columns_remote(tok, PERSON_POLICIES, lambda: Reverser())
+    norm = normalized(records, PERSON_POLICIES)
+    got = back.select("record_id", F.col("national_id_detoken").alias("national_id"),
+                      F.col("licence_detoken").alias("licence"))
+    assert bag(got.collect()) == bag(norm.collect())
+
+
+class Reverser:
+    """A made-up service whose tokens are 'T' + value, so detokenizing strips the 'T'."""
+
+    def refresh(self):
+        pass
+
+    def call(self, direction, body):
+        req = json.loads(body)
+        return 200, json.dumps([{"data": e["token"][1:], "status": "OK"} for e in req])
