@@ -99,3 +99,27 @@ def test_empty_source_gives_empty_export_and_zero_stage_counts(spark):
     assert ex.export_pairs(tokens, vault, ledger, policies).accepted.count() == 0
     counts = ex.stage_counts(tok, ex.classify_tokens(tokens, vault, ledger, policies), policies).first()
     assert (counts.rows_read, counts.distinct_tokens, counts.written) == (0, 0, 0)
+
+
+def test_quarantine_reasons_and_spec_problems(spark):
+    from vaultline.plans.feeds import file_outcomes
+
+    specs = spark.createDataFrame(
+        [("q", ";", None, [1, 2], ["G", "G"], ["T"], ["int", "date"], "/out/q"),
+         ("silent", ";", None, [1], ["G"], ["T"], ["int"], "/out/silent")],
+        "feed_name string, delimiter string, encoding string, col_position array<int>, tokengroup array<string>, "
+        "tokentemplate array<string>, dtype array<string>, output_path string")
+    ts = dt.datetime(2025, 1, 1)
+    # Made-up lines: good ones, a short and a long one, one holding \x01, one holding a CR,
+    # and a quote and trailing spaces that are ordinary text.
+    raw = [b'1;"a";x', b"2;b;y  ", b"3;c", b"4;d;z;w", b"5;e\x01;v", b"6;f\r;u", b"7;g;t"]
+    lines = spark.createDataFrame(
+        [("q_20250101_000_0000.dat", i + 1, bytearray(r), ts) for i, r in enumerate(raw)],
+        "file_name string, line_no long, raw binary, received_at timestamp_ntz")
+    parsed = fd.with_width(fd.parsed_lines(fd.distinct_lines(lines), specs))
+    reasons = {r.line_no: r.reason for r in parsed.withColumn("reason", fd.malformed_reason()).collect()}
+    assert reasons == {1: None, 2: None, 3: "short", 4: "long", 5: "separator", 6: "line_break", 7: None}
+    problems = bag(fd.spec_problems(specs, fd.feed_widths(parsed)).collect())
+    assert problems == bag([("q", None, "list_length"), ("q", 2, "unknown_dtype"), ("silent", None, "no_files")])
+    (out,) = file_outcomes(parsed, specs).collect()
+    assert (out.status, out.rows_in, out.rows_out, out.rows_quarantined) == ("ok", 7, 3, 4)
