@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from vaultline.functions.policy import TOKEN_POLICIES
 from vaultline.operators import export as ex
 from vaultline.operators.joins import broadcast_if_small
+from vaultline.operators.vault import index_for
 from vaultline.sinks.files import committed_attempts, count_written, delimited_line, new_attempt, write_lines
 from vaultline.sources.tables import materialize, read_table
 
@@ -193,6 +194,26 @@ def ledger_first_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def export_replay(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
+    """The pairs a past run delivered, rebuilt from the ledger and the vault (default: latest run).
+
+    Answers a consumer's redelivery request without re-running the export: the run's ledger
+    tokens are resolved as the export resolves them; tokens the vault no longer resolves to a
+    single value come back with a null actual_data.
+    """
+    ledger = read_table(spark, tables_dir, "delivery_ledger")
+    if run_id is None:
+        last = last_export_run(spark, tables_dir).select("run_id")
+        ledger = ledger.join(F.broadcast(last), "run_id", "inner")
+    else:
+        ledger = ledger.where(F.col("run_id") == F.lit(run_id))
+    keyed = materialize(ex.ledger_keys(ledger, TOKEN_POLICIES))
+    vault = read_table(spark, tables_dir, "vault_entries")
+    idx = index_for(vault, keyed, stored=True).select(*ex.KEYS, "value")
+    return keyed.join(idx, ex.KEYS, "left").select(
+        "column_name", F.col("value").alias("actual_data"), F.col("token").alias("tokenised_data"))
+
+
 def export_run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each export run's recorded record count against the ledger rows it left behind.
 

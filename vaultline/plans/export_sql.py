@@ -186,3 +186,16 @@ SELECT coalesce(r.run_id, l.run_id) AS run_id, r.run_ts, r.records, coalesce(l.l
             ELSE 'ok' END AS status
 FROM export_runs r FULL OUTER JOIN l ON r.run_id = l.run_id
 """
+
+EXPORT_REPLAY = f"""
+WITH {_INDEX}, last AS (
+  SELECT arg_max(run_id, (run_ts, run_id)) AS run_id FROM export_runs
+), l AS (
+  SELECT DISTINCT column_name, CASE column_name WHEN 'national_id_token' THEN 'PX10' ELSE 'PX20' END AS tokengroup,
+         CASE column_name WHEN 'national_id_token' THEN 'DIGITS9' ELSE 'ALNUM20' END AS tokentemplate, token
+  FROM delivery_ledger WHERE run_id = (SELECT run_id FROM last)
+    AND column_name IN ('national_id_token', 'licence_token')
+)
+SELECT l.column_name, CASE WHEN i.lo = i.hi THEN i.lo END AS actual_data, l.token AS tokenised_data
+FROM l LEFT JOIN idx i USING (tokengroup, tokentemplate, token)
+"""
