@@ -86,9 +86,20 @@ def test_reconcile_counts_on_derived_tables(spark, sf001, scratch):
     stats = {r.column_name: (r.matched, r.unmatched) for r in rep.stats.collect()}
     assert stats["segment"][1] == 151 and stats["nation"][1] == 175
     assert rep.mismatches.count() == 304
-    files = glob.glob(os.path.join(scratch, "source_only_20260701083000.csv", "part-*"))
-    body = b"".join(open(f, "rb").read() for f in files).decode().split("\n")
-    assert body[0] == "token,segment,nation" and sum(1 for x in body if x and x != body[0]) == 125
+    def lines(name):
+        out = []
+        for f in sorted(glob.glob(os.path.join(scratch, name, "part-*"))):
+            out += [x for x in open(f, "rb").read().decode().split("\n") if x]
+        return out
+
+    src = lines("source_only_20260701083000.csv")
+    assert src[0] == "token,segment,nation" and sum(1 for x in src if x != src[0]) == 125
+    vlt = lines("vault_only_20260701083000.csv")
+    assert vlt[0] == "token,segment,nation" and sum(1 for x in vlt if x != vlt[0]) == 150
+    mm = lines("mismatches_20260701083000.csv")
+    header = "token,source_segment,vault_segment,source_nation,vault_nation,diff"
+    assert mm[0] == header and sum(1 for x in mm if x != header) == 304
+    assert all(len(x.split(",")) == 6 for x in mm)
 
 
 def test_reconcile_partition_law(spark, sf001):
