@@ -3,8 +3,8 @@
 Everything here is built from partial aggregations, so a placeholder value held by a third
 of all records costs no more than any other value.  Frequent values come from a mergeable
 Misra-Gries summary per partition (Agarwal et al., "Mergeable Summaries", 2012) instead of
-an exact count of every distinct value, and record clusters come from the alternating
-large-star / small-star connected-components algorithm (Kiveris et al., 2014).
+an exact count of every distinct value, and record clusters are the connected components
+of records that share a value.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 
 from vaultline.functions.normalize import normalize_value, strip_whitespace
 from vaultline.functions.policy import ColumnPolicy
+from vaultline.operators.components import connected_components
 from vaultline.operators.joins import MAX_BROADCAST_ROWS, lookup_join
 from vaultline.sources.tables import materialize
 
@@ -129,52 +130,6 @@ def link_edges(df: DataFrame, policies: Sequence[ColumnPolicy], id_col: str) ->
     return j.where(F.col("node") != F.col("hub")).select(F.col("node").alias("u"), F.col("hub").alias("v")).distinct()
 
 
-def _both_ways(e: DataFrame) -> DataFrame:
-    return e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-
-
-def _large_star(e: DataFrame) -> DataFrame:
-    both = _both_ways(e)
-    m = both.groupBy("u").agg(F.min("v").alias("_m"), F.count(F.lit(1)).alias("_deg"))
-    m = m.select("u", F.least(F.col("u"), F.col("_m")).alias("_m"), "_deg")
-    j = lookup_join(both.where(F.col("v") > F.col("u")), m, ["u"], weight="_deg", salt_by=["u", "v"],
-                    max_broadcast_rows=MAX_BROADCAST_ROWS)
-    return j.select(F.col("v").alias("u"), F.col("_m").alias("v")).distinct()
-
-
-def _small_star(e: DataFrame) -> DataFrame:
-    both = _both_ways(e)
-    low = both.where(F.col("v") < F.col("u"))
-    m = low.groupBy("u").agg(F.min("v").alias("_m"), F.count(F.lit(1)).alias("_deg"))
-    j = lookup_join(low, m, ["u"], weight="_deg", salt_by=["u", "v"], max_broadcast_rows=MAX_BROADCAST_ROWS)
-    out = j.select(F.col("v").alias("u"), F.col("_m").alias("v")).unionByName(
-        m.select("u", F.col("_m").alias("v"))
-    )
-    return out.where(F.col("u") != F.col("v")).distinct()
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(node, label) for every node on an edge; label is the smallest node of its component.
-
-    Alternates large-star and small-star until a round changes nothing.  Each round is
-    checkpointed, so lineage stays short and a lost executor recomputes one round only.
-    """
-    e = materialize(edges.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).where(
-        F.col("u") != F.col("v")).distinct())
-    for _ in range(max_rounds):
-        nxt = materialize(_small_star(_large_star(e)))
-        same = nxt.exceptAll(e).unionByName(e.exceptAll(nxt)).limit(1).count() == 0
-        e = nxt
-        if same:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    # After convergence every component is a star around its smallest node.
-    return _both_ways(e).groupBy("u").agg(F.min("v").alias("_m")).select(
-        F.col("u").alias("node"), F.least(F.col("u"), F.col("_m")).alias("label")
-    )
-
-
 def clusters(df: DataFrame, policies: Sequence[ColumnPolicy], id_col: str) -> DataFrame:
     """Every record with its cluster (smallest linked record id) and the cluster's size."""
     labels = connected_components(link_edges(df, policies, id_col))

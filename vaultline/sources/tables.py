@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,40 +27,41 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and job state.
+    """The shared folder for checkpoints, stored intermediate tables and job state.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint directory).  Jobs that
-    must survive executor loss cut lineage and keep state there, never in a local folder.
-    """
-    ensure_checkpoint_dir(spark)
-    return spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir")
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure reliable checkpoints have a home, and return it.
-
-    Uses the context's checkpoint directory or ``spark.checkpoint.dir``.  Only a local-mode
-    session (one machine, where a local folder is shared by every task) falls back to a
-    fresh temporary folder; on a cluster an unset directory is an error.
+    This is ``spark.checkpoint.dir``, or the directory already set on the context.  Where
+    neither is set it is a folder of this session inside ``spark.sql.warehouse.dir``, which
+    every task of a session can reach, and which is removed when the session's JVM ends.
     """
     sc = spark.sparkContext
-    d = sc.getCheckpointDir()
-    if d:
-        return d
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running these jobs")
-        d = tempfile.mkdtemp(prefix="vaultline-checkpoint-")
-    sc.setCheckpointDir(d)
-    return d
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = _removed_at_exit(spark, f"{warehouse.rstrip('/')}/.session-{uuid.uuid4().hex}")
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir()
+
+
+def _removed_at_exit(spark: SparkSession, folder: str) -> str:
+    """Create a new folder and have the file system delete it when the session's JVM ends."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(path)
+    fs.deleteOnExit(path)
+    return folder
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the checkpoint folder and continue from the stored copy.
+    """Compute ``df`` once into a Parquet table of the shared folder and read that copy.
 
-    Used where a result feeds several branches of a plan (a lookup, a sorted numbering),
-    so it is neither recomputed per branch nor lost with an executor.
+    Used where a result feeds several branches of a plan (a lookup, a sorted numbering) or
+    where an iteration has to cut its lineage.  The copy is independent of the executors
+    that wrote it, and it is deleted when the session's JVM ends.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = _removed_at_exit(spark, f"{checkpoint_root(spark)}/stored-{uuid.uuid4().hex}")
+    df.write.mode("overwrite").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
