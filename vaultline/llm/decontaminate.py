@@ -13,6 +13,7 @@ shuffled by word.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,12 +33,16 @@ def benchmark_words(text: Column) -> Column:
     return F.array_remove(F.split(lower_ascii(F.coalesce(text, F.lit(""))), WORD_BREAKS), "")
 
 
-def shingle_hashes(words: Column, length: int) -> Column:
-    """For each word a hash of the ``length`` words from there on; null where the text ends before."""
-    n = F.size(words)
-    return F.when(n == 0, F.array().cast("array<bigint>")).otherwise(F.transform(
-        F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))),
-        lambda i: F.when(i + length <= n, F.xxhash64(*[F.get(words, i + k) for k in range(length)]))))
+def with_shingles(df: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """A row for every run of so many ``words``: its place ``at`` and a hash, ``shingle``.
+
+    The expressions stay inside generated code, which reads the array of words in place.
+    """
+    here = df.select("*", F.posexplode("words").alias("at", "_word"))
+    runs = [F.when(F.col("at") + k <= F.size("words"), F.xxhash64(*[F.get("words", F.col("at") + i) for i in range(k)]))
+            for k in lengths]
+    shingle = runs[0] if len(runs) == 1 else F.explode(F.array(*runs))
+    return here.select(*df.columns, "at", shingle.alias("shingle")).where(F.col("shingle").isNotNull())
 
 
 def benchmark_windows(benchmark: DataFrame, text: str, item_id: str, size: int) -> DataFrame:
@@ -59,11 +64,10 @@ def _word_digest(words: Column) -> Column:
 
 def _matches(shingled: DataFrame, windows: DataFrame, size: int) -> DataFrame:
     """(doc, start, end, items) for each place in ``shingled`` where one of a block of windows occurs."""
-    parts = windows.select(
-        _word_digest(F.col("words")).alias("window"), F.size("words").alias("length"), "items",
-        F.posexplode(reduce(lambda rest, k: F.when(F.size("words") == k, shingle_hashes(F.col("words"), k)).otherwise(rest),
-                            range(1, SHINGLE), shingle_hashes(F.col("words"), SHINGLE))).alias("offset", "shingle"),
-    ).where(F.col("shingle").isNotNull())
+    parts = reduce(DataFrame.unionByName, [
+        with_shingles(windows.where(F.least(F.size("words"), F.lit(SHINGLE)) == k), [k]) for k in range(1, SHINGLE + 1)],
+    ).select(_word_digest(F.col("words")).alias("window"), F.size("words").alias("length"), "items",
+             F.col("at").alias("offset"), "shingle")
     frequency = materialize(shingled.select("shingle").join(
         F.broadcast(parts.select("shingle").distinct()), "shingle", "left_semi").groupBy("shingle").count())
     # A window with a shingle that no document holds occurs nowhere.
@@ -98,28 +102,25 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text",
     windows = materialize(benchmark_windows(benchmark, item_text, item_id, size))
     bounds = windows.agg(F.coalesce(F.sum(F.size("items") + 1), F.lit(0)).alias("n"), F.collect_set(F.least(F.size("words"), F.lit(SHINGLE))).alias("lengths")).first()
 
-    n = F.size("words")
-    shingled = docs.select(row.alias("doc"), words.alias("words")).select(
-        "doc", "words", F.posexplode(F.concat(*[shingle_hashes(F.col("words"), k) for k in sorted(bounds.lengths) or [SHINGLE]])).alias("i", "shingle"),
-    ).where(F.col("shingle").isNotNull()).select("doc", "words", (F.col("i") % n).alias("at"), "shingle")
+    shingled = with_shingles(docs.select(row.alias("doc"), words.alias("words")), sorted(bounds.lengths) or [SHINGLE])
     blocks = max(1, math.ceil(bounds.n / max_windows))
     found = reduce(DataFrame.unionByName, [
         _matches(shingled, windows.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == b), size) for b in range(blocks)])
     hits = found.groupBy("doc").agg(
         F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"), F.collect_set("items").alias("items"))
 
-    doc, spans, items = (own_name(docs, c) for c in ("_doc", "_spans", "_items"))
+    doc, spans, items, n_words = (own_name(docs, c) for c in ("_doc", "_spans", "_items", "_n_words"))
     covered = F.aggregate(
         spans, F.struct(F.lit(0).alias("n"), F.lit(0).alias("upto")),
         lambda acc, s: F.struct(
             (acc["n"] + F.greatest(F.lit(0), s["end"] - F.greatest(s["start"], acc["upto"]))).alias("n"),
             F.greatest(acc["upto"], s["end"]).alias("upto")),
         lambda acc: acc["n"])
-    return docs.withColumn(doc, row).join(
+    return docs.withColumn(doc, row).withColumn(n_words, F.size(words).cast("long")).join(
         hits.select(F.col("doc").alias(doc), F.col("spans").alias(spans), F.col("items").alias(items)), doc, "left",
     ).select(
         *[F.col(f"`{c}`") for c in docs.columns if c not in ("n_words", "n_hit", "item_ids")],
-        F.size(words).cast("long").alias("n_words"),
+        F.col(n_words).alias("n_words"),
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce(F.array_sort(F.array_distinct(F.flatten(items))), F.array().cast("array<string>")).alias("item_ids"),
     )
