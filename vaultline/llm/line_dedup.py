@@ -22,11 +22,13 @@ def line_keys(text: Column) -> Column:
 
 
 def drop_shared_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
-                      min_docs: int = 10, min_chars: int = 1) -> DataFrame:
+                      min_docs: int = 10, min_chars: int = 1, max_loss: float = 1.0) -> DataFrame:
     """``docs`` without the lines whose key occurs in at least ``min_docs`` documents.
 
     Adds ``n_lines`` (before dropping) and ``n_dropped``; all other columns stay.  Keys of
-    fewer than ``min_chars`` characters never count as shared.  A null or empty text is one
+    fewer than ``min_chars`` characters never count as shared.  A text that would lose more
+    than the share ``max_loss`` of its characters is a copy of other documents rather than a
+    text with boilerplate around it, and stays whole.  A null or empty text is one
     empty line and becomes an empty text.  Rows that repeat a document id count as one
     document, and rows without an id as none; both are cleaned like any other row.
     """
@@ -41,15 +43,17 @@ def drop_shared_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
         F.col("n") >= min_docs).select("key"))
     dropped = keyed.join(shared, "key", "left_semi").groupBy("doc").agg(F.collect_set("at").alias("at"))
 
-    doc, at = own_name(docs, "_doc"), own_name(docs, "_at")
+    doc, at, rest = (own_name(docs, c) for c in ("_doc", "_at", "_rest"))
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.coalesce(F.col(at), F.array().cast("array<int>")))
     joined = docs.withColumn(doc, row).join(
-        dropped.select(F.col("doc").alias(doc), F.col("at").alias(at)), doc, "left")
+        dropped.select(F.col("doc").alias(doc), F.col("at").alias(at)), doc, "left",
+    ).withColumn(rest, F.when(F.col(at).isNotNull(), F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")))
+    taken = F.col(rest).isNotNull() & (F.length(whole) - F.length(rest) <= max_loss * F.length(whole))
     return joined.select(
-        *[F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n").alias(c) if c == text else F.col(f"`{c}`")
+        *[F.when(taken, F.col(rest)).otherwise(whole).alias(c) if c == text else F.col(f"`{c}`")
           for c in docs.columns if c not in ("n_lines", "n_dropped")],
         F.size(lines).cast("long").alias("n_lines"),
-        F.when(F.col(at).isNull(), 0).otherwise(F.size(at)).cast("long").alias("n_dropped"),
+        F.when(taken, F.size(at)).otherwise(0).cast("long").alias("n_dropped"),
     )
 
 
