@@ -74,36 +74,38 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float], length: Co
     slots = slots_of(weights)
     period, plan = sum(slots.values()), schedule(slots)
     spark, kind = docs.sparkSession, docs.schema[source].dataType.simpleString()
-    shares = spark.createDataFrame(list(slots.items()), f"_source {kind}, _share int")
-    table = spark.createDataFrame(plan, f"_source {kind}, _n int, _at int")
+    strand, size, place, own, of, part, start, share, n, at = (own_name(docs, c) for c in (
+        "_strand", "_size", "_place", "_own", "_of", "_part", "_start", "_share", "_n", "_at"))
+    shares = spark.createDataFrame(list(slots.items()), f"{of} {kind}, {share} int")
+    table = spark.createDataFrame(plan, f"{of} {kind}, {n} int, {at} int")
 
-    strand, size, place, own = (own_name(docs, c) for c in ("_strand", "_size", "_place", "_own"))
     order = F.xxhash64(F.lit(7), doc_id)
     strands = max(1, docs.count() // STRAND_ROWS)
     sized = docs.withColumn(strand, F.pmod(order, F.lit(strands))).withColumn(size, F.coalesce(length, F.lit(0)).cast("long"))
-    totals = materialize(sized.groupBy(F.col(source).alias("_source"), F.col(strand).alias("_strand")).agg(F.sum(size).alias("_chars")))
     within = Window.partitionBy(source, strand).orderBy(order, doc_id, size).rowsBetween(Window.unboundedPreceding, -1)
     numbered = sized.select("*", F.coalesce(F.sum(size).over(within), F.lit(0)).alias(place), F.col(source).alias(own))
 
-    earlier = Window.partitionBy("_source").orderBy("_strand").rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.select("_source", "_strand", F.coalesce(F.sum("_chars").over(earlier), F.lit(0)).alias("_start"))
-    starts = starts.join(F.broadcast(shares.withColumnRenamed("_source", "_s")), F.col("_source").eqNullSafe(F.col("_s")), "left")
-    chars = F.col("_start") + F.col(place)
+    totals = materialize(sized.groupBy(F.col(source).alias(own), F.col(strand).alias(part)).agg(F.sum(size).alias(size)).join(
+        F.broadcast(shares), F.col(own).eqNullSafe(F.col(of)), "left").select(F.col(own).alias(of), part, size, share))
+    earlier = Window.partitionBy(of).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select(of, part, share, F.coalesce(F.sum(size).over(earlier), F.lit(0)).alias(start))
+    chars = F.col(start) + F.col(place)
     block = F.floor(chars / block_chars)
-    x = numbered.join(starts, F.col(own).eqNullSafe(F.col("_source")) & (F.col(strand) == F.col("_strand"))).select(
-        *docs.columns, own, chars.alias(place), F.floor(block / F.col("_share")).alias(strand), (block % F.col("_share")).alias(size))
-    x = x.join(F.broadcast(table), F.col(own).eqNullSafe(F.col("_source")) & (F.col(size) == F.col("_n")), "left")
+    placed = numbered.join(starts, F.col(own).eqNullSafe(F.col(of)) & (F.col(strand) == F.col(part))).select(
+        *[F.col(f"`{c}`") for c in docs.columns], own, chars.alias(place),
+        F.floor(block / F.col(share)).alias(strand), (block % F.col(share)).alias(size))
+    slotted = placed.join(F.broadcast(table), F.col(own).eqNullSafe(F.col(of)) & (F.col(size) == F.col(n)), "left")
 
-    held = {r["_source"]: r["chars"] for r in totals.join(F.broadcast(shares.withColumnRenamed("_source", "_s")), F.col(
-        "_source").eqNullSafe(F.col("_s"))).groupBy("_source").agg(F.sum("_chars").alias("chars")).collect()}
-    at = {(s, n): slot for s, n, slot in plan}
+    held = {r[of]: r[size] for r in totals.where(F.col(share).isNotNull()).groupBy(of).agg(F.sum(size).alias(size)).collect()}
+    when = {(s, k): slot for s, k, slot in plan}
     full = {s: held.get(s, 0) // block_chars for s in slots}
-    first_gap = min((n // slots[s] * period + at[s, n % slots[s]] for s, n in full.items()), default=0)
+    first_gap = min((k // slots[s] * period + when[s, k % slots[s]] for s, k in full.items()), default=0)
 
-    slot = F.col(strand) * period + F.col("_at")
-    return x.select(*[F.col(f"`{c}`") for c in docs.columns if c not in ("slot", "in_mix")], slot.alias("slot"),
-                    F.coalesce(slot < first_gap, F.lit(False)).alias("in_mix"), F.col(place)).orderBy(
-        F.col("slot").asc_nulls_last(), place, doc_id).drop(place)
+    slot = F.col(strand) * period + F.col(at)
+    return slotted.select(
+        *[F.col(f"`{c}`") for c in docs.columns if c not in ("slot", "in_mix")], slot.alias("slot"),
+        F.coalesce(slot < first_gap, F.lit(False)).alias("in_mix"), F.col(place),
+    ).orderBy(F.col("slot").asc_nulls_last(), place, doc_id).drop(place)
 
 
 def flattened_weights(docs: DataFrame, length: Column | None = None, source: str = "source", power: float = 0.5) -> dict[str | None, float]:
