@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from vaultline.llm.shingles import WordHashes, ascii_words, mixed, run_hashes
 from vaultline.operators.components import connected_components
+from vaultline.operators.joins import broadcast_if_small
 from vaultline.sources.tables import materialize, read_table
 
 CHUNKS = 9
@@ -157,14 +158,15 @@ def group_near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
         "first", "node", blocks.alias("blocks")).withColumn("own", own).select(
         "first", "node", "own", F.explode(others).alias("other")).select(
         "first", "node", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    sets = materialize(named.withColumnRenamed("doc", "node").join(members.select("node").distinct(), "node", "left_semi").mapInArrow(
+    sets = materialize(named.withColumnRenamed("doc", "node").join(
+        broadcast_if_small(materialize(members.select("node").distinct())), "node", "left_semi").mapInArrow(
         _sets(shingle_words), f"node {kind}, shingles array<long>"))
     links = dealt.join(sets, "node").groupBy("first", "low", "high").applyInPandas(_linked(percent), f"u {kind}, v {kind}")
 
     labels = connected_components(links)
     first_of = materialize(classes.join(labels, "node", "left").select(
         "same", F.coalesce("label", "node").alias("component_id")))
-    component = F.coalesce("component_id", "doc")
+    component = F.when(F.col("doc").isNotNull(), F.coalesce("component_id", "doc"))
     return sketches.join(first_of, "same", "left").select(
         F.col("doc").alias(doc_id), "n_shingles", component.alias("component_id"),
         F.coalesce(component == F.col("doc"), F.lit(True)).alias("kept"))
