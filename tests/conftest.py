@@ -10,6 +10,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from vaultline.plans.sqltext import COMPARISON_KEY
+
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
@@ -41,6 +43,7 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.checkpoint.dir", ck)
+        .config("vaultline.mint.key", COMPARISON_KEY)
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")

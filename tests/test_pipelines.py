@@ -1,4 +1,4 @@
-"""End-to-end jobs that write: export delivery, reconciliation reports, feed tokenization."""
+"""End-to-end jobs that write: export delivery, reconciliation reports, tokenized feeds."""
 
 from __future__ import annotations
 
@@ -45,23 +45,59 @@ def test_export_delivers_once_and_rerun_is_empty(spark, sf001, scratch):
     assert second.manifest.collect()[0]["records"] == 0
 
 
-def test_crash_before_manifest_redelivers_same_pairs(spark, sf001, scratch, monkeypatch):
-    tok = read_table(spark, sf001, "tokenized_records")
-    vault = read_table(spark, sf001, "vault_entries")
+def delivered_by_triggers(spark, out):
+    """The pairs a consumer reads that follows the trigger files, and the runs they name."""
+    pairs, runs = [], []
+    for trigger in glob.glob(os.path.join(out, "run_id=*", "attempt=*", "trigger_*.end")):
+        names = {r.filename.split("/")[0] for r in spark.read.option("header", True).csv(trigger).collect()}
+        assert len(names) == 1
+        pairs += _read_mapping(os.path.join(os.path.dirname(trigger), names.pop()))
+        runs.append(trigger)
+    return sorted(pairs), len(runs)
+
+
+@pytest.mark.parametrize("stop_at", range(4))
+def test_a_stopped_export_delivers_each_pair_once(spark, sf001, scratch, monkeypatch, stop_at):
+    tok, vault = read_table(spark, sf001, "tokenized_records"), read_table(spark, sf001, "vault_entries")
     ledger = read_table(spark, sf001, "delivery_ledger")
     state, out = os.path.join(scratch, "state"), os.path.join(scratch, "out")
-    real = ex_plan.count_written
+    calls = []
 
-    def crash(*a, **k):
-        raise RuntimeError("made-up crash before the manifest")
+    def stopping(name):
+        real = getattr(ex_plan, name)
 
-    monkeypatch.setattr(ex_plan, "count_written", crash)
+        def run(*args, **kwargs):
+            calls.append(name)
+            if len(calls) == stop_at + 1:
+                raise RuntimeError("made-up stop between two writes")
+            return real(*args, **kwargs)
+
+        monkeypatch.setattr(ex_plan, name, run)
+
+    for name in ("write_lines", "count_written", "publish_folder"):  # the last runs for the record and for the trigger
+        stopping(name)
     with pytest.raises(RuntimeError):
         ex_plan.run_export(spark, tok, vault, state, out, dt.datetime(2026, 7, 1, 6), ledger)
-    monkeypatch.setattr(ex_plan, "count_written", real)
-    again = ex_plan.run_export(spark, tok, vault, state, out, dt.datetime(2026, 7, 1, 7), ledger)
-    assert again.run_id == 1
-    assert again.records == ex_plan.export_new_mappings(spark, sf001).count()
+    monkeypatch.undo()
+    again = ex_plan.run_export(spark, tok, vault, state, out, dt.datetime(2026, 7, 2, 7), ledger)
+    assert again.run_id == (2 if stop_at == 3 else 1)
+    pairs, runs = delivered_by_triggers(spark, out)
+    assert pairs == sorted((r[1], r[2]) for r in ex_plan.export_new_mappings(spark, sf001).collect())
+    assert runs == again.run_id
+
+
+def test_ordered_export_of_numeric_tokens(spark, scratch):
+    # Made-up tokens: one column is stored as floating-point numbers.
+    rows = [(4, 500000000000002.0, "L1"), (1, 500000000000001.0, None), (2, None, "L2"), (3, 500000000000003.0, "L2"), (5, 500000000000009.0, None)]
+    tok = spark.createDataFrame(rows, "batch_seq long, national_id_token double, licence_token string")
+    vault = spark.createDataFrame(
+        [(f"50000000000000{i}", "PX10", "DIGITS9", f"90000000{i}") for i in (1, 2, 3)] + [(t, "PX20", "ALNUM20", f"D-{t}") for t in ("L1", "L2")],
+        "token string, tokengroup string, tokentemplate string, original_value string")
+    ex_plan.run_export(spark, tok, vault, os.path.join(scratch, "state"), os.path.join(scratch, "out"), dt.datetime(2026, 7, 1), ordered=True)
+    (part,) = glob.glob(os.path.join(scratch, "out", "run_id=1", "attempt=*", "mapping_20260701.tkn", "part-*"))
+    assert open(part, encoding="utf-8").read().split("\n") == [
+        "actual_data\x01tokenised_data", "900000001\x01500000000000001", "D-L2\x01L2", "900000003\x01500000000000003", "D-L1\x01L1",
+        "900000002\x01500000000000002", ""]
 
 
 def _recon_views(spark, sf001):
@@ -153,7 +189,7 @@ def test_feed_files_written_only_for_good_lines(spark, sf001, scratch):
 
 def test_shuffle_path_equals_broadcast_path(spark, sf001, monkeypatch):
     from vaultline.operators import tokenize as tk
-    from vaultline.plans import tokenization as plans
+    from vaultline.plans import person_tokens as plans
 
     small = {
         "tok": bag(plans.tokenize_person_records(spark, sf001).collect()),
@@ -191,7 +227,7 @@ def test_files_on_disk_read_back_byte_for_byte(spark, sf001, scratch):
 def test_table_job_publishes_and_rerun_mints_nothing(spark, sf001, scratch):
     from vaultline.functions.policy import PERSON_POLICIES
     from vaultline.plans import publish
-    from vaultline.plans import tokenization as plans
+    from vaultline.plans import person_tokens as plans
 
     vault_path = os.path.join(scratch, "vault")
     read_table(spark, sf001, "vault_entries").write.parquet(vault_path)
@@ -200,7 +236,6 @@ def test_table_job_publishes_and_rerun_mints_nothing(spark, sf001, scratch):
     first = publish.run_tokenize_table(spark, records, PERSON_POLICIES, vault_path, os.path.join(scratch, "a"), key,
                                          row_key="record_id")
     assert first.rows == records.count() and first.minted == plans.vault_upsert(spark, sf001).count()
-    assert os.path.isdir(os.path.join(scratch, "a", "_PUBLISHED"))
     out = spark.read.parquet(os.path.join(scratch, "a"))
     assert bag(out.collect()) == bag(plans.tokenize_person_records(spark, sf001).collect())
     again = publish.run_tokenize_table(spark, records, PERSON_POLICIES, vault_path, os.path.join(scratch, "b"), key)
@@ -210,20 +245,20 @@ def test_table_job_publishes_and_rerun_mints_nothing(spark, sf001, scratch):
 def test_incremental_runs_cover_each_record_once(spark, sf001, scratch):
     from vaultline.functions.policy import PERSON_POLICIES
     from vaultline.plans import publish
-    from vaultline.plans import tokenization as plans
+    from vaultline.plans import person_tokens as plans
 
     vault_path = os.path.join(scratch, "vault")
     read_table(spark, sf001, "vault_entries").write.parquet(vault_path)
     records = read_table(spark, sf001, "person_records").select("record_id", "loaded_at", "national_id", "licence")
     key = plans.mint_key(spark)
-    state, out = os.path.join(scratch, "state"), os.path.join(scratch, "out")
+    out = os.path.join(scratch, "out")
     cuts = [dt.datetime(2025, 1, 1), dt.datetime(2026, 1, 1), None]
-    publish.run_tokenize_incremental(spark, records, PERSON_POLICIES, vault_path, out, state, key,
+    publish.run_tokenize_incremental(spark, records, PERSON_POLICIES, vault_path, out, key,
                                        upper=dt.datetime(2024, 6, 1))
     for c in cuts:
-        publish.run_tokenize_incremental(spark, records, PERSON_POLICIES, vault_path, out, state, key, upper=c)
-    assert publish.run_tokenize_incremental(spark, records, PERSON_POLICIES, vault_path, out, state, key) is None
-    runs = spark.read.parquet(os.path.join(state, "runs")).collect()
+        publish.run_tokenize_incremental(spark, records, PERSON_POLICIES, vault_path, out, key, upper=c)
+    assert publish.run_tokenize_incremental(spark, records, PERSON_POLICIES, vault_path, out, key) is None
+    runs = publish.published_windows(spark, out).collect()
     union = None
     for r in runs:
         part = spark.read.parquet(r.output)

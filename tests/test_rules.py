@@ -122,4 +122,4 @@ def test_quarantine_reasons_and_spec_problems(spark):
     problems = bag(fd.spec_problems(specs, fd.feed_widths(parsed)).collect())
     assert problems == bag([("q", None, "list_length"), ("q", 2, "unknown_dtype"), ("silent", None, "no_files")])
     (out,) = file_outcomes(parsed, specs).collect()
-    assert (out.status, out.rows_in, out.rows_out, out.rows_quarantined) == ("ok", 7, 3, 4)
+    assert (out.status, out.rows_in, out.rows_out, out.rows_quarantined) == ("bad_spec", 7, 0, 0)

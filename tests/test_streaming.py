@@ -8,7 +8,7 @@ import os
 from helpers import bag
 from vaultline.plans import export as ex_plan
 from vaultline.plans import reconcile as rc_plan
-from vaultline.plans import tokenization as tk_plan
+from vaultline.plans import person_tokens as tk_plan
 from vaultline.sources.tables import read_table, stream_table
 from vaultline.streaming import export_stream, reconcile_stream, vault_stream
 
@@ -34,19 +34,29 @@ def _tables_copy(spark, sf001, dest, streamed, key, parts):
         _split(spark, sf001, t, os.path.join(dest, "arrivals"), key[t], parts)
 
 
+def files_under(folder):
+    return sorted(os.path.join(d, f) for d, _, names in os.walk(folder) for f in names)
+
+
 def test_export_stream_equals_batch_and_survives_restart(spark, sf001, scratch):
     _tables_copy(spark, sf001, scratch, ["tokenized_records"], {"tokenized_records": "batch_seq"}, 4)
-    rows = stream_table(spark, os.path.join(scratch, "arrivals"), "tokenized_records", max_files_per_trigger=1)
+    arrivals = os.path.join(scratch, "arrivals")
     vault, ledger = read_table(spark, sf001, "vault_entries"), read_table(spark, sf001, "delivery_ledger")
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
-    export_stream.start_export_stream(rows, vault, ledger, out, ck).awaitTermination()
-    # A restart over the same source finds nothing new and delivers nothing twice.
-    rows2 = stream_table(spark, os.path.join(scratch, "arrivals"), "tokenized_records", max_files_per_trigger=1)
-    export_stream.start_export_stream(rows2, vault, ledger, out, ck).awaitTermination()
-    got = export_stream.delivered_pairs(spark, out, ck)
-    assert got.count() == got.select("column_name", "tokenised_data").distinct().count()
+    export_stream.start_export_stream(stream_table(spark, arrivals, "tokenized_records", 1), vault, ledger, out, ck).awaitTermination()
+    before = files_under(out)
+    # A restart over the same source, and every micro-batch executed again, write nothing.
+    export_stream.start_export_stream(stream_table(spark, arrivals, "tokenized_records", 1), vault, ledger, out, ck).awaitTermination()
+    again = export_stream.deliver_batch(vault, ledger, out)
+    for batch_id in range(4):
+        again(spark.read.parquet(arrivals), batch_id)
+    assert files_under(out) == before
+    got = export_stream.delivered_pairs(spark, out, vault)
     assert bag(got.collect()) == bag(ex_plan.export_new_mappings(spark, sf001).collect())
-    assert spark.read.parquet(os.path.join(out, "manifests")).select("batch_id").distinct().count() >= 4
+    # What a consumer finds on disk is each pair once.
+    lines = [r.value for r in spark.read.text(os.path.join(out, "batch-*", "mapping.tkn")).collect()]
+    pairs = [tuple(x.split("\x01")) for x in lines if x != export_stream.HEADER]
+    assert sorted(pairs) == sorted((r.actual_data, r.tokenised_data) for r in got.collect())
 
 
 def test_reconcile_stream_any_arrival_order(spark, sf001, scratch):
@@ -64,108 +74,96 @@ def test_reconcile_stream_any_arrival_order(spark, sf001, scratch):
     assert paired.count() >= 1
 
 
-def test_vault_upsert_stream_mints_each_value_once(spark, sf001, scratch):
+def test_vault_upsert_stream_adds_each_value_once(spark, sf001, scratch):
     _tables_copy(spark, sf001, scratch, ["person_records"], {"person_records": "loaded_at"}, 3)
-    rows = stream_table(spark, os.path.join(scratch, "arrivals"), "person_records", 1)
-    q = vault_stream.start_vault_upsert_stream(rows, os.path.join(scratch, "vault_entries.parquet"),
-                                               os.path.join(scratch, "st"), tk_plan.mint_key(spark))
-    q.awaitTermination()
-    got = vault_stream.minted_so_far(spark, os.path.join(scratch, "st"))
-    assert got.count() == got.select("tokengroup", "tokentemplate", "original_value").distinct().count()
-    batch = tk_plan.vault_upsert(spark, sf001).select("tokengroup", "tokentemplate", "original_value", "token")
-    assert bag(got.drop("first_loaded").collect()) == bag(batch.collect())
-
-
-def test_feed_stream_equals_batch_and_writes_each_file_once(spark, sf001, scratch):
-    import glob
-
-    import pyarrow as pa
-    import pyarrow.compute as pc
-    import pyarrow.parquet as pq
-
+    arrivals, vault = os.path.join(scratch, "arrivals"), os.path.join(scratch, "vault_entries.parquet")
+    key, state = tk_plan.mint_key(spark), os.path.join(scratch, "st")
+    start = spark.read.parquet(vault).count()
+    vault_stream.start_vault_upsert_stream(stream_table(spark, arrivals, "person_records", 1), vault, state, key).awaitTermination()
+    added = spark.read.parquet(vault).where("source = 'stream'").select("tokengroup", "tokentemplate", "original_value", "token")
+    batch = tk_plan.vault_upsert(spark, sf001).select(*added.columns)
+    assert bag(added.collect()) == bag(batch.collect())
+    # A micro-batch that stopped after its vault rows, and one that finished, add nothing again.
+    again = vault_stream.upsert_batch(vault, vault, state, key, "stream")
+    for batch_id in (0, 99):
+        again(spark.read.parquet(arrivals), batch_id)
+    assert spark.read.parquet(vault).count() == start + added.count()
+
+
+# Made-up feeds: mf has two identifiers in other positions than its spec lists them; the
+# first file of late has 3 fields and its later ones 4; some specs cannot be applied.
+SPEC = ("feed_name string, delimiter string, encoding string, col_position array<int>, tokengroup array<string>, "
+        "tokentemplate array<string>, dtype array<string>, output_path string")
+SPECS = [
+    ("mf", "|", None, [4, 2], ["PX20", "PX10"], ["ALNUM20", "DIGITS9"], ["str", "int"], "/out"),
+    ("late", "|", None, [1], ["PX10"], ["DIGITS9"], ["int"], "/out"),
+    ("uneven", "|", None, [1, 2], ["PX10"], ["DIGITS9", "DIGITS9"], ["int", "int"], "/out"),
+    ("twice", "|", None, [1, 1], ["PX10"] * 2, ["DIGITS9"] * 2, ["int", "int"], "/out"),
+]
+FILES = {
+    "mf_20250101_000_0000.dat": ["a|900-00-0001|x y |d0000001|z", "b| |q||", "too|few", "c|900000001.0|\x01|D2|e", "é|900000002|\"|d0000001|"],
+    "late_20250101_000_0000.dat": [f"90000000{i}|b|c" for i in range(1, 4)],
+    "late_20250102_000_0000.dat": [f"90000001{i}|b|c|d" for i in range(1, 6)],
+    "uneven_20250101_000_0000.dat": ["900000001|900000002"], "twice_20250101_000_0000.dat": ["900000001|b"],
+    "none_20250101_000_0000.dat": ["900000001|b"],
+}
+
+
+def feed_rows(names, day=1):
+    return [(name, i + 1, line.encode(), dt.datetime(2025, 1, day)) for name in names for i, line in enumerate(FILES[name])]
+
+
+def test_tokens_stand_at_their_positions(spark, scratch):
+    from vaultline.functions.tokens import mint_token_py
     from vaultline.plans import feeds as feed_plan
-    from vaultline.streaming import feed_stream
 
-    arr = os.path.join(scratch, "arrivals")
-    os.makedirs(arr)
-    t = pq.read_table(os.path.join(sf001, "feed_lines.parquet"))
-    names = sorted(set(t.column("file_name").to_pylist()))
-    groups = [names[i::3] for i in range(3)]
-    for i, g in enumerate(groups):
-        pq.write_table(t.filter(pc.is_in(t.column("file_name"), value_set=pa.array(g))),
-                       os.path.join(arr, f"feed_lines-{i + 1:03d}.parquet"))
-    # The first arrival's first file is delivered again, identically, in a fourth arrival.
-    again = t.filter(pc.equal(t.column("file_name"), groups[0][0]))
-    pq.write_table(again, os.path.join(arr, "feed_lines-004.parquet"))
-    read_table(spark, sf001, "vault_entries").write.parquet(os.path.join(scratch, "vault"))
-    lines = stream_table(spark, arr, "feed_lines", 1)
-    q = feed_stream.start_feed_stream(lines, read_table(spark, sf001, "feed_specs"), os.path.join(scratch, "vault"),
-                                      os.path.join(scratch, "files"), os.path.join(scratch, "state"), "k")
-    q.awaitTermination()
-    got = feed_stream.final_outcomes(spark, os.path.join(scratch, "state"))
-    assert bag(got.collect()) == bag(feed_plan.tokenize_feed_files(spark, sf001).collect())
-    written = glob.glob(os.path.join(scratch, "files", "batch_id=*", "attempt=*", "file_name=*"))
-    per_file = {}
-    for w in written:
-        per_file.setdefault(w.rsplit("file_name=", 1)[1], []).append(w)
-    assert all(len(v) == 1 for v in per_file.values())
-    ok = {r.file_name for r in got.collect() if r.status == "ok" and r.rows_out > 0}
-    assert set(per_file) == ok
-
-
-def test_reexecuted_batch_is_read_once(spark, scratch):
-    from vaultline.operators.vault import token_index
-
-    # Made-up pairs for one micro-batch, delivered twice as a restart would.
-    pairs = spark.createDataFrame([("national_id_token", "900000001", "tokA"), ("licence_token", "D1", "tokA")],
-                                  "column_name string, actual_data string, tokenised_data string")
-    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
-    vault = spark.createDataFrame(
-        [("tokA", "PX10", "DIGITS9", "900000001", "S", None), ("tokA", "PX20", "ALNUM20", "D1", "S", None)],
-        "token string, tokengroup string, tokentemplate string, original_value string, source string, "
-        "load_date timestamp_ntz")
-    token_index(vault).select("tokengroup", "tokentemplate", "token", "value").write.parquet(
-        os.path.join(ck, "vault_index"))
-    deliver = export_stream._deliver(out)
-    deliver(pairs, 0)
-    deliver(pairs, 0)
-    got = export_stream.delivered_pairs(spark, out, ck)
-    assert bag(got.collect()) == bag(pairs.collect())
-
-
-def test_feed_stream_rejudges_files_when_width_moves(spark, scratch):
+    vault, out = os.path.join(scratch, "vault"), os.path.join(scratch, "out")
+    known = "token string, tokengroup string, tokentemplate string, original_value string, source string, load_date timestamp_ntz"
+    spark.createDataFrame([("knownToken          ", "PX10", "DIGITS9", "900000001", "x", None)], known).write.parquet(vault)
+    lines = spark.createDataFrame(feed_rows(FILES) + feed_rows(list(FILES)[:1], 2), "file_name string, line_no long, raw binary, received_at timestamp_ntz")
+    run = feed_plan.run_tokenize_files(spark, lines, spark.createDataFrame(SPECS, SPEC), vault, out, "k", dt.datetime(2025, 2, 1))
+    got = {r.file_name: (r.status, r.rows_in, r.rows_out, r.rows_quarantined) for r in run.outcomes.collect()}
+    assert got == {
+        "mf_20250101_000_0000.dat": ("ok", 5, 3, 2), "late_20250101_000_0000.dat": ("ok", 3, 0, 3), "late_20250102_000_0000.dat": ("ok", 5, 5, 0),
+        "uneven_20250101_000_0000.dat": ("bad_spec", 1, 0, 0), "twice_20250101_000_0000.dat": ("bad_spec", 1, 0, 0),
+        "none_20250101_000_0000.dat": ("bad_spec", 1, 0, 0)}
+    licence = mint_token_py("k", "PX20", "ALNUM20", "d0000001".ljust(20))
+    new_id = mint_token_py("k", "PX10", "DIGITS9", "900000002")
+    text = "".join(open(f, encoding="utf-8", newline="").read() for f in files_under(os.path.join(out, "files", "file_name=mf_20250101_000_0000.dat")) if f.endswith(".txt"))
+    assert text == f"a\x01knownToken\x01x y \x01{licence}\x01z\nb\x01\x01q\x01\x01\né\x01{new_id}\x01\"\x01{licence}\x01\n"
+    bad = spark.read.parquet(os.path.join(out, "quarantine")).where("file_name like 'mf%'").collect()
+    assert {(r.line_no, r.reason) for r in bad} == {(3, "short"), (4, "separator")}
+    added = spark.read.parquet(vault)
+    assert added.where("token IS NULL OR tokengroup IS NULL").count() == 0 and added.count() == 1 + 1 + 1 + 5
+    assert {f.dataType.simpleString() for f in added.schema if f.name == "load_date"} == {"timestamp_ntz"}
+
+
+def test_feed_stream_equals_batch_and_writes_each_file_once(spark, scratch):
     import pyarrow as pa
     import pyarrow.parquet as pq
 
-    from vaultline.operators import feeds as fd
     from vaultline.plans import feeds as feed_plan
     from vaultline.streaming import feed_stream
 
-    # Made-up feed: the first file has 3 fields, the later ones 4, so the width moves to 4.
-    ts = dt.datetime(2025, 1, 1)
-    specs = spark.createDataFrame(
-        [("mf", "|", None, [1], ["PX10"], ["DIGITS9"], ["int"], "/out/mf")],
-        "feed_name string, delimiter string, encoding string, col_position array<int>, tokengroup array<string>, "
-        "tokentemplate array<string>, dtype array<string>, output_path string")
-    arrivals = [
-        [("mf_20250101_000_0000.dat", i, f"90000000{i}|b|c".encode()) for i in range(1, 4)],
-        [("mf_20250102_000_0000.dat", i, f"90000001{i}|b|c|d".encode()) for i in range(1, 6)],
-        [("mf_20250103_000_0000.dat", i, f"90000002{i}|b|c|d".encode()) for i in range(1, 6)],
-    ]
-    arr = os.path.join(scratch, "arrivals")
-    os.makedirs(arr)
-    for n, rows in enumerate(arrivals):
-        t = pa.table({"file_name": [r[0] for r in rows], "line_no": pa.array([r[1] for r in rows], pa.int64()),
-                      "raw": pa.array([r[2] for r in rows], pa.binary()), "received_at": [ts] * len(rows)})
-        pq.write_table(t, os.path.join(arr, f"feed_lines-{n + 1:03d}.parquet"))
-    spark.createDataFrame([], "token string, tokengroup string, tokentemplate string, original_value string, "
-                              "source string, load_date timestamp_ntz").write.parquet(os.path.join(scratch, "vault"))
-    q = feed_stream.start_feed_stream(stream_table(spark, arr, "feed_lines", 1), specs, os.path.join(scratch, "vault"),
-                                      os.path.join(scratch, "files"), os.path.join(scratch, "state"), "k")
-    q.awaitTermination()
-    got = feed_stream.final_outcomes(spark, os.path.join(scratch, "state"))
-    all_lines = spark.read.parquet(arr)
-    want = feed_plan.file_outcomes(fd.with_width(fd.parsed_lines(fd.distinct_lines(all_lines), specs)), specs)
-    assert bag(got.collect()) == bag(want.collect())
-    first = [r for r in got.collect() if r.file_name.startswith("mf_20250101")][0]
-    assert (first.rows_out, first.rows_quarantined) == (0, 3)
+    arrivals = os.path.join(scratch, "arrivals")
+    os.makedirs(arrivals)
+    rows = feed_rows(FILES)
+    # The third arrival cuts a file in two, and the last one delivers a file again.
+    for n, part in enumerate([rows[:5], rows[5:10], rows[10:], feed_rows(list(FILES)[:1], 2)]):
+        columns = [pa.array(c) for c in zip(*part)]
+        pq.write_table(pa.table(columns, ["file_name", "line_no", "raw", "received_at"]), os.path.join(arrivals, f"feed_lines-{n}.parquet"))
+    specs, vault = spark.createDataFrame(SPECS, SPEC), os.path.join(scratch, "vault")
+    spark.createDataFrame([], vault_stream.VAULT).write.parquet(vault)
+    state, out = os.path.join(scratch, "state"), os.path.join(scratch, "files")
+    for _ in range(2):
+        feed_stream.start_feed_stream(stream_table(spark, arrivals, "feed_lines", 1), state).awaitTermination()
+    assert spark.read.parquet(os.path.join(state, "received")).count() == len(rows) + 5
+    first = feed_stream.publish_files(spark, specs, vault, out, state, "k", received_before=dt.datetime(2025, 1, 2))
+    second = feed_stream.publish_files(spark, specs, vault, out, state, "k")
+    before = files_under(out)
+    assert (first, second, feed_stream.publish_files(spark, specs, vault, out, state, "k")) == (5, 1, 0)
+    assert files_under(out) == before
+    all_lines = spark.read.parquet(arrivals)
+    want = feed_plan.run_tokenize_files(spark, all_lines, specs, vault, os.path.join(scratch, "batch"), "k", dt.datetime(2025, 2, 1))
+    assert bag(feed_stream.final_outcomes(spark, out).collect()) == bag(want.outcomes.collect())
+    assert want.minted == 0

@@ -32,11 +32,6 @@ def strip_whitespace(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
-def blank_to_null(c: Column | str) -> Column:
-    """Null for text that is empty or whitespace only; the stripped text otherwise."""
-    return F.nullif(strip_whitespace(c), F.lit(""))
-
-
 def normalize_digits(c: Column | str) -> Column:
     """Delete every '-' and then every '.0', anywhere in the text ('10.05' becomes '105')."""
     return F.replace(F.replace(_col(c), F.lit("-"), F.lit("")), F.lit(".0"), F.lit(""))
@@ -86,11 +81,6 @@ def token_to_string(c: Column | str, source_type: str = "string") -> Column:
     return col.cast("string")
 
 
-def run_stamp(ts: Column | str, with_time: bool = False) -> Column:
-    """Format a run time as ``yyyyMMdd`` or ``yyyyMMddHHmmss`` for file names."""
-    return F.date_format(_col(ts), "yyyyMMddHHmmss" if with_time else "yyyyMMdd")
-
-
 def has_unwritable(c: Column | str) -> Column:
     """True when a field holds the export separator (\\x01), CR or LF."""
     return F.coalesce(_col(c).rlike("[\\x01\\r\\n]"), F.lit(False))

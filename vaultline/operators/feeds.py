@@ -49,7 +49,9 @@ def decoded_lines(dlines: DataFrame) -> DataFrame:
     enc = file_encodings(dlines).select("file_name", "encoding", "lines")
     j = lookup_join(dlines, enc, ["file_name"], weight="lines", salt_by=["file_name", "line_no"],
                     max_broadcast_rows=MAX_BROADCAST_ROWS)
-    return j.withColumn("text", decode_as("raw", "encoding"))
+    # ASCII is the part of UTF-8 that both encodings share; its lines are read as UTF-8.
+    read_as = F.when(F.col("encoding") == "ascii", F.lit("utf-8")).otherwise(F.col("encoding"))
+    return j.withColumn("text", decode_as("raw", "encoding")).withColumn("encoding", read_as)
 
 
 def split_fields(text: Column, delimiter: Column) -> Column:
@@ -67,13 +69,22 @@ def parsed_lines(dlines: DataFrame, specs: DataFrame) -> DataFrame:
     return j.withColumn("fields", fields).withColumn("field_count", F.size("fields"))
 
 
-def feed_widths(parsed: DataFrame) -> DataFrame:
-    """Per feed: the most common field count over its distinct lines (ties: the larger)."""
-    c = parsed.groupBy("feed_name", "field_count").agg(F.count(F.lit(1)).alias("n"))
+def field_counts(parsed: DataFrame) -> DataFrame:
+    """Per feed and field count: how many lines have it."""
+    return parsed.groupBy("feed_name", "field_count").agg(F.count(F.lit(1)).alias("n"))
+
+
+def common_widths(counts: DataFrame) -> DataFrame:
+    """Per feed: the most common field count (ties: the larger) and all its lines."""
+    c = counts.groupBy("feed_name", "field_count").agg(F.sum("n").alias("n"))
     g = c.groupBy("feed_name").agg(F.max(F.struct("n", "field_count")).alias("_m"), F.sum("n").alias("lines"))
     return g.select("feed_name", F.col("_m.field_count").alias("width"), "lines")
 
 
+def feed_widths(parsed: DataFrame) -> DataFrame:
+    return common_widths(field_counts(parsed))
+
+
 def with_width(parsed: DataFrame) -> DataFrame:
     w = feed_widths(parsed)
     return lookup_join(parsed, w, ["feed_name"], weight="lines", salt_by=["file_name", "line_no"],
@@ -125,10 +136,18 @@ def spec_problems(specs: DataFrame, widths: DataFrame) -> DataFrame:
     return out_of_range.unionByName(list_length).unionByName(unknown).unionByName(no_files)
 
 
-def bad_spec_feeds(specs: DataFrame, widths: DataFrame) -> DataFrame:
-    """Feeds with a configured position outside 1..width."""
-    slots = spec_slots(specs).join(broadcast_if_small(widths.select("feed_name", "width")), "feed_name", "inner")
-    return slots.where((F.col("position") < 1) | (F.col("position") > F.col("width"))).select("feed_name").distinct()
+def usable_feeds(specs: DataFrame, widths: DataFrame) -> DataFrame:
+    """Feeds whose spec can be applied: no problem, no position twice, and a delimiter.
+
+    Files of all other feeds, and files without a spec, must not be tokenized: a token
+    would go to the wrong field or a clear value would stay.
+    """
+    faulty = spec_problems(specs, widths).select("feed_name")
+    unclear = specs.where(
+        F.col("delimiter").isNull() | (F.size(F.array_distinct("col_position")) != F.size("col_position"))
+        | F.exists(F.concat("tokengroup", "tokentemplate"), lambda x: x.isNull())).select("feed_name")
+    return specs.select("feed_name").distinct().join(
+        broadcast_if_small(faulty.unionByName(unclear).distinct()), "feed_name", "left_anti")
 
 
 def well_formed(parsed_w: DataFrame) -> DataFrame:

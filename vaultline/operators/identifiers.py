@@ -1,10 +1,8 @@
 """Identifier profiling: frequent values, spelling variants, cardinality and record linkage.
 
 Everything here is built from partial aggregations, so a placeholder value held by a third
-of all records costs no more than any other value.  Frequent values come from a mergeable
-Misra-Gries summary per partition (Agarwal et al., "Mergeable Summaries", 2012) instead of
-an exact count of every distinct value, and record clusters are the connected components
-of records that share a value.
+of all records costs no more than any other value.  Record clusters are the connected
+components of records that share a value.
 """
 
 from __future__ import annotations
@@ -63,48 +61,6 @@ def top_k_with_ties(counts: DataFrame, k: int, part: str = "column_name", measur
     return keep.join(F.broadcast(levels.select(part, measure, "rank")), [part, measure], "inner")
 
 
-def misra_gries(values: DataFrame, key_cols: Sequence[str], k: int) -> DataFrame:
-    """Merged Misra-Gries summary with k counters per partition of ``key_cols[0]``.
-
-    Each Spark partition summarizes its rows in pandas; summaries are summed per key and
-    reduced once more.  Any key with more than N/(k+1) occurrences in its part survives.
-    Returns (key_cols..., summary_count).
-    """
-    part = key_cols[0]
-    schema = ", ".join([f"{c} string" for c in key_cols] + ["c long"])
-
-    def summarize(batches):
-        import pandas as pd
-
-        frames = [b for b in batches]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        for _, g in pdf.groupby(part, sort=False):
-            vc = g.groupby(list(key_cols), sort=False).size().sort_values(ascending=False)
-            cut = int(vc.iloc[k]) if len(vc) > k else 0
-            kept = vc[vc > cut] - cut
-            if len(kept):
-                out = kept.reset_index()
-                out.columns = [*key_cols, "c"]
-                yield out
-
-    local = values.select(*key_cols).mapInPandas(summarize, schema)
-    merged = materialize(local.groupBy(*key_cols).agg(F.sum("c").alias("c")))
-    # The (k+1)-th largest merged count per part, from a bounded top-(k+1), not a window.
-    cuts = None
-    for p in [r[0] for r in merged.select(part).distinct().collect()]:
-        top = merged.where(F.col(part) == F.lit(p)).orderBy(F.col("c").desc()).limit(k + 1)
-        one = top.groupBy(part).agg(F.min("c").alias("_m"), F.count(F.lit(1)).alias("_n")).select(
-            part, F.when(F.col("_n") == k + 1, F.col("_m")).otherwise(F.lit(0)).alias("_cut"))
-        cuts = one if cuts is None else cuts.unionByName(one)
-    if cuts is None:
-        return merged.select(*key_cols, F.col("c").alias("summary_count")).limit(0)
-    return merged.join(F.broadcast(cuts), part, "left").select(
-        *key_cols, (F.col("c") - F.coalesce(F.col("_cut"), F.lit(0))).alias("summary_count")
-    ).where(F.col("summary_count") > 0)
-
-
 def is_placeholder(column: str, raw: F.Column, value: F.Column) -> F.Column:
     """Values that must never link records: all-zero ids and NA / N/A / NULL in any case."""
     word = F.upper(strip_whitespace(raw)).isin(*PLACEHOLDER_WORDS)

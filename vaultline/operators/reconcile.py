@@ -160,15 +160,22 @@ def merge_stats(stats: DataFrame) -> DataFrame:
 
 def stats_by_batch(source: DataFrame, vault_rows: DataFrame, compare: Sequence[str], batch_col: str,
                    key: str = KEY) -> DataFrame:
-    """Column statistics of each source batch reconciled alone against the whole vault."""
+    """Column statistics of each source batch reconciled alone against the whole vault.
+
+    A batch without a comparable key has a row of zeros for every column.
+    """
     s = per_key(source.select(batch_col, key, *compare).where(F.col(key).isNotNull()).distinct(),
                 compare, "source_", key, group=[batch_col])
     v = per_key(vault_rows, compare, "vault_", key)
-    common = s.join(v, key, "inner").where((F.col("source_n") == 1) & (F.col("vault_n") == 1))
-    aggs = [F.count(F.lit(1)).alias("_n")]
+    comparable = (F.col("source_n") == 1) & (F.col("vault_n") == 1)
+    aggs = [F.count_if(comparable).alias("_n")]
     for c in compare:
-        aggs.append(F.count_if(F.col(f"source_{c}").eqNullSafe(F.col(f"vault_{c}"))).alias(f"m_{c}"))
-    per = common.groupBy(batch_col).agg(*aggs)
+        aggs.append(F.count_if(comparable & F.col(f"source_{c}").eqNullSafe(F.col(f"vault_{c}"))).alias(f"m_{c}"))
+    # Batches whose keys are all null, or that meet no vault key, are counted from the source.
+    batches = source.select(batch_col).distinct()
+    met = s.join(v, key, "inner").groupBy(batch_col).agg(*aggs)
+    per = batches.join(met, batches[batch_col].eqNullSafe(met[batch_col]), "left").select(
+        batches[batch_col], *[F.coalesce(c, F.lit(0)).alias(c) for c in met.columns if c != batch_col])
     stacked = F.array(
         F.struct(F.lit(key).alias("column_name"), F.col("_n").alias("matched"), F.lit(0).cast("bigint").alias("unmatched")),
         *[F.struct(F.lit(c).alias("column_name"), F.col(f"m_{c}").alias("matched"),

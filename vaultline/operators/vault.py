@@ -151,7 +151,7 @@ def mint_new_values(values: DataFrame, vault: DataFrame, key: bytes | str,
 def vault_rows(minted: DataFrame, source: str, load_date: Column) -> DataFrame:
     """Minted tokens in the vault's own column layout, ready to append."""
     return minted.select(
-        "token", *GROUP_KEYS, "original_value", F.lit(source).alias("source"), load_date.alias("load_date")
+        "token", *GROUP_KEYS, "original_value", F.lit(source).alias("source"), load_date.cast("timestamp_ntz").alias("load_date")
     )
 
 
@@ -277,8 +277,3 @@ def suspect_tokens(vault: DataFrame, pattern: str) -> DataFrame:
 def restrict_source(vault: DataFrame, source: str) -> DataFrame:
     """Keep only the vault rows loaded by one source system."""
     return vault.where(F.col("source") == F.lit(source))
-
-
-def drop_bookkeeping(vault: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """The vault without load bookkeeping and clear values, for comparing token sets."""
-    return vault.drop("original_value", "source", "load_date", *extra)

@@ -1,25 +1,32 @@
 """Mapping export jobs: which (clear value, token) pairs to deliver, in what order, and the run state.
 
-The registered jobs return DataFrames over the tables; ``run_export`` performs a delivery:
-it writes the mapping file, then the ledger rows, then the run history row, and the
-manifest last.  The manifest is the commit: a run without one is ignored by the next run,
-which therefore delivers the same pairs again.
+The query functions return DataFrames over the tables; ``run_export`` performs a delivery.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultline.functions.normalize import token_to_string
 from vaultline.functions.policy import TOKEN_POLICIES
 from vaultline.operators import export as ex
 from vaultline.operators.joins import broadcast_if_small
 from vaultline.operators.vault import index_for
-from vaultline.sinks.files import committed_attempts, count_written, delimited_line, new_attempt, write_lines
+from vaultline.sinks.files import (
+    count_written,
+    delimited_line,
+    folder_exists,
+    publish_folder,
+    published_table,
+    staging_folder,
+    write_lines,
+)
 from vaultline.sources.tables import materialize, read_table
 
 WINDOW_START = dt.datetime(2026, 1, 1)
@@ -258,86 +265,86 @@ class ExportRun:
     manifest: DataFrame
 
 
-def committed_runs(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """Run history rows of runs whose manifest exists (the manifest is the commit)."""
-    hist = os.path.join(state_dir, "history")
-    man = os.path.join(state_dir, "manifests")
-    if not (_exists(spark, hist) and _exists(spark, man)):
-        return None
-    done = committed_attempts(spark, man, "run_id")
-    return spark.read.parquet(hist).join(done, ["run_id", "attempt"], "inner")
+HISTORY = ("run_id long, run_ts timestamp_ntz, records long, rejected long, file_name string, data_path string, "
+           "window_start timestamp_ntz, window_end timestamp_ntz")
+LEDGER = "column_name string, token string, run_id long, delivered_at timestamp_ntz"
+MANIFEST = "filename string, records long"
+
+
+def committed_runs(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Run history of this exporter; a run is in it if its delivery counts."""
+    return published_table(spark, os.path.join(state_dir, "run-*", "history"), HISTORY)
 
 
 def committed_ledger(spark: SparkSession, state_dir: str, base_ledger: DataFrame | None) -> DataFrame:
     """Delivered tokens of committed runs, plus any ledger inherited from earlier systems."""
-    parts = [] if base_ledger is None else [base_ledger.select("column_name", "token", "run_id")]
-    led = os.path.join(state_dir, "ledger")
-    man = os.path.join(state_dir, "manifests")
-    if _exists(spark, led) and _exists(spark, man):
-        own = spark.read.parquet(led).join(committed_attempts(spark, man, "run_id"), ["run_id", "attempt"], "inner")
-        parts.append(own.select("column_name", "token", "run_id"))
-    if not parts:
-        return spark.createDataFrame([], "column_name string, token string, run_id bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    own = published_table(spark, os.path.join(state_dir, "run-*", "ledger"), LEDGER).select("column_name", "token", "run_id")
+    return own if base_ledger is None else own.unionByName(base_ledger.select("column_name", "token", "run_id"))
+
+
+def publish_triggers(spark: SparkSession, state_dir: str) -> None:
+    """Write the trigger file of every committed run that has none yet."""
+    for run in committed_runs(spark, state_dir).orderBy("run_id").collect():
+        final = os.path.join(os.path.dirname(run.data_path), f"trigger_{run.run_ts:%Y%m%d}.end")
+        if not folder_exists(spark, final):
+            staged = staging_folder(final)
+            spark.read.schema(MANIFEST).parquet(os.path.join(state_dir, f"run-{run.run_id:09d}", "manifest")).coalesce(
+                1).write.option("header", True).csv(staged)
+            publish_folder(spark, staged, final)
 
 
 def run_export(spark: SparkSession, tokenized: DataFrame, vault: DataFrame, state_dir: str, out_dir: str,
                run_ts: dt.datetime, base_ledger: DataFrame | None = None,
                base_runs: DataFrame | None = None,
-               window: tuple[dt.datetime, dt.datetime] | None = None) -> ExportRun:
-    """Deliver the new pairs: mapping file, then ledger, then history, then the manifest.
-
-    ``state_dir`` keeps this exporter's ledger, history and manifests (partitioned by
-    run_id); ``base_ledger`` and ``base_runs`` are inherited state from earlier runs.
-    Rerunning after a crash before the manifest delivers the same pairs under the same run id.
-    With ``window`` only rows changed in [start, end] contribute, and the window is recorded
-    in the run history.
+               window: tuple[dt.datetime, dt.datetime] | None = None, ordered: bool = False) -> ExportRun:
+    """Deliver the new pairs: mapping file, then the run's record, then the trigger file.
+
+    The record (ledger rows, history and manifest) appears in ``state_dir`` in one step and
+    decides that the pairs are delivered.  The consumer waits for the trigger, which is made
+    from the record, now or by the next run if this one stops in between.  A run that stops
+    before its record leaves a file that no trigger names, and the next run delivers the
+    same pairs.  ``base_ledger`` and ``base_runs`` are inherited state from earlier systems.
+
+    With ``window`` only rows changed in [start, end] contribute.  With ``ordered`` the
+    mapping is one file whose lines alternate between the columns, each in the order in
+    which its tokens first occur (``batch_seq``).  Numeric token columns are read as digits.
     """
-    ledger = committed_ledger(spark, state_dir, base_ledger)
-    runs = committed_runs(spark, state_dir)
-    ids = [r for r in ([runs] if runs is not None else []) + ([base_runs] if base_runs is not None else [])]
-    last = 0
-    for r in ids:
-        m = r.agg(F.max("run_id")).first()[0]
-        last = max(last, int(m or 0))
-    run_id = last + 1
+    publish_triggers(spark, state_dir)
+    ids = [r.agg(F.max("run_id")).first()[0] for r in (committed_runs(spark, state_dir), base_runs) if r is not None]
+    run_id = max([0, *(int(i) for i in ids if i is not None)]) + 1
 
     if window is not None:
         tokenized = changed_between(tokenized, F.lit(window[0]), F.lit(window[1]))
-    tokens = ex.stacked_tokens(tokenized, TOKEN_POLICIES, order_col=None, time_col=None)
-    pairs = ex.export_pairs(tokens, vault, ledger, TOKEN_POLICIES)
+    kinds = dict(tokenized.dtypes)
+    tokenized = tokenized.withColumns({p.column: token_to_string(p.column, kinds[p.column]) for p in TOKEN_POLICIES})
+    tokens = ex.stacked_tokens(tokenized, TOKEN_POLICIES, order_col="batch_seq" if ordered else None, time_col=None)
+    pairs = ex.export_pairs(tokens, vault, committed_ledger(spark, state_dir, base_ledger), TOKEN_POLICIES)
     accepted = materialize(pairs.accepted)
     name = mapping_file_name(run_ts)
-    # Each attempt at a run writes its own folders; an attempt that stopped before its
-    # manifest is simply never read, so nothing has to be removed or overwritten.
-    attempt = new_attempt()
-    base = os.path.join(out_dir, f"run_id={run_id}", attempt)
-    data_path = os.path.join(base, name)
-    records = write_lines(accepted.select(delimited_line(["actual_data", "tokenised_data"])), data_path, HEADER)
-    rejected = pairs.rejected.count()
+    data_path = os.path.join(out_dir, f"run_id={run_id}", f"attempt={uuid.uuid4().hex}", name)
+    line = delimited_line(["actual_data", "tokenised_data"]).alias("line")
+    if ordered:
+        # One file is what the consumer asks for, so its lines pass through one task, unbuffered.
+        lines = ex.interleave(accepted, TOKEN_POLICIES).select("position", line).repartitionByRange(1, "position").sortWithinPartitions(
+            "position").select("line")
+    else:
+        lines = accepted.select(line)
+    records = write_lines(lines, data_path, HEADER)
 
-    (accepted.select("column_name", F.col("tokenised_data").alias("token"), F.lit(run_ts).alias("delivered_at"))
-     .write.parquet(os.path.join(state_dir, "ledger", f"run_id={run_id}", attempt)))
-    lo, hi = window if window is not None else (None, None)
-    (spark.createDataFrame([(run_ts, records, name, lo, hi)],
-                           "run_ts timestamp_ntz, records bigint, file_name string, window_start timestamp_ntz, "
-                           "window_end timestamp_ntz")
-     .write.parquet(os.path.join(state_dir, "history", f"run_id={run_id}", attempt)))
     manifest = count_written(spark, data_path, header=True).select(
-        F.concat(F.lit(name + "/"), F.col("filename")).alias("filename"), "records"
-    )
+        F.concat(F.lit(name + "/"), F.col("filename")).alias("filename"), "records")
     if records == 0:
-        manifest = spark.createDataFrame([(name, 0)], "filename string, records bigint")
+        manifest = spark.createDataFrame([(name, 0)], MANIFEST)
     manifest = materialize(manifest)
-    manifest.coalesce(1).write.option("header", True).csv(os.path.join(base, f"trigger_{run_ts:%Y%m%d}.end"))
-    manifest.write.parquet(os.path.join(state_dir, "manifests", f"run_id={run_id}", attempt))
+    rejected = pairs.rejected.count()
+    record = os.path.join(state_dir, f"run-{run_id:09d}")
+    staged = staging_folder(record)
+    accepted.select("column_name", F.col("tokenised_data").alias("token"), F.lit(run_id).cast("long").alias("run_id"),
+                    F.lit(run_ts).cast("timestamp_ntz").alias("delivered_at")).write.parquet(os.path.join(staged, "ledger"))
+    lo, hi = window if window is not None else (None, None)
+    spark.createDataFrame([(run_id, run_ts, records, rejected, name, data_path, lo, hi)], HISTORY).write.parquet(
+        os.path.join(staged, "history"))
+    manifest.write.parquet(os.path.join(staged, "manifest"))
+    publish_folder(spark, staged, record)
+    publish_triggers(spark, state_dir)
     return ExportRun(run_id=run_id, records=records, rejected=rejected, manifest=manifest)

@@ -1,6 +1,6 @@
 """Independent SQL statements (DuckDB) for the jobs in ``vaultline.plans.export``."""
 
-from vaultline.plans.tokenization_sql import _INDEX
+from vaultline.plans.person_tokens_sql import _INDEX
 
 _BAD = "'[' || chr(1) || chr(13) || chr(10) || ']'"
 

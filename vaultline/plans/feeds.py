@@ -1,15 +1,16 @@
-"""Jobs over received delimited files: profiling, parsing, quarantine and file tokenization.
+"""Jobs over received delimited files: profile, parse, quarantine and tokenize them.
 
 ``run_tokenize_files`` is the end-to-end job: it decodes each file (UTF-8, else
 Windows-1252), quarantines unsafe lines, tokenizes the configured fields through the vault
 (minting and appending new values first), and writes each file as UTF-8 with the \\x01
-separator, only when every received line is accounted for.
+separator.  The output appears at once, and only if every received line is accounted for.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,20 +20,26 @@ from vaultline.operators import feeds as fd
 from vaultline.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, lookup_join
 from vaultline.operators.tokenize import value_lookup
 from vaultline.operators.vault import vault_rows
-from vaultline.sinks.files import SEP
-from vaultline.sources.tables import materialize, read_table
+from vaultline.plans.person_tokens import mint_key
+from vaultline.sinks.files import SEP, folder_exists, publish_folder, staging_folder
+from vaultline.sources.tables import checkpoint_root, materialize, read_table
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fd.distinct_lines(read_table(spark, tables_dir, "feed_lines"))
+    """The received lines without repeated deliveries, read and sorted out once per job."""
+    return materialize(fd.distinct_lines(read_table(spark, tables_dir, "feed_lines")))
 
 
 def _specs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "feed_specs")
 
 
+def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return materialize(fd.parsed_lines(_lines(spark, tables_dir), _specs(spark, tables_dir)))
+
+
 def _parsed_w(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fd.with_width(fd.parsed_lines(_lines(spark, tables_dir), _specs(spark, tables_dir)))
+    return fd.with_width(_parsed(spark, tables_dir))
 
 
 def profile_feed_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,7 +70,7 @@ def quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFram
 
 def check_feed_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spec problems found against the files actually received."""
-    widths = fd.feed_widths(fd.parsed_lines(_lines(spark, tables_dir), _specs(spark, tables_dir)))
+    widths = materialize(fd.feed_widths(_parsed(spark, tables_dir)))
     return fd.spec_problems(_specs(spark, tables_dir), widths).select(
         "feed_name", F.col("position").cast("int"), "problem"
     )
@@ -117,15 +124,15 @@ def feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def file_outcomes(parsed_w: DataFrame, specs: DataFrame, widths: DataFrame | None = None) -> DataFrame:
     """Per distinct file: 'ok' or 'bad_spec', lines in, lines written and lines quarantined.
 
-    ``widths`` (feed_name, width) defaults to the widths of ``parsed_w`` itself.
+    ``widths`` (feed_name, width) defaults to the widths of ``parsed_w`` itself.  A file
+    without a spec has the status 'bad_spec' too.
     """
-    w = fd.feed_widths(parsed_w) if widths is None else widths
-    bad = fd.bad_spec_feeds(specs, w).withColumn("_bad", F.lit(True))
+    usable = fd.usable_feeds(specs, fd.feed_widths(parsed_w) if widths is None else widths).withColumn("_ok", F.lit(True))
     per = parsed_w.withColumn("reason", fd.malformed_reason()).groupBy("file_name", "feed_name").agg(
         F.count(F.lit(1)).alias("rows_in"), F.count("reason").alias("_q")
     )
-    j = per.join(broadcast_if_small(bad), "feed_name", "left")
-    ok = F.col("_bad").isNull()
+    j = per.join(broadcast_if_small(usable), "feed_name", "left")
+    ok = F.col("_ok").isNotNull()
     return j.select(
         "file_name", "feed_name",
         F.when(ok, F.lit("ok")).otherwise(F.lit("bad_spec")).alias("status"),
@@ -136,8 +143,15 @@ def file_outcomes(parsed_w: DataFrame, specs: DataFrame, widths: DataFrame | Non
 
 
 def tokenize_feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per received file: the outcome of tokenizing it by its feed's spec."""
-    return file_outcomes(_parsed_w(spark, tables_dir), _specs(spark, tables_dir))
+    """Tokenize every received file by its feed's spec; return each file's outcome.
+
+    The files and the new vault rows go to a folder of this run beside the checkpoints.
+    """
+    run = os.path.join(checkpoint_root(spark), f"feed-files-{uuid.uuid4().hex}")
+    return run_tokenize_files(
+        spark, read_table(spark, tables_dir, "feed_lines"), _specs(spark, tables_dir),
+        os.path.join(tables_dir, "vault_entries.parquet"), os.path.join(run, "out"), mint_key(spark), dt.datetime.now(),
+        new_vault_path=os.path.join(run, "vault")).outcomes
 
 
 # ----------------------------------------------------------------------------------------
@@ -150,14 +164,12 @@ class FeedRun:
     minted: int
 
 
-def tokenized_lines(parsed_w: DataFrame, specs: DataFrame, vault: DataFrame, key: bytes | str,
-                    bad_feeds: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Well-formed lines of good feeds with their sensitive fields replaced by tokens.
+def tokenized_lines(good: DataFrame, specs: DataFrame, vault: DataFrame, key: bytes | str) -> tuple[DataFrame, DataFrame]:
+    """Well-formed lines of usable feeds with their sensitive fields replaced by tokens.
 
     Each configured slot is resolved through one lookup join, like a table column; the
     distinct values of all slots are resolved (or minted) once.  Returns (lines, minted).
     """
-    good = parsed_w.where(fd.malformed_reason().isNull()).join(broadcast_if_small(bad_feeds), "feed_name", "left_anti")
     fields = fd.sensitive_fields(good, specs)
     values = fields.where(F.col("normalized").isNotNull()).groupBy(
         "tokengroup", "tokentemplate", F.col("normalized").alias("value")
@@ -183,32 +195,50 @@ def tokenized_lines(parsed_w: DataFrame, specs: DataFrame, vault: DataFrame, key
 
 
 def run_tokenize_files(spark: SparkSession, lines: DataFrame, specs: DataFrame, vault_path: str, out_dir: str,
-                       key: bytes | str, load_ts: dt.datetime, source: str = "feeds") -> FeedRun:
-    """Tokenize every received file and write it, its quarantined lines and the vault additions."""
-    parsed_w = materialize(fd.with_width(fd.parsed_lines(fd.distinct_lines(lines), specs)))
+                       key: bytes | str, load_ts: dt.datetime, source: str = "feeds",
+                       new_vault_path: str | None = None, earlier_counts: DataFrame | None = None) -> FeedRun:
+    """Tokenize every received file into the new folder ``out_dir``.
+
+    It gets the files, their quarantined lines, a status per file and, as ``counts``, the
+    field counts per feed.  ``earlier_counts`` are those of earlier runs, which then help to
+    decide how many fields a feed has.  New tokens are appended to the vault, or to
+    ``new_vault_path`` where the vault itself must not change.
+    """
+    stored = materialize(fd.distinct_lines(lines))
+    parsed = materialize(fd.parsed_lines(stored, specs))
+    counts = materialize(fd.field_counts(parsed))
+    widths = materialize(fd.common_widths(counts if earlier_counts is None else counts.unionByName(earlier_counts)))
+    parsed_w = materialize(parsed.join(broadcast_if_small(widths.select("feed_name", "width")), "feed_name", "left").withColumn(
+        "reason", fd.malformed_reason()))
+    outcomes = materialize(file_outcomes(parsed_w, specs, widths))
+    usable = outcomes.where(F.col("status") == "ok").select("file_name")
+    known = parsed_w.join(broadcast_if_small(usable), "file_name", "left_semi")
+
+    new_vault_path = new_vault_path or vault_path
     vault = spark.read.parquet(vault_path)
-    bad = fd.bad_spec_feeds(specs, fd.feed_widths(parsed_w))
-    outcomes = materialize(file_outcomes(parsed_w, specs))
-    out, minted = tokenized_lines(parsed_w, specs, vault, key, bad)
-
+    if new_vault_path != vault_path and folder_exists(spark, new_vault_path):
+        vault = vault.unionByName(spark.read.parquet(new_vault_path))
+    out, minted = tokenized_lines(known.where(F.col("reason").isNull()), specs, vault, key)
     # New tokens reach the vault before any file that uses them is written.
     minted = materialize(minted)
     n_minted = minted.count()
     if n_minted:
-        vault_rows(minted, source, F.lit(load_ts)).write.mode("append").parquet(vault_path)
-
-    written = out.select(
-        "file_name", "line_no", F.array_join(F.transform("fields", lambda x: F.coalesce(x, F.lit(""))), SEP).alias("value")
-    )
-    counts = written.groupBy("file_name").agg(F.count(F.lit(1)).alias("_w"))
-    check = outcomes.join(counts, "file_name", "left").where(
-        (F.col("status") == "ok") & (F.coalesce(F.col("_w"), F.lit(0)) != F.col("rows_out"))
-    )
-    if check.limit(1).count():
-        raise RuntimeError("tokenized line count differs from the received lines; nothing written")
-    (written.repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
-     .select("file_name", "value").write.partitionBy("file_name").text(os.path.join(out_dir, "files")))
-    q = parsed_w.withColumn("reason", fd.malformed_reason()).where(F.col("reason").isNotNull())
-    q.select("file_name", "line_no", "reason", "raw").write.parquet(os.path.join(out_dir, "quarantine"))
-    outcomes.write.parquet(os.path.join(out_dir, "status"))
+        vault_rows(minted, source, F.lit(load_ts)).write.mode("append").parquet(new_vault_path)
+
+    staged = staging_folder(out_dir)
+    text = F.array_join(F.transform("fields", lambda x: F.coalesce(x, F.lit(""))), SEP).alias("value")
+    (out.select("file_name", "line_no", text).repartitionByRange("file_name", "line_no")
+     .sortWithinPartitions("file_name", "line_no").select("file_name", "value")
+     .write.partitionBy("file_name").text(os.path.join(staged, "files")))
+    known.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "raw").write.parquet(
+        os.path.join(staged, "quarantine"))
+    outcomes.write.parquet(os.path.join(staged, "status"))
+    counts.write.parquet(os.path.join(staged, "counts"))
+    if outcomes.where(F.col("rows_out") > 0).count():
+        written = spark.read.schema("value string, file_name string").text(os.path.join(staged, "files")).groupBy(
+            "file_name").agg(F.count(F.lit(1)).alias("_written"))
+        if not outcomes.join(written, "file_name", "left").where(
+                F.coalesce("_written", F.lit(0)) != F.col("rows_out")).isEmpty():
+            raise RuntimeError("the lines written differ from the lines received; nothing is published")
+    publish_folder(spark, staged, out_dir)
     return FeedRun(outcomes=outcomes, minted=n_minted)

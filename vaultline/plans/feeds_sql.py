@@ -90,7 +90,7 @@ FROM enc2
 
 DECODE_FEED_LINES = f"""
 WITH {_LINES}
-SELECT file_name, line_no, encoding, text FROM decoded
+SELECT file_name, line_no, replace(encoding, 'ascii', 'utf-8') AS encoding, text FROM decoded
 """
 
 PARSE_FEED_FIELDS = f"""
@@ -164,8 +164,12 @@ FROM fieldsn GROUP BY ALL
 
 TOKENIZE_FEED_FILES = f"""
 WITH {_LINES},
-  bad AS (SELECT DISTINCT s.feed_name FROM slots s JOIN widths w USING (feed_name)
-          WHERE s.position < 1 OR s.position > w.width),
+  bad AS (SELECT DISTINCT p.feed_name FROM pw p LEFT JOIN feed_specs s USING (feed_name)
+          WHERE s.feed_name IS NULL OR s.delimiter IS NULL
+             OR len(list_filter(s.col_position, lambda x: x < 1 OR x > p.width)) > 0
+             OR len(list_distinct(s.col_position)) <> len(s.col_position)
+             OR len(list_filter(s.dtype, lambda x: x IN ('int', 'str'))) <> len(s.col_position)
+             OR len(s.tokengroup) <> len(s.col_position) OR len(s.tokentemplate) <> len(s.col_position)),
   per AS (SELECT file_name, feed_name, count(*) AS rows_in, count(reason) AS q FROM pw GROUP BY ALL)
 SELECT file_name, feed_name,
        CASE WHEN feed_name IN (SELECT feed_name FROM bad) THEN 'bad_spec' ELSE 'ok' END AS status,

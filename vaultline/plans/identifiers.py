@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from vaultline.functions.policy import PERSON_POLICIES
 from vaultline.operators import identifiers as idf
-from vaultline.sources.tables import read_table
+from vaultline.sources.tables import materialize, read_table
 
 TOP_K = 10
 MAX_LAG_DAYS = 30
 # Frequent-value shares: every value at or above REPORT_SHARE of all records is listed.
 REPORT_SHARE = 0.01
-SKETCH_COUNTERS = 199  # keeps every value above N / 200 = half the report share
+# The sketch misses no value above 1 / (0.75 * SKETCH_COUNTERS) of the records.
+SKETCH_VALUES = 400
+SKETCH_COUNTERS = 4096
 DISTINCT_RSD = 0.01
 
 
@@ -21,9 +23,8 @@ def placeholder_identifiers(spark: SparkSession, tables_dir: str, k: int = TOP_K
     """The k most frequent normalized values per column (ties kept), with their share of records."""
     records = read_table(spark, tables_dir, "person_records")
     total = records.agg(F.count(F.lit(1))).scalar()
-    counts = idf.stacked_values(records, PERSON_POLICIES).groupBy("column_name", "value").agg(
-        F.count(F.lit(1)).alias("records")
-    )
+    counts = materialize(idf.stacked_values(records, PERSON_POLICIES).groupBy("column_name", "value").agg(
+        F.count(F.lit(1)).alias("records")))
     top = idf.top_k_with_ties(counts, k)
     return top.select("column_name", "value", F.col("records").cast("bigint"),
                       (F.col("records") / total).alias("share"), F.col("rank").cast("int"))
@@ -52,21 +53,20 @@ def approx_distinct_identifiers(spark: SparkSession, tables_dir: str, rsd: float
     )
 
 
-def approx_frequent_identifiers(spark: SparkSession, tables_dir: str, share: float = REPORT_SHARE,
-                                counters: int = SKETCH_COUNTERS) -> DataFrame:
-    """Values covering at least ``share`` of all records, found with a mergeable frequency sketch.
+def approx_frequent_identifiers(spark: SparkSession, tables_dir: str, share: float = REPORT_SHARE) -> DataFrame:
+    """Values that cover at least ``share`` of all records, with their exact counts.
 
-    The sketch yields at most ``counters`` candidates per column; only those are counted
-    exactly (through a broadcast of the bounded candidate set), so the report's counts are
-    exact while no full count of every distinct value is ever shuffled.
+    A frequency sketch names a bounded number of candidates per column, far more than can
+    reach the share, and only those are counted.
     """
     records = read_table(spark, tables_dir, "person_records")
-    total = records.agg(F.count(F.lit(1))).scalar()
+    total = records.count()
     v = idf.stacked_values(records, PERSON_POLICIES).select("column_name", "value")
-    cand = idf.misra_gries(v, ["column_name", "value"], counters).select("column_name", "value")
-    exact = v.join(F.broadcast(cand), ["column_name", "value"], "left_semi").groupBy("column_name", "value").agg(
-        F.count(F.lit(1)).alias("count_estimate")
-    )
+    candidates = materialize(v.groupBy("column_name").agg(
+        F.approx_top_k("value", F.lit(SKETCH_VALUES), F.lit(SKETCH_COUNTERS)).alias("top")).select(
+        "column_name", F.explode("top.item").alias("value")))
+    exact = v.join(F.broadcast(candidates), ["column_name", "value"], "left_semi").groupBy("column_name", "value").agg(
+        F.count(F.lit(1)).alias("count_estimate"))
     return exact.where(F.col("count_estimate") >= total * F.lit(share))
 
 

@@ -4,7 +4,7 @@ The approximate-distinct and record-linkage jobs have no exact SQL statement her
 tests check a stated error bound and a union-find over the same links instead.
 """
 
-from vaultline.plans.tokenization_sql import _NORMALIZED
+from vaultline.plans.person_tokens_sql import _NORMALIZED
 
 _VALUES = f"""
   {_NORMALIZED.strip()},

@@ -7,6 +7,7 @@ planned DataFrame; the ``run_*`` functions in ``vaultline.plans.publish`` add th
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,23 +17,28 @@ from vaultline.functions.policy import LICENCE, NATIONAL_ID, PERSON_POLICIES, TO
 from vaultline.operators.tokenize import (
     detokenize_columns,
     distinct_values,
-    null_parity as parity_of,
     resolved_token_pairs,
     tokenize_columns,
     used_tokens,
     value_lookup,
 )
 from vaultline.operators.vault import GROUP_KEYS, resolve_tokens, token_index
-from vaultline.sources.tables import read_table
+from vaultline.sources.tables import materialize, read_table
 
-# Key for minting new tokens.  Deployments set ``vaultline.mint.key`` in the Spark conf;
-# the fallback exists so examples and tests run without configuration.
-DEVELOPMENT_KEY = "vaultline-development-key"
 INCREMENTAL_CUTOFF = dt.datetime(2025, 7, 1)
 
 
 def mint_key(spark: SparkSession) -> str:
-    return spark.conf.get("vaultline.mint.key", None) or DEVELOPMENT_KEY
+    """The secret that new tokens are derived from.
+
+    It comes from ``vaultline.mint.key`` of the session or from the environment variable
+    VAULTLINE_MINT_KEY.  There is no default: with a known key, short identifiers could be
+    guessed from their tokens.
+    """
+    key = spark.conf.get("vaultline.mint.key", None) or os.environ.get("VAULTLINE_MINT_KEY")
+    if not key:
+        raise ValueError("set vaultline.mint.key or VAULTLINE_MINT_KEY to a secret before minting tokens")
+    return key
 
 
 def tokenize_person_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,11 +128,6 @@ def null_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.withColumn("agree", F.col("tokens") == F.col("values"))
 
 
-def null_parity_of_detokenized(detokenized: DataFrame) -> DataFrame:
-    """The same audit over an already detokenized table (as the export reports it)."""
-    return parity_of(detokenized, TOKEN_POLICIES)
-
-
 def vault_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens bound to several values and values bound to several tokens."""
     from vaultline.operators.vault import vault_conflicts
@@ -185,23 +186,22 @@ def tokenize_roundtrip_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = read_table(spark, tables_dir, "person_records")
     vault = read_table(spark, tables_dir, "vault_entries")
     vals = distinct_values(records, PERSON_POLICIES).select(*GROUP_KEYS, F.col("value").alias("original_value"))
-    pairs = vault.where(F.col("original_value").isNotNull()).select(
+    pairs = materialize(vault.where(F.col("original_value").isNotNull()).select(
         *GROUP_KEYS, "original_value", rtrim_spaces("token").alias("token")
-    ).distinct()
-    fwd = vals.join(pairs, [*GROUP_KEYS, "original_value"], "inner")
-    back = fwd.join(
-        pairs.withColumnRenamed("original_value", "value_back"), [*GROUP_KEYS, "token"], "inner"
-    )
-    # Per value: distinct tokens found and distinct values resolved back.
-    tokens_found = fwd.groupBy(*GROUP_KEYS, "original_value").agg(F.count(F.lit(1)).alias("tokens_found"))
-    values_back = back.select(*GROUP_KEYS, "original_value", "value_back").distinct().groupBy(
-        *GROUP_KEYS, "original_value"
-    ).agg(F.count(F.lit(1)).alias("values_back"))
-    out = tokens_found.join(values_back, [*GROUP_KEYS, "original_value"], "left")
+    ).distinct())
+    # A value with one token leads back to as many values as that token has, which is counted
+    # per token.  Only values with several tokens may be led back to the same value twice.
+    bound = materialize(pairs.groupBy(*GROUP_KEYS, "token").agg(F.count(F.lit(1)).alias("values")))
+    reached = materialize(vals.join(pairs, [*GROUP_KEYS, "original_value"]).join(bound, [*GROUP_KEYS, "token"]).groupBy(
+        *GROUP_KEYS, "original_value").agg(F.count(F.lit(1)).alias("tokens_found"), F.max("values").alias("most")))
+    several = reached.where((F.col("tokens_found") > 1) & (F.col("most") > 1))
+    shared = several.select(*GROUP_KEYS, "original_value").join(pairs, [*GROUP_KEYS, "original_value"]).join(
+        pairs.withColumnRenamed("original_value", "back"), [*GROUP_KEYS, "token"]).groupBy(
+        *GROUP_KEYS, "original_value").agg(F.count_distinct("back").alias("values_back"))
+    out = reached.join(shared, [*GROUP_KEYS, "original_value"], "left").withColumn(
+        "values_back", F.coalesce("values_back", "most"))
     return out.where((F.col("tokens_found") != 1) | (F.col("values_back") != 1)).select(
-        *GROUP_KEYS, F.col("original_value").alias("value"),
-        F.col("tokens_found").cast("bigint"), F.coalesce(F.col("values_back"), F.lit(0)).cast("bigint").alias("values_back"),
-    )
+        *GROUP_KEYS, F.col("original_value").alias("value"), "tokens_found", "values_back")
 
 
 def clear_value_leak_check(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,11 +1,11 @@
-"""Independent SQL statements (DuckDB) for the jobs in ``vaultline.plans.tokenization``.
+"""Independent SQL statements (DuckDB) for the jobs in ``vaultline.plans.person_tokens``.
 
 Tables are visible as views under their own names.  Minted tokens use the development key,
 as the jobs do when no key is configured.
 """
 
 from vaultline.plans.sqltext import mint, norm_int, norm_str, rtrim_sp
-from vaultline.plans.tokenization import DEVELOPMENT_KEY
+from vaultline.plans.sqltext import COMPARISON_KEY
 
 _NORMALIZED = f"""
   normalized AS (
@@ -29,7 +29,7 @@ _VALUES = """
 _LOOKUP = f"""
   lookup AS (
     SELECT v.tokengroup, v.tokentemplate, v.original_value,
-           coalesce(k.token, {mint('v.tokengroup', 'v.tokentemplate', 'v.original_value', DEVELOPMENT_KEY)}) AS token
+           coalesce(k.token, {mint('v.tokengroup', 'v.tokentemplate', 'v.original_value', COMPARISON_KEY)}) AS token
     FROM vals v LEFT JOIN known k USING (tokengroup, tokentemplate, original_value)
   )"""
 
@@ -71,7 +71,7 @@ FROM normalized WHERE lic_n IS NOT NULL GROUP BY ALL
 VAULT_UPSERT = f"""
 WITH {_NORMALIZED}, {_VALUES}
 SELECT tokengroup, tokentemplate, original_value,
-       {mint('tokengroup', 'tokentemplate', 'original_value', DEVELOPMENT_KEY)} AS token,
+       {mint('tokengroup', 'tokentemplate', 'original_value', COMPARISON_KEY)} AS token,
        record_count::BIGINT AS record_count
 FROM vals
 WHERE NOT EXISTS (

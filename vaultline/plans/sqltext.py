@@ -9,6 +9,9 @@ from __future__ import annotations
 from vaultline.functions.normalize import WHITESPACE
 from vaultline.functions.tokens import _pads
 
+# The minting key that the statements assume; it is public, so it must never guard real values.
+COMPARISON_KEY = "vaultline-development-key"
+
 WS = "||".join(f"chr({ord(c)})" for c in WHITESPACE)
 
 

@@ -7,10 +7,11 @@ row.  Rows that cannot be written safely are rejected before these writers run.
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 SEP = "\x01"
@@ -53,6 +54,9 @@ def write_lines(lines: DataFrame, path: str, header: str | None = None) -> int:
     expects.  An empty result still gets one header-only part.  ``path`` must not exist:
     nothing is ever overwritten.
     """
+    if header is not None and lines.isEmpty():
+        lines.sparkSession.createDataFrame([(header,)], "value string").coalesce(1).write.text(path)
+        return 0
     obs = Observation("lines")
     df = lines.select(F.col(lines.columns[0]).cast("string").alias("value")).observe(
         obs, F.count(F.lit(1)).alias("n")
@@ -60,11 +64,7 @@ def write_lines(lines: DataFrame, path: str, header: str | None = None) -> int:
     if header is not None:
         df = df.mapInArrow(_header_adder(header), "value string")
     df.write.mode("errorifexists").option("lineSep", "\n").text(path)
-    n = int(obs.get.get("n", 0))
-    if n == 0 and header is not None:
-        spark = lines.sparkSession
-        spark.createDataFrame([(header,)], "value string").coalesce(1).write.mode("append").text(path)
-    return n
+    return int(obs.get.get("n", 0))
 
 
 def count_written(spark, path: str, header: bool) -> DataFrame:
@@ -76,17 +76,36 @@ def count_written(spark, path: str, header: bool) -> DataFrame:
     return out.select("filename", F.col("records").cast("bigint"))
 
 
-def new_attempt() -> str:
-    """A fresh folder name for one attempt at writing a run or micro-batch."""
-    return f"attempt={uuid.uuid4().hex}"
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def committed_attempts(spark, manifests: str, key: str) -> DataFrame:
-    """One committed attempt per ``key`` (run or batch id): those whose manifest was written.
+def staging_folder(final: str) -> str:
+    """A fresh hidden folder next to ``final``, for output that is not complete yet."""
+    parent, name = os.path.split(final.rstrip("/"))
+    return os.path.join(parent, f".{name}-{uuid.uuid4().hex}")
 
-    A run or micro-batch that is executed again writes a new attempt folder instead of
-    replacing the old one; readers take a single committed attempt per key, so nothing is
-    deleted and nothing is read twice.
+
+def publish_folder(spark: SparkSession, staged: str, final: str) -> None:
+    """Give a finished folder its final name, in one step and never over an existing one.
+
+    Readers see all of the output or nothing.  A job that stops before this step leaves a
+    hidden folder that no reader lists, and simply runs again.
     """
-    m = spark.read.parquet(manifests).select(key, "attempt").distinct()
-    return m.groupBy(key).agg(F.max("attempt").alias("attempt"))
+    if folder_exists(spark, final):
+        raise FileExistsError(f"{final} is already published")
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = path(final).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(path(final).getParent())
+    if not fs.rename(path(staged), path(final)):
+        raise OSError(f"could not publish {final}")
+
+
+def published_table(spark: SparkSession, pattern: str, schema: str) -> DataFrame:
+    """The Parquet tables at ``pattern`` (with * for run or batch folders), empty if there are none."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
+    if not found:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[str(f.getPath()) for f in found])

@@ -8,6 +8,8 @@ no single connection that has to stay open for the whole table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -26,8 +28,32 @@ def scan_table(spark: SparkSession, url: str, table: str, key: str, num_partitio
     props.setdefault("fetchsize", str(fetch_size))
     if lo is None:
         return spark.read.jdbc(url, table, properties=props)
-    return spark.read.jdbc(url, table, column=key, lowerBound=lo, upperBound=hi,
-                           numPartitions=num_partitions, properties=props)
+    return spark.read.jdbc(url, table, predicates=range_predicates(key, lo, hi, num_partitions), properties=props)
+
+
+def range_predicates(key: str, low, high, parts: int) -> list[str]:
+    """Conditions that split a numeric, date or timestamp key into ``parts`` ranges.
+
+    Together they cover every row once, also those without a key and those that arrive
+    beyond the bounds after these were read.
+    """
+    def literal(value) -> str:
+        if isinstance(value, dt.datetime):
+            return f"TIMESTAMP '{value}'"
+        return f"DATE '{value}'" if isinstance(value, dt.date) else str(value)
+
+    cuts = []
+    for k in range(1, max(1, parts)):
+        step = (high - low) * k
+        cut = low + (step / parts if isinstance(step, dt.timedelta) else step // parts)
+        if cut > (cuts[-1] if cuts else low):
+            cuts.append(cut)
+    edges = [None, *map(literal, cuts), None]
+    out = []
+    for a, b in zip(edges, edges[1:]):
+        inside = " AND ".join(x for x in (a and f"{key} >= {a}", b and f"{key} < {b}") if x) or f"{key} IS NOT NULL"
+        out.append(inside)
+    return [*out[:-1], f"({out[-1]} OR {key} IS NULL)"]
 
 
 def scan_query(spark: SparkSession, url: str, sql: str, key: str | None = None, num_partitions: int = 1,

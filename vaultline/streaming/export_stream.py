@@ -1,16 +1,10 @@
-"""Streaming mapping export: each (column, token) pair is delivered once across all micro-batches.
+"""Deliver the value of each token once, as tokenized rows arrive.
 
-Tokenized rows arrive as a stream.  Each micro-batch is unpivoted to (column, token),
-resolved through the vault index (materialized once, then joined stream-static), stripped
-of pairs already in the delivery ledger or unwritable, and deduplicated against every
-earlier micro-batch by ``dropDuplicates`` on (column_name, tokenised_data).  That state has
-no watermark on purpose: a delivered token must never be delivered again.  Because only
-resolved, writable pairs reach the deduplication, a token whose value is still unknown is
-not marked as delivered and can be exported once the vault resolves it.
-
-``foreachBatch`` writes per micro-batch, in order, the mapping file, the ledger rows and the
-manifest, each under the batch id in a fresh attempt folder.  A re-executed batch writes a
-new attempt and readers take one committed attempt per batch, so nothing is overwritten.
+Every micro-batch is a small export of its own: its distinct tokens, without those that the
+ledger or an earlier micro-batch delivered, are resolved through the vault and written.  The
+mapping file, the ledger rows and the manifest of a micro-batch appear together under its
+number, so a micro-batch that is executed again finds its output and writes nothing.
+A token without a value yet is not marked as delivered and is looked up again when it recurs.
 """
 
 from __future__ import annotations
@@ -23,61 +17,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vaultline.functions.normalize import has_unwritable
 from vaultline.functions.policy import TOKEN_POLICIES, ColumnPolicy
-from vaultline.operators.export import KEYS, ledger_keys
-from vaultline.operators.vault import token_index
-from vaultline.sinks.files import committed_attempts, count_written, delimited_line, new_attempt, write_lines
-from vaultline.sources.tables import checkpoint_root, read_table, stream_table
+from vaultline.operators.export import export_pairs, stacked_tokens
+from vaultline.sinks.files import (
+    count_written,
+    delimited_line,
+    folder_exists,
+    publish_folder,
+    published_table,
+    staging_folder,
+    write_lines,
+)
+from vaultline.sources.tables import checkpoint_root, materialize, read_table, stream_table
 
 HEADER = "actual_data\x01tokenised_data"
+LEDGER = "column_name string, token string"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def stream_pairs(rows: DataFrame, policies: Sequence[ColumnPolicy]) -> DataFrame:
-    """Unpivot a (streaming) tokenized table into (column_name, tokengroup, tokentemplate, token)."""
-    arr = F.array(*[
-        F.struct(F.lit(p.column).alias("column_name"), F.lit(p.tokengroup).alias("tokengroup"),
-                 F.lit(p.tokentemplate).alias("tokentemplate"), F.col(p.column).alias("token"))
-        for p in policies
-    ])
-    return rows.select(F.inline(arr)).where(F.col("token").isNotNull())
-
-
-def deliverable_stream(rows: DataFrame, index: DataFrame, delivered: DataFrame,
-                       policies: Sequence[ColumnPolicy]) -> DataFrame:
-    """New, resolvable, writable pairs of a stream, each emitted once across micro-batches."""
-    pairs = stream_pairs(rows, policies)
-    resolved = pairs.join(index, KEYS, "inner").where(F.col("value").isNotNull())
-    writable = resolved.where(~(has_unwritable("token") | has_unwritable("value")))
-    fresh = writable.join(delivered.withColumn("_seen", F.lit(True)), ["column_name", *KEYS], "left").where(
-        F.col("_seen").isNull()
-    )
-    out = fresh.select("column_name", F.col("value").alias("actual_data"), F.col("token").alias("tokenised_data"))
-    return out.dropDuplicates(["column_name", "tokenised_data"])
-
-
-def _deliver(out_dir: str):
+def deliver_batch(vault: DataFrame, ledger: DataFrame, out_dir: str, policies: Sequence[ColumnPolicy] = TOKEN_POLICIES):
+    """A ``foreachBatch`` function that exports a micro-batch of tokenized rows once."""
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # A re-executed batch writes a new attempt; readers take one committed attempt per batch.
-        attempt = new_attempt()
-        pairs = batch.persist()
-        try:
-            data = os.path.join(out_dir, f"batch_id={batch_id}", attempt, "mapping.tkn")
-            n = write_lines(pairs.select(delimited_line(["actual_data", "tokenised_data"])), data, HEADER)
-            pairs.select("column_name", F.col("tokenised_data").alias("token")).write.parquet(
-                os.path.join(out_dir, "ledger", f"batch_id={batch_id}", attempt))
-            manifest = count_written(spark, data, header=True) if n else spark.createDataFrame(
-                [("mapping.tkn", 0)], "filename string, records bigint")
-            manifest.write.parquet(os.path.join(out_dir, "manifests", f"batch_id={batch_id}", attempt))
-        finally:
-            pairs.unpersist()
+        spark, final = batch.sparkSession, os.path.join(out_dir, f"batch-{batch_id:09d}")
+        if folder_exists(spark, final):
+            return
+        delivered = ledger.select("column_name", "token").unionByName(
+            published_table(spark, os.path.join(out_dir, "batch-*", "ledger"), LEDGER))
+        tokens = stacked_tokens(batch, policies, order_col=None, time_col=None)
+        pairs = materialize(export_pairs(tokens, vault, delivered, policies).accepted)
+        staged = staging_folder(final)
+        data = os.path.join(staged, "mapping.tkn")
+        n = write_lines(pairs.select(delimited_line(["actual_data", "tokenised_data"])), data, HEADER)
+        pairs.select("column_name", F.col("tokenised_data").alias("token")).write.parquet(os.path.join(staged, "ledger"))
+        manifest = count_written(spark, data, header=True) if n else spark.createDataFrame(
+            [("mapping.tkn", 0)], "filename string, records bigint")
+        manifest.write.parquet(os.path.join(staged, "manifest"))
+        publish_folder(spark, staged, final)
 
     return deliver
 
@@ -85,40 +59,25 @@ def _deliver(out_dir: str):
 def start_export_stream(rows: DataFrame, vault: DataFrame, ledger: DataFrame, out_dir: str, checkpoint: str,
                         policies: Sequence[ColumnPolicy] = TOKEN_POLICIES, available_now: bool = True) -> StreamingQuery:
     """Start the streaming export of ``rows`` (a streaming DataFrame) into ``out_dir``."""
-    spark = rows.sparkSession
-    # The index is stored once per stream; a restarted stream resolves with the same index.
-    idx_path = os.path.join(checkpoint, "vault_index")
-    if not _exists(spark, idx_path):
-        token_index(vault).select(*KEYS, "value").write.parquet(idx_path)
-    index = spark.read.parquet(idx_path)
-    delivered = ledger_keys(ledger, policies)
-    q = deliverable_stream(rows, index, delivered, policies).writeStream.foreachBatch(_deliver(out_dir)).option(
-        "checkpointLocation", os.path.join(checkpoint, "query"))
-    q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="1 minute")
-    return q.start()
+    w = rows.writeStream.foreachBatch(deliver_batch(vault, ledger, out_dir, policies)).option("checkpointLocation", checkpoint)
+    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")).start()
 
 
-def delivered_pairs(spark: SparkSession, out_dir: str, checkpoint: str,
+def delivered_pairs(spark: SparkSession, out_dir: str, vault: DataFrame,
                     policies: Sequence[ColumnPolicy] = TOKEN_POLICIES) -> DataFrame:
-    """Every pair of a committed micro-batch (one with a manifest), with its clear value.
-
-    The ledger holds tokens only; values come from the vault index materialized at start,
-    which is exactly what the delivered files were written from.
-    """
-    committed = committed_attempts(spark, os.path.join(out_dir, "manifests"), "batch_id")
-    led = spark.read.parquet(os.path.join(out_dir, "ledger")).join(committed, ["batch_id", "attempt"], "inner")
-    keyed = ledger_keys(led, policies)
-    index = spark.read.parquet(os.path.join(checkpoint, "vault_index"))
-    return keyed.join(index, KEYS, "inner").select(
-        "column_name", F.col("value").alias("actual_data"), F.col("token").alias("tokenised_data"))
+    """Every delivered pair with its clear value; the ledger itself holds tokens only."""
+    delivered = published_table(spark, os.path.join(out_dir, "batch-*", "ledger"), LEDGER)
+    wide = delivered.select(*[F.when(F.col("column_name") == p.column, F.col("token")).alias(p.column) for p in policies])
+    nothing = spark.createDataFrame([], LEDGER)
+    return export_pairs(stacked_tokens(wide, policies, order_col=None, time_col=None), vault, nothing, policies).accepted.select(
+        "column_name", "actual_data", "tokenised_data")
 
 
 def export_new_mappings_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the streaming export over the tokenized table as it arrives; return what was delivered."""
     run = os.path.join(checkpoint_root(spark), f"export-stream-{uuid.uuid4().hex}")
     rows = stream_table(spark, tables_dir, "tokenized_records", max_files_per_trigger)
-    q = start_export_stream(rows, read_table(spark, tables_dir, "vault_entries"),
-                            read_table(spark, tables_dir, "delivery_ledger"),
-                            os.path.join(run, "out"), os.path.join(run, "state"))
-    q.awaitTermination()
-    return delivered_pairs(spark, os.path.join(run, "out"), os.path.join(run, "state"))
+    vault = read_table(spark, tables_dir, "vault_entries")
+    start_export_stream(rows, vault, read_table(spark, tables_dir, "delivery_ledger"),
+                        os.path.join(run, "out"), os.path.join(run, "query")).awaitTermination()
+    return delivered_pairs(spark, os.path.join(run, "out"), vault)

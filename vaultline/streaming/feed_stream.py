@@ -1,17 +1,15 @@
-"""Streaming file tokenization: tokenize received files as their lines arrive.
+"""Tokenize received files as their lines arrive.
 
-Each micro-batch of ``feed_lines`` is recorded under its batch id, and the per-feed
-field-count histogram is extended with the lines never seen before; a feed's width is the
-most common count of that histogram.  The outcome of every file the batch touched is then
-recomputed from all of that file's lines received so far; when a feed's width moves, every
-file of that feed received so far is judged again.  A file is tokenized and written
-when it is 'ok' and its content fingerprint (line count and a hash of its lines) has not
-been written before, so an identical re-delivery is recognized and not written twice.
-Values new to the vault are minted and recorded before the files that use them.
+The stream only stores lines; Spark's file sink records which files belong to finished
+micro-batches, so a restarted stream stores no line twice.  ``publish_files`` then tokenizes
+the files that are complete and not published yet.  Everything one call produces appears
+under a new run folder in one step, and the status tables of the run folders say which
+files are done, so a call that was stopped can simply be repeated.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
@@ -19,146 +17,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vaultline.operators import feeds as fd
 from vaultline.operators.joins import broadcast_if_small
-from vaultline.operators.vault import vault_rows
-from vaultline.plans.feeds import file_outcomes, tokenized_lines
-from vaultline.sinks.files import SEP, committed_attempts, new_attempt
-from vaultline.sources.tables import checkpoint_root, materialize, read_table, stream_table
+from vaultline.plans.feeds import run_tokenize_files
+from vaultline.plans.person_tokens import mint_key
+from vaultline.sinks.files import published_table
+from vaultline.sources.tables import checkpoint_root, read_table, stream_table
 
+STATUS = "file_name string, feed_name string, status string, rows_in long, rows_out long, rows_quarantined long"
+COUNTS = "feed_name string, field_count int, n long"
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
+def start_feed_stream(lines: DataFrame, state: str, available_now: bool = True) -> StreamingQuery:
+    """Store a stream of received feed lines under ``state``."""
+    w = lines.writeStream.format("parquet").option("path", os.path.join(state, "received")).option(
+        "checkpointLocation", os.path.join(state, "query"))
+    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")).start()
 
-def _earlier(spark: SparkSession, path: str, state: str, batch_id: int) -> DataFrame | None:
-    """Rows an earlier, committed micro-batch wrote under ``path`` (one attempt per batch)."""
-    done = os.path.join(state, "done")
-    if not (_exists(spark, path) and _exists(spark, done)):
-        return None
-    committed = committed_attempts(spark, done, "batch_id").where(F.col("batch_id") < batch_id)
-    return spark.read.parquet(path).join(committed, ["batch_id", "attempt"], "inner").drop("attempt")
 
+def publish_files(spark: SparkSession, specs: DataFrame, vault_path: str, out_dir: str, state: str, key: bytes | str,
+                  received_before: dt.datetime | None = None, new_vault_path: str | None = None) -> int:
+    """Tokenize and write the stored files that no earlier call published; returns how many.
 
-def _widths(hist: DataFrame) -> DataFrame:
-    """Per feed: the most common field count of a (feed_name, field_count, n) histogram."""
-    g = hist.groupBy("feed_name", "field_count").agg(F.sum("n").alias("n"))
-    return g.groupBy("feed_name").agg(F.max(F.struct("n", "field_count")).alias("_m")).select(
-        "feed_name", F.col("_m.field_count").alias("width"))
+    While lines still arrive, ``received_before`` leaves out files with a line received at
+    or after that time, which may be incomplete.  A file delivered again after it was
+    published is recognized by its name.  A feed's width counts the lines of all runs.
+    """
+    done = published_table(spark, os.path.join(out_dir, "run-*", "status"), STATUS)
+    lines = spark.read.parquet(os.path.join(state, "received")).join(done.select("file_name"), "file_name", "left_anti")
+    if received_before is not None:
+        open_files = lines.where(F.col("received_at") >= F.lit(received_before)).select("file_name").distinct()
+        lines = lines.join(broadcast_if_small(open_files), "file_name", "left_anti")
+    if lines.isEmpty():
+        return 0
+    run = os.path.join(out_dir, f"run-{dt.datetime.now():%Y%m%dT%H%M%S%f}")
+    counts = published_table(spark, os.path.join(out_dir, "run-*", "counts"), COUNTS)
+    return run_tokenize_files(spark, lines, specs, vault_path, run, key, dt.datetime.now(), new_vault_path=new_vault_path,
+                              earlier_counts=counts).outcomes.count()
 
 
-def _commit(spark: SparkSession, state: str, batch_id: int, attempt: str) -> None:
-    """Mark this attempt as the batch's committed one; written after all of its outputs."""
-    spark.createDataFrame([(batch_id,)], "n long").write.parquet(
-        os.path.join(state, "done", f"batch_id={batch_id}", attempt))
-
-
-def _handler(specs: DataFrame, vault_path: str, out_dir: str, state: str, key: bytes | str, source: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        attempt = new_attempt()
-        b = materialize(fd.distinct_lines(batch))
-        touched = [r[0] for r in b.select("file_name").distinct().collect()]
-        if not touched:
-            return
-        b.write.parquet(os.path.join(state, "received", f"batch_id={batch_id}", attempt))
-        earlier_lines = _earlier(spark, os.path.join(state, "received"), state, batch_id)
-        if earlier_lines is not None:
-            earlier_lines = earlier_lines.drop("batch_id")
-            seen = earlier_lines.where(F.col("file_name").isin(touched)).select("file_name", "line_no")
-            new = b.join(seen, ["file_name", "line_no"], "left_anti")
-        else:
-            new = b
-
-        # Width state: field counts of lines seen for the first time, per feed.
-        counts = fd.parsed_lines(new, specs).groupBy("feed_name", "field_count").agg(F.count(F.lit(1)).alias("n"))
-        counts = materialize(counts)
-        counts.write.parquet(os.path.join(state, "widths", f"batch_id={batch_id}", attempt))
-        earlier_counts = _earlier(spark, os.path.join(state, "widths"), state, batch_id)
-        hist = counts if earlier_counts is None else counts.unionByName(earlier_counts.drop("batch_id"))
-        widths = materialize(_widths(hist))
-
-        # A feed whose width moved is re-judged as a whole: all of its files received so far.
-        files = list(touched)
-        if earlier_counts is not None and earlier_lines is not None:
-            before = _widths(earlier_counts.drop("batch_id")).withColumnRenamed("width", "_before")
-            moved = [r[0] for r in widths.join(before, "feed_name", "inner").where(
-                F.col("width") != F.col("_before")).select("feed_name").collect()]
-            if moved:
-                extra = earlier_lines.where(fd.feed_name("file_name").isin(moved)).select("file_name").distinct()
-                files = sorted(set(files) | {r[0] for r in extra.collect()})
-        if earlier_lines is not None:
-            prior = earlier_lines.where(F.col("file_name").isin(files))
-            lines = materialize(fd.distinct_lines(prior.unionByName(b)))
-        else:
-            lines = b
-
-        parsed = fd.parsed_lines(lines, specs).join(broadcast_if_small(widths), "feed_name", "left")
-        parsed = materialize(parsed)
-        outcomes = file_outcomes(parsed, specs, widths)
-        prints = lines.groupBy("file_name").agg(
-            F.count(F.lit(1)).alias("_n"), F.bit_xor(F.xxhash64("line_no", "raw")).alias("_h"))
-        outcomes = materialize(outcomes.join(prints, "file_name", "left"))
-        outcomes.drop("_n", "_h").write.parquet(os.path.join(state, "outcomes", f"batch_id={batch_id}", attempt))
-
-        done = _earlier(spark, os.path.join(state, "written"), state, batch_id)
-        todo = outcomes.where(F.col("status") == "ok").select("file_name", "_n", "_h")
-        if done is not None:
-            todo = todo.join(done.select("file_name", "_n", "_h"), ["file_name", "_n", "_h"], "left_anti")
-        todo = materialize(todo)
-        if todo.limit(1).count() == 0:
-            _commit(spark, state, batch_id, attempt)
-            return
-        vault = spark.read.parquet(vault_path).select("token", "tokengroup", "tokentemplate", "original_value")
-        adds = _earlier(spark, os.path.join(state, "additions"), state, batch_id)
-        if adds is not None:
-            vault = vault.unionByName(adds.select(*vault.columns))
-        bad = fd.bad_spec_feeds(specs, widths)
-        chosen = parsed.join(broadcast_if_small(todo.select("file_name")), "file_name", "left_semi")
-        out, minted = tokenized_lines(chosen, specs, vault, key, bad)
-        minted = materialize(minted)
-        vault_rows(minted, source, F.current_timestamp().cast("timestamp_ntz")).write.parquet(
-            os.path.join(state, "additions", f"batch_id={batch_id}", attempt))
-        text = out.select("file_name", "line_no", F.array_join(
-            F.transform("fields", lambda x: F.coalesce(x, F.lit(""))), SEP).alias("value"))
-        (text.repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
-         .select("file_name", "value").write.partitionBy("file_name")
-         .text(os.path.join(out_dir, f"batch_id={batch_id}", attempt)))
-        todo.write.parquet(os.path.join(state, "written", f"batch_id={batch_id}", attempt))
-        _commit(spark, state, batch_id, attempt)
-
-    return handle
-
-
-def start_feed_stream(lines: DataFrame, specs: DataFrame, vault_path: str, out_dir: str, state: str,
-                      key: bytes | str, source: str = "feeds", available_now: bool = True) -> StreamingQuery:
-    """Start tokenizing a stream of received feed lines."""
-    handle = _handler(specs, vault_path, out_dir, state, key, source)
-    w = lines.writeStream.foreachBatch(handle).option("checkpointLocation", os.path.join(state, "query"))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
-
-
-def final_outcomes(spark: SparkSession, state: str) -> DataFrame:
-    """Each file's latest outcome."""
-    path = os.path.join(state, "outcomes")
-    committed = committed_attempts(spark, os.path.join(state, "done"), "batch_id")
-    o = spark.read.parquet(path).join(committed, ["batch_id", "attempt"], "inner")
-    last = o.groupBy("file_name").agg(F.max("batch_id").alias("batch_id"))
-    return o.join(last, ["file_name", "batch_id"], "inner").select(
-        "file_name", "feed_name", "status", "rows_in", "rows_out", "rows_quarantined")
+def final_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each published file's outcome."""
+    return published_table(spark, os.path.join(out_dir, "run-*", "status"), STATUS)
 
 
 def tokenize_feed_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the streaming file tokenization over the received lines; return each file's outcome."""
-    from vaultline.plans.tokenization import mint_key
-
+    """Store the received lines as a stream, tokenize the files, and return each file's outcome."""
     run = os.path.join(checkpoint_root(spark), f"feed-stream-{uuid.uuid4().hex}")
-    lines = stream_table(spark, tables_dir, "feed_lines", max_files_per_trigger)
-    q = start_feed_stream(lines, read_table(spark, tables_dir, "feed_specs"),
-                          os.path.join(tables_dir, "vault_entries.parquet"), os.path.join(run, "files"),
-                          os.path.join(run, "state"), mint_key(spark))
-    q.awaitTermination()
-    return final_outcomes(spark, os.path.join(run, "state"))
+    state, out = os.path.join(run, "state"), os.path.join(run, "files")
+    start_feed_stream(stream_table(spark, tables_dir, "feed_lines", max_files_per_trigger), state).awaitTermination()
+    publish_files(spark, read_table(spark, tables_dir, "feed_specs"), os.path.join(tables_dir, "vault_entries.parquet"),
+                  out, state, mint_key(spark), new_vault_path=os.path.join(run, "vault"))
+    return final_outcomes(spark, out)

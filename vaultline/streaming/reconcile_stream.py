@@ -1,105 +1,84 @@
-"""Streaming reconciliation: pair tokens as source and vault rows arrive, in any order.
-
-Both sides arrive as streams and are unioned with a side tag.  A keyed stateful operator
-(``applyInPandasWithState`` on the token) keeps each token's distinct rows per side; a
-token seen on one side only waits in that state (pending) until the other side delivers
-it.  Every micro-batch emits the new state of each token it touched, with the previous
-state, so pairings of earlier pending tokens are reported as they happen.  State per token
-is bounded by its distinct (group, template) spellings, not by how often it was loaded.
+"""Pair the tokens of two registers as their rows arrive, in any order.
+
+A streaming aggregation keeps, per token, the smallest and the largest row of either side.
+These four rows tell whether a side is missing, holds several different rows, or agrees with
+the other, and they only ever move outwards, so the order of arrival does not matter.  A
+token that one side lacks simply waits in this state.  Each micro-batch writes the tokens it
+changed into a folder of its own that appears once.
 """
 
 from __future__ import annotations
 
-import json
 import os
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from vaultline.sinks.files import committed_attempts, new_attempt
+from vaultline.sinks.files import folder_exists, publish_folder, published_table, staging_folder
 from vaultline.sources.tables import checkpoint_root, stream_table
 
 COMPARE = ["tokengroup", "tokentemplate"]
-OUTPUT = "token string, state string, previous string, version long"
-STATE = "rows string, version long"
+ROW = "struct<tokengroup:string,tokentemplate:string>"
+CHANGES = f"token string, source_low {ROW}, source_high {ROW}, vault_low {ROW}, vault_high {ROW}, batch_id long"
 PENDING = ("source_only", "vault_only")
 
 
-def classify(source_rows: set, vault_rows: set) -> str:
-    if not vault_rows:
-        return "source_only"
-    if not source_rows:
-        return "vault_only"
-    if len(source_rows) > 1 or len(vault_rows) > 1:
-        return "duplicate"
-    return "matched" if next(iter(source_rows)) == next(iter(vault_rows)) else "mismatched"
-
-
-def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        rows_json, version = state.get
-        known = {tuple(r) for r in json.loads(rows_json)}
-    else:
-        known, version = set(), 0
-    before = classify({r[1:] for r in known if r[0] == "source"}, {r[1:] for r in known if r[0] == "vault"}) \
-        if known else None
-    for pdf in batches:
-        for side, g, t in pdf[["side", *COMPARE]].itertuples(index=False, name=None):
-            known.add((side, None if pd.isna(g) else g, None if pd.isna(t) else t))
-    after = classify({r[1:] for r in known if r[0] == "source"}, {r[1:] for r in known if r[0] == "vault"})
-    version += 1
-    state.update((json.dumps(sorted(known, key=lambda r: tuple("" if x is None else x for x in r))), version))
-    yield pd.DataFrame({"token": [key[0]], "state": [after], "previous": [before], "version": [version]})
+def token_state() -> Column:
+    """How a token stands, from the smallest and largest row of each side."""
+    return (
+        F.when(F.col("vault_low").isNull(), F.lit("source_only"))
+        .when(F.col("source_low").isNull(), F.lit("vault_only"))
+        .when((F.col("source_low") != F.col("source_high")) | (F.col("vault_low") != F.col("vault_high")), F.lit("duplicate"))
+        .when(F.col("source_low") == F.col("vault_low"), F.lit("matched"))
+        .otherwise(F.lit("mismatched"))
+    )
 
 
-def tagged(rows: DataFrame, side: str) -> DataFrame:
-    return rows.where(F.col("token").isNotNull()).select("token", F.lit(side).alias("side"), *COMPARE)
+def side_ranges(source: DataFrame, vault: DataFrame) -> DataFrame:
+    """Per token the smallest and largest row of either side; null where a side has none."""
+    both = source.select("token", F.struct(*COMPARE).alias("source"), F.lit(None).cast(ROW).alias("vault")).unionByName(
+        vault.select("token", F.lit(None).cast(ROW).alias("source"), F.struct(*COMPARE).alias("vault")))
+    return both.where(F.col("token").isNotNull()).groupBy("token").agg(*[
+        f(side).alias(f"{side}_{name}") for side in ("source", "vault") for name, f in (("low", F.min), ("high", F.max))])
 
 
 def start_reconcile_stream(source: DataFrame, vault: DataFrame, out_dir: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
-    """Reconcile two streams by token; per-batch state changes are appended under ``out_dir``."""
-    both = tagged(source, "source").unionByName(tagged(vault, "vault"))
-    states = both.groupBy("token").applyInPandasWithState(
-        _update, OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout)
-
+    """Reconcile two streams by token; the tokens that a micro-batch changed go to ``out_dir``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(os.path.join(out_dir, "changes", f"batch_id={batch_id}", new_attempt()))
-
-    w = states.writeStream.outputMode("append").foreachBatch(write).option(
-        "checkpointLocation", os.path.join(checkpoint, "query"))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
-
+        spark, final = batch.sparkSession, os.path.join(out_dir, f"batch-{batch_id:09d}")
+        if not folder_exists(spark, final):
+            staged = staging_folder(final)
+            batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(staged)
+            publish_folder(spark, staged, final)
 
-def _changes(spark: SparkSession, out_dir: str) -> DataFrame:
-    path = os.path.join(out_dir, "changes")
-    return spark.read.parquet(path).join(committed_attempts(spark, path, "batch_id"), ["batch_id", "attempt"], "inner")
+    w = side_ranges(source, vault).writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")).start()
 
 
 def final_states(spark: SparkSession, out_dir: str) -> DataFrame:
     """Each token's latest state."""
-    ch = _changes(spark, out_dir)
-    return ch.groupBy("token").agg(F.max_by("state", "version").alias("state"))
+    widest = published_table(spark, os.path.join(out_dir, "batch-*"), CHANGES).groupBy("token").agg(*[
+        f(f"{side}_{name}").alias(f"{side}_{name}") for side in ("source", "vault") for name, f in (("low", F.min), ("high", F.max))])
+    return widest.select("token", token_state().alias("state"))
 
 
 def pairings_per_batch(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per micro-batch: earlier pending tokens that found their partner in it."""
-    ch = _changes(spark, out_dir)
-    return ch.where(F.col("previous").isin(*PENDING) & ~F.col("state").isin(*PENDING)).groupBy("batch_id").agg(
+    paired = F.when(~token_state().isin(*PENDING), F.col("batch_id"))
+    firsts = published_table(spark, os.path.join(out_dir, "batch-*"), CHANGES).groupBy("token").agg(
+        F.min("batch_id").alias("seen"), F.min(paired).alias("paired"))
+    return firsts.where(F.col("paired") > F.col("seen")).groupBy(F.col("paired").alias("batch_id")).agg(
         F.count(F.lit(1)).alias("paired"))
 
 
 def reconcile_pending_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the streaming reconciliation over both tables as they arrive; return final states."""
     run = os.path.join(checkpoint_root(spark), f"reconcile-stream-{uuid.uuid4().hex}")
-    src = stream_table(spark, tables_dir, "source_tokens", max_files_per_trigger)
-    vlt = stream_table(spark, tables_dir, "vault_entries", max_files_per_trigger)
-    q = start_reconcile_stream(src, vlt, os.path.join(run, "out"), os.path.join(run, "state"))
-    q.awaitTermination()
+    start_reconcile_stream(
+        stream_table(spark, tables_dir, "source_tokens", max_files_per_trigger),
+        stream_table(spark, tables_dir, "vault_entries", max_files_per_trigger),
+        os.path.join(run, "out"), os.path.join(run, "query")).awaitTermination()
     return final_states(spark, os.path.join(run, "out"))

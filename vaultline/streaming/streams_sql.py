@@ -4,7 +4,7 @@ from vaultline.plans.export_sql import EXPORT_NEW_MAPPINGS
 from vaultline.plans.feeds_sql import TOKENIZE_FEED_FILES
 from vaultline.plans.reconcile_sql import _pairs
 from vaultline.plans.sqltext import mint, norm_int, norm_str
-from vaultline.plans.tokenization import DEVELOPMENT_KEY
+from vaultline.plans.sqltext import COMPARISON_KEY
 
 EXPORT_NEW_MAPPINGS_STREAM = EXPORT_NEW_MAPPINGS
 
@@ -18,7 +18,7 @@ WITH n AS (
   SELECT 'PX20', 'ALNUM20', lic_n, min(loaded_at) FROM n WHERE lic_n IS NOT NULL GROUP BY ALL
 )
 SELECT tokengroup, tokentemplate, original_value,
-       {mint('tokengroup', 'tokentemplate', 'original_value', DEVELOPMENT_KEY)} AS token, first_loaded
+       {mint('tokengroup', 'tokentemplate', 'original_value', COMPARISON_KEY)} AS token, first_loaded
 FROM vals
 WHERE NOT EXISTS (
   SELECT 1 FROM vault_entries e WHERE e.tokengroup = vals.tokengroup AND e.tokentemplate = vals.tokentemplate

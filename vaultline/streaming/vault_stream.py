@@ -1,11 +1,9 @@
-"""Streaming vault upsert: mint tokens for new identifiers as person records arrive.
-
-A streaming aggregation keeps, per (tokengroup, tokentemplate, value), the earliest
-``loaded_at`` seen so far (state in the state store, no watermark).  Each micro-batch
-receives the keys whose aggregate changed; ``foreachBatch`` mints tokens only for keys not
-yet in this run's vault additions and appends them under the batch id, and logs the
-first-loaded times.  Tokens are a deterministic function of the value, so a re-executed
-batch re-mints identical tokens into the same folder and nothing is minted twice.
+"""Mint tokens for new identifiers as person records arrive.
+
+Each micro-batch is reduced to its distinct values.  Those that the vault lacks are minted
+and appended to it, so a value that recurs, or a micro-batch that is executed again, finds
+its token there and mints nothing.  When each new value was first loaded is recorded per
+micro-batch, in a folder that appears once.
 """
 
 from __future__ import annotations
@@ -20,84 +18,76 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vaultline.functions.normalize import normalize_value
 from vaultline.functions.policy import PERSON_POLICIES, ColumnPolicy
-from vaultline.operators.vault import GROUP_KEYS, mint_new_values, vault_rows
-from vaultline.sinks.files import committed_attempts, new_attempt
-from vaultline.sources.tables import checkpoint_root, stream_table
+from vaultline.operators.vault import GROUP_KEYS, mint_new_values, restrict_to, value_index, vault_rows
+from vaultline.plans.person_tokens import mint_key
+from vaultline.sinks.files import folder_exists, publish_folder, published_table, staging_folder
+from vaultline.sources.tables import checkpoint_root, materialize, stream_table
 
 KEYS = [*GROUP_KEYS, "original_value"]
+VAULT = "token string, tokengroup string, tokentemplate string, original_value string, source string, load_date timestamp_ntz"
+SEEN = "tokengroup string, tokentemplate string, original_value string, first_loaded timestamp_ntz"
 
 
-def stream_values(rows: DataFrame, policies: Sequence[ColumnPolicy]) -> DataFrame:
-    """(tokengroup, tokentemplate, original_value, loaded_at) for every non-null normalized value."""
+def batch_values(rows: DataFrame, policies: Sequence[ColumnPolicy]) -> DataFrame:
+    """Each distinct normalized value with the earliest ``loaded_at`` of a record that has it."""
     arr = F.array(*[
         F.struct(F.lit(p.tokengroup).alias("tokengroup"), F.lit(p.tokentemplate).alias("tokentemplate"),
                  normalize_value(p.column, p.dtype, p.width).alias("original_value"))
         for p in policies
     ])
-    return rows.select(F.inline(arr), "loaded_at").where(F.col("original_value").isNotNull())
-
+    return rows.select(F.inline(arr), "loaded_at").where(F.col("original_value").isNotNull()).groupBy(*KEYS).agg(
+        F.min("loaded_at").alias("first_loaded"))
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
-
-def _upsert(vault_path: str, additions: str, first_seen: str, key: bytes | str, source: str):
+def upsert_batch(vault_path: str, new_vault_path: str, state_dir: str, key: bytes | str, source: str,
+                 policies: Sequence[ColumnPolicy] = PERSON_POLICIES):
+    """A ``foreachBatch`` function that adds the new values of a micro-batch to the vault once."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        attempt = new_attempt()
-        changed = batch.persist()
-        try:
-            changed.write.parquet(os.path.join(first_seen, f"batch_id={batch_id}", attempt))
-            vault = spark.read.parquet(vault_path).select("token", *KEYS)
-            if _exists(spark, additions):
-                earlier = spark.read.parquet(additions).where(F.col("batch_id") != batch_id)
-                vault = vault.unionByName(earlier.select("token", *KEYS))
-            minted = mint_new_values(changed.select(*KEYS), vault, key)
-            # The additions are written last: they are this batch's commit.
-            vault_rows(minted, source, F.current_timestamp().cast("timestamp_ntz")).write.parquet(
-                os.path.join(additions, f"batch_id={batch_id}", attempt))
-        finally:
-            changed.unpersist()
+        spark, final = batch.sparkSession, os.path.join(state_dir, "seen", f"batch-{batch_id:09d}")
+        if folder_exists(spark, final):
+            return
+        values = materialize(batch_values(batch, policies))
+        vault = spark.read.parquet(vault_path).select("token", *KEYS)
+        if new_vault_path != vault_path:
+            # Values that only the stream has added stay new: their load time may still move.
+            values = materialize(values.join(restrict_to(vault, values, KEYS, stored=True), KEYS, "left_anti"))
+            vault = vault.unionByName(published_table(spark, new_vault_path, VAULT).select("token", *KEYS))
+        minted = materialize(mint_new_values(values.select(*KEYS), vault, key,
+                                             known=restrict_to(vault, values, KEYS, stored=True).select(*KEYS)))
+        if not minted.isEmpty():
+            vault_rows(minted, source, F.current_timestamp()).write.mode("append").parquet(new_vault_path)
+        staged = staging_folder(final)
+        values.select(*KEYS, "first_loaded").write.parquet(staged)
+        publish_folder(spark, staged, final)
 
     return handle
 
 
-def start_vault_upsert_stream(rows: DataFrame, vault_path: str, state_dir: str, key: bytes | str,
-                              source: str = "stream", policies: Sequence[ColumnPolicy] = PERSON_POLICIES,
-                              available_now: bool = True) -> StreamingQuery:
-    """Start minting for a stream of person records against the vault stored at ``vault_path``."""
-    spark = rows.sparkSession
-    start = spark.read.parquet(vault_path).where(F.col("original_value").isNotNull()).select(*KEYS).distinct()
-    known = start.withColumn("_known", F.lit(True))
-    vals = stream_values(rows, policies).join(known, KEYS, "left").where(F.col("_known").isNull()).drop("_known")
-    agg = vals.groupBy(*KEYS).agg(F.min("loaded_at").alias("first_loaded"))
-    handle = _upsert(vault_path, os.path.join(state_dir, "additions"), os.path.join(state_dir, "first_seen"), key, source)
-    w = agg.writeStream.outputMode("update").foreachBatch(handle).option(
-        "checkpointLocation", os.path.join(state_dir, "query"))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
-
-
-def minted_so_far(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Values minted by the stream with their token and earliest load time."""
-    path = os.path.join(state_dir, "additions")
-    add = spark.read.parquet(path).join(committed_attempts(spark, path, "batch_id"), ["batch_id", "attempt"], "inner")
-    add = add.select(*KEYS, "token")
-    seen = spark.read.parquet(os.path.join(state_dir, "first_seen")).groupBy(*KEYS).agg(
+def start_vault_upsert_stream(rows: DataFrame, vault_path: str, state_dir: str, key: bytes | str, source: str = "stream",
+                              policies: Sequence[ColumnPolicy] = PERSON_POLICIES, available_now: bool = True,
+                              new_vault_path: str | None = None) -> StreamingQuery:
+    """Start minting for a stream of person records.
+
+    New tokens are appended to the vault at ``vault_path``, or to ``new_vault_path`` where
+    the vault itself must not change.
+    """
+    handle = upsert_batch(vault_path, new_vault_path or vault_path, state_dir, key, source, policies)
+    w = rows.writeStream.foreachBatch(handle).option("checkpointLocation", os.path.join(state_dir, "query"))
+    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")).start()
+
+
+def minted_so_far(spark: SparkSession, new_vault_path: str, state_dir: str, source: str = "stream") -> DataFrame:
+    """The values that the stream added, with their token and earliest load time."""
+    added = value_index(published_table(spark, new_vault_path, VAULT).where(F.col("source") == source))
+    seen = published_table(spark, os.path.join(state_dir, "seen", "batch-*"), SEEN).groupBy(*KEYS).agg(
         F.min("first_loaded").alias("first_loaded"))
-    return add.join(seen, KEYS, "inner").select(*KEYS, "token", "first_loaded")
+    return added.join(seen, KEYS).select(*KEYS, "token", "first_loaded")
 
 
 def vault_upsert_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the person table, minting each new value once; return the minted values."""
-    from vaultline.plans.tokenization import mint_key
-
     run = os.path.join(checkpoint_root(spark), f"vault-stream-{uuid.uuid4().hex}")
-    vault_path = os.path.join(tables_dir, "vault_entries.parquet")
+    vault_path, added = os.path.join(tables_dir, "vault_entries.parquet"), os.path.join(run, "vault")
     rows = stream_table(spark, tables_dir, "person_records", max_files_per_trigger)
-    q = start_vault_upsert_stream(rows, vault_path, run, mint_key(spark))
-    q.awaitTermination()
-    return minted_so_far(spark, run)
-
+    start_vault_upsert_stream(rows, vault_path, run, mint_key(spark), new_vault_path=added).awaitTermination()
+    return minted_so_far(spark, added, run)
