@@ -97,6 +97,23 @@ def column_stats(pairs: DataFrame, compare: Sequence[str], key: str = KEY) -> Da
     return one.select(F.inline(stacked))
 
 
+def value_stats(pairs: DataFrame, compare: Sequence[str], key: str = KEY) -> DataFrame:
+    """Per column, key included: pairs that match and do not, over all pairs and over complete ones.
+
+    A pair is complete if its source row has no null in any compared column.
+    """
+    common = pairs.where(F.col("state").isin("matched", "mismatched"))
+    complete = F.lit(True)
+    for c in compare:
+        complete = complete & F.col(f"source_{c}").isNotNull()
+    same = {key: F.lit(True)} | {c: F.col(f"source_{c}").eqNullSafe(F.col(f"vault_{c}")) for c in compare}
+    one = common.agg(*[F.count_if(test).alias(f"{name}_{k}") for k, match in enumerate(same.values()) for name, test in (
+        ("matched", match), ("unmatched", ~match), ("complete_matched", complete & match), ("complete_unmatched", complete & ~match))])
+    return one.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), *[
+        F.col(f"{name}_{k}").alias(name) for name in ("matched", "unmatched", "complete_matched", "complete_unmatched")])
+        for k, c in enumerate(same)])))
+
+
 def mismatches(pairs: DataFrame, compare: Sequence[str], ignore: Sequence[str] = (), key: str = KEY) -> DataFrame:
     """Comparable keys whose non-ignored columns differ, side by side, with the differing columns."""
     checked = [c for c in compare if c not in set(ignore)]

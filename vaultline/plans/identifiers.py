@@ -63,7 +63,7 @@ def approx_frequent_identifiers(spark: SparkSession, tables_dir: str, share: flo
     total = records.count()
     v = idf.stacked_values(records, PERSON_POLICIES).select("column_name", "value")
     candidates = materialize(v.groupBy("column_name").agg(
-        F.approx_top_k("value", F.lit(SKETCH_VALUES), F.lit(SKETCH_COUNTERS)).alias("top")).select(
+        F.call_function("approx_top_k", F.col("value"), F.lit(SKETCH_VALUES), F.lit(SKETCH_COUNTERS)).alias("top")).select(
         "column_name", F.explode("top.item").alias("value")))
     exact = v.join(F.broadcast(candidates), ["column_name", "value"], "left_semi").groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("count_estimate"))

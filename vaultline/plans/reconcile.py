@@ -164,6 +164,15 @@ def suspect_tokens(spark: SparkSession, tables_dir: str, pattern: str = SUSPECT_
     return vault_suspects(read_table(spark, tables_dir, "vault_entries"), pattern)
 
 
+def reconcile_column_values(spark: SparkSession, tables_dir: str, key: str = rc.KEY,
+                            columns: tuple[str, ...] | None = None) -> DataFrame:
+    """How often the two registers agree about a token, for every attribute both of them keep."""
+    master, vault = read_table(spark, tables_dir, "master_register"), read_table(spark, tables_dir, "vault_register")
+    compare = [c for c in columns or master.columns if c != key and c in vault.columns]
+    sides = [rc.prepare_side(df, compare, key).rows for df in (master, vault)]
+    return rc.value_stats(rc.paired(*sides, compare, key), compare, key)
+
+
 # ----------------------------------------------------------------------------------------
 # Writing the reports
 
@@ -178,10 +187,19 @@ class ReconcileReport:
 
 
 def run_reconcile(spark: SparkSession, source: DataFrame, vault: DataFrame, out_dir: str, run_ts: dt.datetime,
-                  ignore: tuple[str, ...] = ()) -> ReconcileReport:
-    """Check the column sets, then write statistics, mismatches, exceptions and vault-only rows."""
+                  ignore: tuple[str, ...] = (), columns: tuple[str, ...] | None = None,
+                  complete_only: bool = False) -> ReconcileReport:
+    """Check the column sets, then write statistics, mismatches, exceptions and vault-only rows.
+
+    ``columns`` names the columns to compare where the two sides also keep others.  With
+    ``complete_only`` source rows with a null in any of them are left out.
+    """
     src = source.drop(*[c for c in SOURCE_BOOKKEEPING if c in source.columns])
     vlt = vault.drop(*[c for c in VAULT_BOOKKEEPING if c in vault.columns])
+    if columns:
+        src, vlt = src.select(rc.KEY, *columns), vlt.select(rc.KEY, *columns)
+    if complete_only:
+        src = src.dropna()
     problems = rc.check_columns(src.columns, vlt.columns)
     if problems:
         raise ValueError(f"compared columns differ: {problems}")

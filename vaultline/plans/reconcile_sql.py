@@ -156,3 +156,18 @@ SUSPECT_TOKENS = """
 SELECT token, tokengroup, tokentemplate, count(*)::BIGINT AS loads FROM vault_entries
 WHERE regexp_matches(token, '[\\x00-\\x1F]| $') GROUP BY ALL
 """
+
+_ATTRIBUTES = ["tokengroup", "tokentemplate", "licence_state", "status", "valid_until", "use_count", "score", "verified"]
+_COMPLETE = " AND ".join(f"m.{c} IS NOT NULL" for c in _ATTRIBUTES)
+
+RECONCILE_COLUMN_VALUES = f"""
+WITH m AS (SELECT * FROM (SELECT DISTINCT token, {', '.join(_ATTRIBUTES)} FROM master_register WHERE token IS NOT NULL)
+           QUALIFY count(*) OVER (PARTITION BY token) = 1),
+     v AS (SELECT * FROM (SELECT DISTINCT token, {', '.join(_ATTRIBUTES)} FROM vault_register WHERE token IS NOT NULL)
+           QUALIFY count(*) OVER (PARTITION BY token) = 1)
+""" + "\nUNION ALL\n".join(f"""
+SELECT '{c}' AS column_name, count(*) FILTER (WHERE m.{c} IS NOT DISTINCT FROM v.{c}) AS matched,
+       count(*) FILTER (WHERE m.{c} IS DISTINCT FROM v.{c}) AS unmatched,
+       count(*) FILTER (WHERE {_COMPLETE} AND m.{c} IS NOT DISTINCT FROM v.{c}) AS complete_matched,
+       count(*) FILTER (WHERE {_COMPLETE} AND m.{c} IS DISTINCT FROM v.{c}) AS complete_unmatched
+FROM m JOIN v USING (token)""" for c in ["token", *_ATTRIBUTES])
