@@ -135,7 +135,7 @@ def interleave(pairs: DataFrame, policies: Sequence[ColumnPolicy]) -> DataFrame:
     for name, i in order.items():
         idx = F.when(F.col("column_name") == F.lit(name), F.lit(i)).otherwise(idx)
     tagged = pairs.withColumn("_ci", idx)
-    numbered = number_rows(tagged, ["_ci", "first_seq"], name="_g")
+    numbered = number_rows(tagged, ["_ci", "first_seq", "tokenised_data"], name="_g")
     counts = {r["_ci"]: r["n"] for r in tagged.groupBy("_ci").agg(F.count(F.lit(1)).alias("n")).collect()}
     n = [int(counts.get(i, 0)) for i in range(len(order))]
     start = [sum(n[:i]) for i in range(len(n))]
