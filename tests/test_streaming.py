@@ -138,6 +138,25 @@ def test_tokens_stand_at_their_positions(spark, scratch):
     assert {f.dataType.simpleString() for f in added.schema if f.name == "load_date"} == {"timestamp_ntz"}
 
 
+def test_byte_order_marks_never_reach_an_identifier(spark, scratch):
+    from vaultline.functions.tokens import mint_token_py
+    from vaultline.plans import feeds as feed_plan
+
+    # Made-up files of one feed: UTF-8 and UTF-16 with a byte order mark.
+    text, ts = "900000001|b|c|d\n900000002|b|c|d", dt.datetime(2025, 1, 1)
+    files = {"late_20250101_000_0008.dat": text.encode("utf-8-sig"), "late_20250101_000_0016.dat": text.encode("utf-16")}
+    rows = [(name, k, line, ts) for name, raw in files.items() for k, line in enumerate(raw.split(b"\n"), 1)]
+    vault, out = os.path.join(scratch, "vault"), os.path.join(scratch, "out")
+    spark.createDataFrame([], vault_stream.VAULT).write.parquet(vault)
+    run = feed_plan.run_tokenize_files(
+        spark, spark.createDataFrame(rows, "file_name string, line_no long, raw binary, received_at timestamp_ntz"),
+        spark.createDataFrame(SPECS, SPEC), vault, out, "k", ts)
+    assert {r.file_name[-6:-4]: r.status for r in run.outcomes.collect()} == {"08": "ok", "16": "bad_encoding"}
+    written = [r.value.split("\x01")[0] for r in spark.read.text(os.path.join(out, "files")).collect()]
+    assert sorted(written) == sorted(mint_token_py("k", "PX10", "DIGITS9", f"90000000{i}") for i in (1, 2))
+    assert spark.read.parquet(vault).count() == 2
+
+
 def test_feed_stream_equals_batch_and_writes_each_file_once(spark, scratch):
     import pyarrow as pa
     import pyarrow.parquet as pq

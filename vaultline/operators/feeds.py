@@ -30,18 +30,25 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 
 def file_encodings(dlines: DataFrame) -> DataFrame:
-    """Per file: line counts, valid UTF-8 and non-ASCII lines, and the encoding to read it with."""
+    """Per file: line counts, valid UTF-8 and non-ASCII lines, and the encoding to read it with.
+
+    A file that begins with a UTF-16 byte order mark is labelled 'utf-16'.  Its lines were cut
+    inside characters, so it must not be read any further.
+    """
+    mark = F.hex(F.substring("raw", 1, 2))
     g = dlines.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(is_valid_utf8("raw")).alias("valid_utf8_lines"),
         F.count_if(has_non_ascii("raw")).alias("non_ascii_lines"),
+        F.count_if((F.col("line_no") == 1) & mark.isin("FFFE", "FEFF")).alias("_utf16"),
     )
     enc = (
-        F.when(F.col("non_ascii_lines") == 0, F.lit("ascii"))
+        F.when(F.col("_utf16") > 0, F.lit("utf-16"))
+        .when(F.col("non_ascii_lines") == 0, F.lit("ascii"))
         .when(F.col("valid_utf8_lines") == F.col("lines"), F.lit("utf-8"))
         .otherwise(F.lit("cp1252"))
     )
-    return g.withColumn("valid_share", F.col("valid_utf8_lines") / F.col("lines")).withColumn("encoding", enc)
+    return g.withColumn("valid_share", F.col("valid_utf8_lines") / F.col("lines")).withColumn("encoding", enc).drop("_utf16")
 
 
 def decoded_lines(dlines: DataFrame) -> DataFrame:
@@ -63,6 +70,8 @@ def split_fields(text: Column, delimiter: Column) -> Column:
 def parsed_lines(dlines: DataFrame, specs: DataFrame) -> DataFrame:
     """Decoded lines split by their feed's delimiter, with field_count and fields."""
     d = decoded_lines(dlines).withColumn("feed_name", feed_name("file_name"))
+    # A UTF-8 byte order mark is no part of the first field.
+    d = d.withColumn("text", F.when(F.col("line_no") == 1, F.regexp_replace("text", "^\ufeff", "")).otherwise(F.col("text")))
     s = broadcast_if_small(specs.select("feed_name", "delimiter"))
     j = d.join(s, "feed_name", "left")
     fields = split_fields(F.col("text"), F.col("delimiter"))

@@ -122,20 +122,21 @@ def feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def file_outcomes(parsed_w: DataFrame, specs: DataFrame, widths: DataFrame | None = None) -> DataFrame:
-    """Per distinct file: 'ok' or 'bad_spec', lines in, lines written and lines quarantined.
+    """Per distinct file: its status, lines in, lines written and lines quarantined.
 
-    ``widths`` (feed_name, width) defaults to the widths of ``parsed_w`` itself.  A file
-    without a spec has the status 'bad_spec' too.
+    ``widths`` (feed_name, width) defaults to the widths of ``parsed_w`` itself.
+    The status is 'ok', 'bad_spec' (also without a spec) or 'bad_encoding' (UTF-16).
     """
     usable = fd.usable_feeds(specs, fd.feed_widths(parsed_w) if widths is None else widths).withColumn("_ok", F.lit(True))
     per = parsed_w.withColumn("reason", fd.malformed_reason()).groupBy("file_name", "feed_name").agg(
-        F.count(F.lit(1)).alias("rows_in"), F.count("reason").alias("_q")
+        F.count(F.lit(1)).alias("rows_in"), F.count("reason").alias("_q"),
+        F.bool_and(F.col("encoding") != "utf-16").alias("_readable"),
     )
     j = per.join(broadcast_if_small(usable), "feed_name", "left")
-    ok = F.col("_ok").isNotNull()
+    ok = F.col("_readable") & F.col("_ok").isNotNull()
     return j.select(
         "file_name", "feed_name",
-        F.when(ok, F.lit("ok")).otherwise(F.lit("bad_spec")).alias("status"),
+        F.when(ok, F.lit("ok")).when(F.col("_readable"), F.lit("bad_spec")).otherwise(F.lit("bad_encoding")).alias("status"),
         F.col("rows_in").cast("bigint"),
         F.when(ok, F.col("rows_in") - F.col("_q")).otherwise(F.lit(0)).cast("bigint").alias("rows_out"),
         F.when(ok, F.col("_q")).otherwise(F.lit(0)).cast("bigint").alias("rows_quarantined"),
