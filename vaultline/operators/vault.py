@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 
 from vaultline.functions.normalize import rtrim_spaces
 from vaultline.functions.tokens import mint_token
+from vaultline.operators.joins import broadcast_if_small
 from vaultline.sources.tables import materialize
 
 GROUP_KEYS = ["tokengroup", "tokentemplate"]
@@ -85,11 +86,8 @@ def restrict_to(big: DataFrame, keys: DataFrame, on: Sequence[str], stored: bool
     counted; at most MAX_BROADCAST_ROWS keys are broadcast, otherwise the semi-join
     shuffles as usual.
     """
-    from vaultline.operators.joins import MAX_BROADCAST_ROWS
-
     k = keys.select(*on) if stored else materialize(keys.select(*on).distinct())
-    side = F.broadcast(k) if k.count() <= MAX_BROADCAST_ROWS else k
-    return big.join(side, list(on), "left_semi")
+    return big.join(broadcast_if_small(k), list(on), "left_semi")
 
 
 def policy_filter(df: DataFrame, tokengroup: str, tokentemplate: str) -> DataFrame:
@@ -113,30 +111,26 @@ def mint_new_values(values: DataFrame, vault: DataFrame, key: bytes | str,
     when they are few), so the check does not shuffle the whole vault.  The result is
     deterministic, so a restarted run mints the same tokens.
     """
-    from vaultline.operators.joins import MAX_BROADCAST_ROWS
-
     keys = [*GROUP_KEYS, "original_value"]
     if known is None:
         known = vault.where(F.col("original_value").isNotNull()).select(*keys)
     unknown = values.join(known.select(*keys), keys, "left_anti")
     # The candidates feed the collision check and both outcomes: mint them once.
     cand = materialize(unknown.withColumn("token", mint_token(key, "tokengroup", "tokentemplate", "original_value", 0)))
-    n = cand.count()
-    cand_tokens = cand.select("token")
-    side = F.broadcast(cand_tokens) if n <= MAX_BROADCAST_ROWS else cand_tokens
-    in_vault = taken_tokens(vault).join(side, "token", "left_semi")
+    in_vault = taken_tokens(vault).join(broadcast_if_small(cand.select("token")), "token", "left_semi")
     repeated = cand.groupBy("token").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1).select("token")
     clashes = materialize(in_vault.unionByName(repeated).distinct())
-    if clashes.count() == 0:
+    if clashes.isEmpty():
         return cand
-    good = cand.join(F.broadcast(clashes), "token", "left_anti")
-    again = materialize(cand.join(F.broadcast(clashes), "token", "left_semi").withColumn(
+    clashes = broadcast_if_small(clashes)
+    good = cand.join(clashes, "token", "left_anti")
+    again = materialize(cand.join(clashes, "token", "left_semi").withColumn(
         "token", mint_token(key, "tokengroup", "tokentemplate", "original_value", 1)
     ))
     # The re-minted tokens must not meet any vault token, first-round token or each other.
     seen = taken_tokens(vault).unionByName(good.select("token")).join(
-        F.broadcast(again.select("token")), "token", "left_semi").distinct()
-    again_checked = again.join(F.broadcast(seen.withColumn("_hit", F.lit(True))), "token", "left").withColumn(
+        broadcast_if_small(again.select("token")), "token", "left_semi").distinct()
+    again_checked = again.join(seen.withColumn("_hit", F.lit(True)), "token", "left").withColumn(
         "_dup", F.count(F.lit(1)).over(Window.partitionBy("token"))
     )
     again_ok = again_checked.select(
