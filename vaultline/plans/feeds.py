@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +21,7 @@ from vaultline.operators.tokenize import value_lookup
 from vaultline.operators.vault import vault_rows
 from vaultline.plans.person_tokens import mint_key
 from vaultline.sinks.files import SEP, folder_exists, publish_folder, staging_folder
-from vaultline.sources.tables import checkpoint_root, materialize, read_table
+from vaultline.sources.tables import materialize, read_table, run_folder
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,7 +147,7 @@ def tokenize_feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The files and the new vault rows go to a folder of this run beside the checkpoints.
     """
-    run = os.path.join(checkpoint_root(spark), f"feed-files-{uuid.uuid4().hex}")
+    run = run_folder(spark, "feed-files")
     return run_tokenize_files(
         spark, read_table(spark, tables_dir, "feed_lines"), _specs(spark, tables_dir),
         os.path.join(tables_dir, "vault_entries.parquet"), os.path.join(run, "out"), mint_key(spark), dt.datetime.now(),

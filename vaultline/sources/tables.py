@@ -54,6 +54,11 @@ def _removed_at_exit(spark: SparkSession, folder: str) -> str:
     return folder
 
 
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A new shared folder for the state and output of one run, deleted when the session's JVM ends."""
+    return _removed_at_exit(spark, f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a Parquet table of the shared folder and read that copy.
 
@@ -62,6 +67,6 @@ def materialize(df: DataFrame) -> DataFrame:
     that wrote it, and it is deleted when the session's JVM ends.
     """
     spark = df.sparkSession
-    folder = _removed_at_exit(spark, f"{checkpoint_root(spark)}/stored-{uuid.uuid4().hex}")
+    folder = run_folder(spark, "stored")
     df.write.mode("overwrite").parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)

@@ -10,7 +10,6 @@ A token without a value yet is not marked as delivered and is looked up again wh
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +27,7 @@ from vaultline.sinks.files import (
     staging_folder,
     write_lines,
 )
-from vaultline.sources.tables import checkpoint_root, materialize, read_table, stream_table
+from vaultline.sources.tables import materialize, read_table, run_folder, stream_table
 
 HEADER = "actual_data\x01tokenised_data"
 LEDGER = "column_name string, token string"
@@ -75,7 +74,7 @@ def delivered_pairs(spark: SparkSession, out_dir: str, vault: DataFrame,
 
 def export_new_mappings_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the streaming export over the tokenized table as it arrives; return what was delivered."""
-    run = os.path.join(checkpoint_root(spark), f"export-stream-{uuid.uuid4().hex}")
+    run = run_folder(spark, "export-stream")
     rows = stream_table(spark, tables_dir, "tokenized_records", max_files_per_trigger)
     vault = read_table(spark, tables_dir, "vault_entries")
     start_export_stream(rows, vault, read_table(spark, tables_dir, "delivery_ledger"),

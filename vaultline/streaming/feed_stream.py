@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from vaultline.operators.joins import broadcast_if_small
 from vaultline.plans.feeds import run_tokenize_files
 from vaultline.plans.person_tokens import mint_key
 from vaultline.sinks.files import published_table
-from vaultline.sources.tables import checkpoint_root, read_table, stream_table
+from vaultline.sources.tables import read_table, run_folder, stream_table
 
 STATUS = "file_name string, feed_name string, status string, rows_in long, rows_out long, rows_quarantined long"
 COUNTS = "feed_name string, field_count int, n long"
@@ -62,7 +61,7 @@ def final_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def tokenize_feed_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Store the received lines as a stream, tokenize the files, and return each file's outcome."""
-    run = os.path.join(checkpoint_root(spark), f"feed-stream-{uuid.uuid4().hex}")
+    run = run_folder(spark, "feed-stream")
     state, out = os.path.join(run, "state"), os.path.join(run, "files")
     start_feed_stream(stream_table(spark, tables_dir, "feed_lines", max_files_per_trigger), state).awaitTermination()
     publish_files(spark, read_table(spark, tables_dir, "feed_specs"), os.path.join(tables_dir, "vault_entries.parquet"),

@@ -10,14 +10,13 @@ changed into a folder of its own that appears once.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vaultline.sinks.files import folder_exists, publish_folder, published_table, staging_folder
-from vaultline.sources.tables import checkpoint_root, stream_table
+from vaultline.sources.tables import run_folder, stream_table
 
 COMPARE = ["tokengroup", "tokentemplate"]
 ROW = "struct<tokengroup:string,tokentemplate:string>"
@@ -76,7 +75,7 @@ def pairings_per_batch(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def reconcile_pending_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the streaming reconciliation over both tables as they arrive; return final states."""
-    run = os.path.join(checkpoint_root(spark), f"reconcile-stream-{uuid.uuid4().hex}")
+    run = run_folder(spark, "reconcile-stream")
     start_reconcile_stream(
         stream_table(spark, tables_dir, "source_tokens", max_files_per_trigger),
         stream_table(spark, tables_dir, "vault_entries", max_files_per_trigger),

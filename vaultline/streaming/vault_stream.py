@@ -9,7 +9,6 @@ micro-batch, in a folder that appears once.
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +20,7 @@ from vaultline.functions.policy import PERSON_POLICIES, ColumnPolicy
 from vaultline.operators.vault import GROUP_KEYS, mint_new_values, restrict_to, value_index, vault_rows
 from vaultline.plans.person_tokens import mint_key
 from vaultline.sinks.files import folder_exists, publish_folder, published_table, staging_folder
-from vaultline.sources.tables import checkpoint_root, materialize, stream_table
+from vaultline.sources.tables import materialize, run_folder, stream_table
 
 KEYS = [*GROUP_KEYS, "original_value"]
 VAULT = "token string, tokengroup string, tokentemplate string, original_value string, source string, load_date timestamp_ntz"
@@ -86,7 +85,7 @@ def minted_so_far(spark: SparkSession, new_vault_path: str, state_dir: str, sour
 
 def vault_upsert_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the person table, minting each new value once; return the minted values."""
-    run = os.path.join(checkpoint_root(spark), f"vault-stream-{uuid.uuid4().hex}")
+    run = run_folder(spark, "vault-stream")
     vault_path, added = os.path.join(tables_dir, "vault_entries.parquet"), os.path.join(run, "vault")
     rows = stream_table(spark, tables_dir, "person_records", max_files_per_trigger)
     start_vault_upsert_stream(rows, vault_path, run, mint_key(spark), new_vault_path=added).awaitTermination()
