@@ -23,7 +23,7 @@ from vaultline.sources.tables import materialize, read_table
 PERIOD = 1_000
 BLOCK_CHARS = 100_000
 # Documents numbered together in one task.
-STRAND_ROWS = 20_000
+STRAND_ROWS = 2_000
 
 
 def slots_of(weights: Mapping[str | None, float], period: int = PERIOD) -> dict[str | None, int]:
