@@ -68,5 +68,5 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     folder = run_folder(spark, "stored")
-    df.write.mode("overwrite").parquet(folder)
+    df.write.mode("append").parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
