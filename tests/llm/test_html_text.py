@@ -13,6 +13,11 @@ LONG = "This is a sentence of the article that has enough of the usual small wor
     (f"<nav><a href=x>Home</a></nav><header>Site</header><article><header><h1>Title &amp; more</h1></header><p>{LONG}<br>Next<p>End.</article>"
      "<div class='ad big'>Buy</div><section id=comments><p>First!</section><footer>&copy; me</footer>", f"Title & more\n{LONG} Next\nEnd."),
     (f"<div><p>{LONG}</p><p>Short.</p></div><div><a href=1>One link</a> <a href=2>Other link</a></div><div><p>More</div>", f"{LONG}\nShort."),
+    (f"<div class='content has-sidebar'><article><p>{LONG}</article></div><div class='site-footer'><p>{LONG}</div>", LONG),
+    (f"<div class='content has-sidebar'><p>{LONG}</div>", LONG),
+    (f"<div id=sidebar><p>{LONG}</p><main><p>{LONG} 2</main></div>", f"{LONG} 2"),
+    (f"<body><form id=page><nav>Home</nav><div><p>{LONG}<p>End.</div><footer>{LONG}</footer></form>", f"{LONG}\nEnd."),
+    (f"<p>{LONG}</p><form><p>Your name</p><input></form>", LONG),
     (f"<ul><li><a>{LONG}</a></ul><p>  {LONG}\n\t{LONG}</p>", f"{LONG} {LONG}"),
 ])
 def test_main_text(html, text):

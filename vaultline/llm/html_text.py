@@ -4,11 +4,15 @@ A page is cut into blocks at its block-level tags.  Blocks inside menus, footers
 adverts and other parts that are marked as such are left out.  A first pass decides on the
 rest by link density, length and the share of stop words; short blocks and blocks with few
 stop words stay open, and a second pass gives them the label of the nearest decided block.
+
+An article or main element counts even if a wrapper around it is marked, and a form that
+holds most of the page's text is the page's body rather than a part to fill in.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -35,7 +39,7 @@ textarea tfoot th thead tr ul
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that never hold article text.
 OUTSIDE_TAGS = frozenset("""
-aside audio button canvas dialog footer form head iframe math menu nav noscript object script select style svg template
+aside audio button canvas dialog footer head iframe math menu nav noscript object script select style svg template
 textarea title video
 """.split())
 # Words in class, id or role that name such parts of a page.
@@ -44,6 +48,8 @@ ad ads advert advertisement banner breadcrumb breadcrumbs comment comments conse
 masthead menu modal nav navbar navigation newsletter notice pagination popup promo related reply respond share sidebar
 social sponsor sponsored subscribe toolbar widget
 """.split())
+# Words that only say where such a part is, as in "site-footer"; "has-sidebar" names no sidebar.
+PLACE_NAMES = frozenset("bottom global left main page primary right secondary site top".split())
 
 MAX_LINK_SHARE = 0.5
 MIN_WORDS = 8
@@ -54,6 +60,7 @@ MIN_STOP_SHARE = 0.1
 class Block:
     text: str
     link_chars: int
+    form: int | None = None  # the outermost form around it
 
     def decided(self) -> bool | None:
         """Whether this is article text, or None if the block alone does not tell."""
@@ -64,18 +71,29 @@ class Block:
         return True if len(words) >= MIN_WORDS and stops >= MIN_STOP_SHARE * len(words) else None
 
 
+def names_outside(value: str) -> bool:
+    """Whether one of the names in a class, id or role is that of a part without article text."""
+    for name in value.lower().split():
+        words = set(re.findall(r"[a-z]+", name)) - PLACE_NAMES
+        if words and words <= OUTSIDE_NAMES:
+            return True
+    return False
+
+
 class PageBlocks(HTMLParser):
     """Collects the text blocks outside of elements that are no article text."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._open: list[tuple[str, bool]] = []  # open elements, and whether text in them is left out
+        self._open: list[tuple[str, str]] = []  # open elements, and whether their "tag" or "name" leaves text out
+        self._forms = 0
         self._parts: list[str] = []
         self._link_chars = 0
         self.feed(html)
         self.close()
         self._end_block()
+        self._drop_small_forms()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
@@ -86,10 +104,18 @@ class PageBlocks(HTMLParser):
             self._parts.append(" ")
         if tag in VOID_TAGS:
             return
-        names = re.findall(r"[a-z]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower())
+        if tag == "form" and not any(t == "form" for t, _ in self._open):
+            self._forms += 1
+        named = tag not in ("html", "body", "main") and names_outside(" ".join(v or "" for k, v in attrs if k in ("class", "id", "role")))
         inside = any(t in ("article", "main") for t, _ in self._open)
-        outside = tag in OUTSIDE_TAGS or tag == "header" and not inside or tag not in ("html", "body", "article", "main") and not OUTSIDE_NAMES.isdisjoint(names)
-        self._open.append((tag, outside or bool(self._open) and self._open[-1][1]))
+        outside = self._open[-1][1] if self._open else ""
+        if tag in OUTSIDE_TAGS or tag == "header" and not inside:
+            outside = "tag"
+        elif tag in ("article", "main") and not inside and not named and outside == "name":
+            outside = ""
+        elif named and tag != "article":
+            outside = outside or "name"
+        self._open.append((tag, outside))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -113,9 +139,16 @@ class PageBlocks(HTMLParser):
     def _end_block(self) -> None:
         text = " ".join("".join(self._parts).split())
         if text:
-            self.blocks.append(Block(text, self._link_chars))
+            self.blocks.append(Block(text, self._link_chars, self._forms if any(tag == "form" for tag, _ in self._open) else None))
         self._parts, self._link_chars = [], 0
 
+    def _drop_small_forms(self) -> None:
+        """Leave out forms, except one with more than half of the page's text outside of links."""
+        sizes = Counter()
+        for b in self.blocks:
+            sizes[b.form] += max(0, len(b.text) - b.link_chars)
+        self.blocks = [b for b in self.blocks if b.form is None or 2 * sizes[b.form] > sizes.total()]
+
 
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, one per line; empty for a page without any."""
