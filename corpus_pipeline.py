@@ -23,8 +23,13 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the lines that ten or more share; whole copies are left to the next stage."""
-    rest = drop_shared_lines(docs, max_loss=0.5)
+    """Documents without the lines that ten or more share, where near copies count as one document.
+
+    Lines that only copies of one text share are its own, and the next stage needs them to
+    tell the copies.
+    """
+    groups = group_near_copies(docs).groupBy("doc_id").agg(F.min("component_id").alias("copies_of"))
+    rest = drop_shared_lines(materialize(docs.join(groups, "doc_id", "left")), group="copies_of")
     return rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 

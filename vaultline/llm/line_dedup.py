@@ -22,13 +22,15 @@ def line_keys(text: Column) -> Column:
 
 
 def drop_shared_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
-                      min_docs: int = 10, min_chars: int = 1, max_loss: float = 1.0) -> DataFrame:
+                      min_docs: int = 10, min_chars: int = 1, max_loss: float = 1.0,
+                      group: str | None = None) -> DataFrame:
     """``docs`` without the lines whose key occurs in at least ``min_docs`` documents.
 
     Adds ``n_lines`` (before dropping) and ``n_dropped``; all other columns stay.  Keys of
     fewer than ``min_chars`` characters never count as shared.  A text that would lose more
     than the share ``max_loss`` of its characters is a copy of other documents rather than a
-    text with boilerplate around it, and stays whole.  A null or empty text is one
+    text with boilerplate around it, and stays whole.  With ``group``, the distinct values
+    of that column are counted instead of documents, so that copies count once.  A null or empty text is one
     empty line and becomes an empty text.  Rows that repeat a document id count as one
     document, and rows without an id as none; both are cleaned like any other row.
     """
@@ -36,10 +38,10 @@ def drop_shared_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     lines = F.split(whole, "\n", -1)
     row = F.struct(F.col(doc_id).alias("id"), digest(whole).alias("text"))
     keyed = docs.select(
-        row.alias("doc"), F.posexplode(line_keys(whole)).alias("at", "key"),
-    ).where(F.length("key") >= min_chars).select("doc", "at", digest("key").alias("key"))
+        row.alias("doc"), F.col(group or doc_id).alias("holder"), F.posexplode(line_keys(whole)).alias("at", "key"),
+    ).where(F.length("key") >= min_chars).select("doc", "holder", "at", digest("key").alias("key"))
 
-    shared = materialize(keyed.select("key", "doc.id").distinct().groupBy("key").agg(F.count("id").alias("n")).where(
+    shared = materialize(keyed.select("key", "holder").distinct().groupBy("key").agg(F.count("holder").alias("n")).where(
         F.col("n") >= min_docs).select("key"))
     dropped = keyed.join(shared, "key", "left_semi").groupBy("doc").agg(F.collect_set("at").alias("at"))
 
