@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import glob
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -55,10 +53,3 @@ def spark():
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="vaultline-run-", dir="/tmp")
-
-
-def duck_over(folder: str):
-    con = duckdb.connect()
-    for p in glob.glob(os.path.join(folder, "*.parquet")):
-        con.execute(f"CREATE VIEW {os.path.basename(p)[:-8]} AS SELECT * FROM read_parquet('{p}')")
-    return con

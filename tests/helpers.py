@@ -1,11 +1,15 @@
-"""Comparison helpers: order-insensitive multisets of normalized rows."""
+"""Comparison helpers: order-insensitive multisets of normalized rows, and the tables in DuckDB."""
 
 from __future__ import annotations
 
 import decimal
+import glob
 import math
+import os
 from collections import Counter
 
+import duckdb
+
 
 def norm(v):
     if isinstance(v, float):
@@ -25,3 +29,11 @@ def norm(v):
 
 def bag(rows) -> Counter:
     return Counter(tuple(norm(x) for x in r) for r in rows)
+
+
+def duck_over(folder: str):
+    """A DuckDB connection with a view for each table in the folder."""
+    con = duckdb.connect()
+    for p in glob.glob(os.path.join(folder, "*.parquet")):
+        con.execute(f"CREATE VIEW {os.path.basename(p)[:-8]} AS SELECT * FROM read_parquet('{p}')")
+    return con

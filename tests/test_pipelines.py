@@ -124,18 +124,42 @@ def test_reconcile_counts_on_derived_tables(spark, sf001, scratch):
     assert rep.mismatches.count() == 304
     def lines(name):
         out = []
-        for f in sorted(glob.glob(os.path.join(scratch, name, "part-*"))):
+        for f in sorted(glob.glob(os.path.join(rep.folder, name, "part-*"))):
             out += [x for x in open(f, "rb").read().decode().split("\n") if x]
         return out
 
-    src = lines("source_only_20260701083000.csv")
+    assert rep.folder == os.path.join(scratch, "reconcile_20260701083000")
+    src = lines("source_only.csv")
     assert src[0] == "token,segment,nation" and sum(1 for x in src if x != src[0]) == 125
-    vlt = lines("vault_only_20260701083000.csv")
+    vlt = lines("vault_only.csv")
     assert vlt[0] == "token,segment,nation" and sum(1 for x in vlt if x != vlt[0]) == 150
-    mm = lines("mismatches_20260701083000.csv")
+    mm = lines("mismatches.csv")
     header = "token,source_segment,vault_segment,source_nation,vault_nation,diff"
     assert mm[0] == header and sum(1 for x in mm if x != header) == 304
     assert all(len(x.split(",")) == 6 for x in mm)
+    assert spark.read.parquet(os.path.join(rep.folder, "summary")).collect() == [s]
+
+
+def test_reconcile_reports_repeated_keys_and_one_sided_columns(spark, sf001, scratch, monkeypatch):
+    master, vault = read_table(spark, sf001, "master_register"), read_table(spark, sf001, "vault_register")
+    vault = vault.withColumn("checked_by", F.lit("x"))
+    run_ts = dt.datetime(2026, 7, 1)
+    with pytest.raises(ValueError, match="checked_by"):
+        rc_plan.run_reconcile(spark, master, vault, scratch, run_ts, columns=("status", "checked_by"))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(rc_plan, "publish_folder", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            rc_plan.run_reconcile(spark, master, vault, scratch, run_ts)
+    assert glob.glob(os.path.join(scratch, "*")) == []
+    rep = rc_plan.run_reconcile(spark, master, vault, scratch, run_ts)
+    assert ("checked_by", "vault") in rep.one_sided_columns
+    written = {name: spark.read.option("header", True).csv(os.path.join(rep.folder, f"{name}.csv"))
+               for name in ("duplicate_keys", "one_sided_columns")}
+    assert {tuple(r) for r in written["one_sided_columns"].collect()} == set(rep.one_sided_columns)
+    columns = [c for c in master.columns if c in vault.columns]
+    want = sum(df.where("token is not null").select(*columns).distinct().groupBy("token").count().where("count > 1").count()
+               for df in (master, vault))
+    assert written["duplicate_keys"].count() == want > 0
 
 
 def test_reconcile_partition_law(spark, sf001):
@@ -292,3 +316,19 @@ def test_compaction_in_two_steps_equals_one(spark, data_root, scratch, scale):
     vault_admin.run_compaction(spark, vault.where(F.col("load_date") >= cut), root)
     got = vault_admin.current_compacted(spark, root)
     assert bag(got.collect()) == bag(compact(vault).collect())
+
+
+def test_compaction_stops_at_a_damaged_pointer(spark, sf001, scratch):
+    from vaultline.plans import vault_admin
+
+    vault = read_table(spark, sf001, "vault_entries")
+    assert vault_admin.current_compacted(spark, scratch) is None
+    version = vault_admin.run_compaction(spark, vault, scratch)
+    (pointer,) = glob.glob(os.path.join(scratch, "pointers", "part-*.parquet"))
+    with open(pointer, "r+b") as f:
+        f.write(b"damaged for the test")
+    for name in glob.glob(os.path.join(scratch, "pointers", ".*.crc")):
+        os.remove(name)
+    with pytest.raises(Exception, match="(?i)parquet"):
+        vault_admin.run_compaction(spark, vault.limit(5), scratch)
+    assert [os.path.basename(x) for x in glob.glob(os.path.join(scratch, "v-*"))] == [version]

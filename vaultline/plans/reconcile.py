@@ -2,8 +2,7 @@
 
 Compared columns are the source table without its extraction bookkeeping and the vault
 without clear values and load bookkeeping: (token, tokengroup, tokentemplate).
-``run_reconcile`` writes the reports: statistics, mismatches, the source-only exceptions
-file with '/' escaping, and the vault-only rows.
+``run_reconcile`` writes the reports of a run, with '/' escaping in its delimited files.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from vaultline.functions.policy import TOKEN_POLICIES
 from vaultline.operators import reconcile as rc
 from vaultline.operators.export import stacked_tokens
 from vaultline.operators.vault import restrict_source, suspect_tokens as vault_suspects
-from vaultline.sinks.files import delimited_line, escape_field, write_lines
+from vaultline.sinks.files import delimited_line, escape_field, publish_folder, staging_folder, write_lines
 from vaultline.sources.tables import materialize, read_table
 
 COMPARE = ["tokengroup", "tokentemplate"]
@@ -179,48 +178,61 @@ def reconcile_column_values(spark: SparkSession, tables_dir: str, key: str = rc.
 
 @dataclass
 class ReconcileReport:
+    folder: str
     summary: DataFrame
     stats: DataFrame
     mismatches: DataFrame
     source_only: DataFrame
     vault_only: DataFrame
+    duplicate_keys: DataFrame
+    one_sided_columns: list[tuple[str, str]]
 
 
 def run_reconcile(spark: SparkSession, source: DataFrame, vault: DataFrame, out_dir: str, run_ts: dt.datetime,
                   ignore: tuple[str, ...] = (), columns: tuple[str, ...] | None = None,
                   complete_only: bool = False) -> ReconcileReport:
-    """Check the column sets, then write statistics, mismatches, exceptions and vault-only rows.
+    """Compare the columns that both sides have and publish all reports of the run in one step.
 
-    ``columns`` names the columns to compare where the two sides also keep others.  With
-    ``complete_only`` source rows with a null in any of them are left out.
+    The new folder ``reconcile_<run_ts>`` holds the totals, the statistics per column, the
+    mismatched rows, the rows of either side without a partner, the keys with several rows,
+    which are not compared, and the columns that only one side has.
+
+    ``columns`` names the columns to compare where not all shared ones should be; it is an
+    error if a side lacks one of them.  With ``complete_only`` source rows with a null in any
+    compared column are left out.
     """
     src = source.drop(*[c for c in SOURCE_BOOKKEEPING if c in source.columns])
     vlt = vault.drop(*[c for c in VAULT_BOOKKEEPING if c in vault.columns])
-    if columns:
-        src, vlt = src.select(rc.KEY, *columns), vlt.select(rc.KEY, *columns)
+    one_sided = rc.check_columns(src.columns, vlt.columns)
+    lacking = [c for c in [rc.KEY, *(columns or ())] if c not in src.columns or c not in vlt.columns]
+    if lacking:
+        raise ValueError(f"columns to compare that a side lacks: {lacking}")
+    compare = [c for c in columns or src.columns if c != rc.KEY and c in vlt.columns]
+    src = src.select(rc.KEY, *compare)
     if complete_only:
         src = src.dropna()
-    problems = rc.check_columns(src.columns, vlt.columns)
-    if problems:
-        raise ValueError(f"compared columns differ: {problems}")
-    compare = [c for c in src.columns if c != rc.KEY]
     s, v = rc.prepare_side(src, compare), rc.prepare_side(vlt, compare)
     pairs = materialize(rc.paired(s.rows, v.rows, compare))
-    stamp = f"{run_ts:%Y%m%d%H%M%S}"
     report = ReconcileReport(
+        folder=os.path.join(out_dir, f"reconcile_{run_ts:%Y%m%d%H%M%S}"),
         summary=rc.summary(pairs),
         stats=rc.column_stats(pairs, compare),
         mismatches=rc.mismatches(pairs, compare, ignore),
-        source_only=pairs.where(F.col("state") == "source_only").select(rc.KEY),
-        vault_only=pairs.where(F.col("state") == "vault_only").select(rc.KEY),
+        source_only=rc.one_sided_rows(s.rows, v.rows),
+        vault_only=rc.one_sided_rows(v.rows, s.rows),
+        duplicate_keys=rc.duplicate_keys(s.rows, "source").unionByName(rc.duplicate_keys(v.rows, "vault")),
+        one_sided_columns=one_sided,
     )
-    report.stats.write.parquet(os.path.join(out_dir, f"match_stats_{stamp}"))
-    mm = report.mismatches.select(rc.KEY, *[f"{p}_{c}" for c in compare for p in ("source", "vault")],
-                                  F.array_join("diff", ";").alias("diff"))
-    write_csv_escaped(mm, os.path.join(out_dir, f"mismatches_{stamp}.csv"))
-    exceptions = rc.one_sided_rows(s.rows, v.rows)
-    write_csv_escaped(exceptions, os.path.join(out_dir, f"source_only_{stamp}.csv"))
-    write_csv_escaped(rc.one_sided_rows(v.rows, s.rows), os.path.join(out_dir, f"vault_only_{stamp}.csv"))
+    staged = staging_folder(report.folder)
+    report.summary.write.parquet(os.path.join(staged, "summary"))
+    report.stats.write.parquet(os.path.join(staged, "match_stats"))
+    columns_found = spark.createDataFrame(one_sided, "column_name string, side string")
+    differing = report.mismatches.select(
+        rc.KEY, *[f"{p}_{c}" for c in compare for p in ("source", "vault")], F.array_join("diff", ";").alias("diff"))
+    for name, rows in (("mismatches", differing), ("source_only", report.source_only), ("vault_only", report.vault_only),
+                       ("duplicate_keys", report.duplicate_keys), ("one_sided_columns", columns_found)):
+        write_csv_escaped(rows, os.path.join(staged, f"{name}.csv"))
+    publish_folder(spark, staged, report.folder)
     return report
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from vaultline.functions.normalize import rtrim_spaces
 from vaultline.operators.vault import compact, load_daily
+from vaultline.sinks.files import folder_exists
 from vaultline.sources.tables import read_table
 
 
@@ -47,12 +48,15 @@ def vault_token_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_compacted(spark: SparkSession, root: str) -> DataFrame | None:
-    """The compacted vault named by the newest pointer, if any version was published."""
+    """The compacted vault named by the newest pointer, or None if no version was published yet.
+
+    Only a missing folder means that.  A pointer that cannot be read is an error: taken for an
+    empty vault, the next compaction would hide all earlier entries.
+    """
     pointers = os.path.join(root, "pointers")
-    try:
-        row = spark.read.parquet(pointers).orderBy("published_ms", ascending=False).first()
-    except Exception:
+    if not folder_exists(spark, pointers):
         return None
+    row = spark.read.schema("published_ms long, version string").parquet(pointers).orderBy("published_ms", ascending=False).first()
     return None if row is None else spark.read.parquet(os.path.join(root, row["version"]))
 
 
