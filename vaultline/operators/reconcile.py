@@ -199,3 +199,26 @@ def stats_by_batch(source: DataFrame, vault_rows: DataFrame, compare: Sequence[s
                    (F.col("_n") - F.col(f"m_{c}")).alias("unmatched")) for c in compare],
     )
     return per.select(batch_col, F.inline(stacked))
+
+
+def register_changes(master: DataFrame, vault: DataFrame, key: str = KEY, time: str = "extracted_at") -> DataFrame:
+    """Per token whose vault rows are not exactly the master's latest row: what to do, and that row.
+
+    ``action`` is 'insert', 'update', 'delete' or, where the master's latest rows contradict
+    each other, 'conflict'; the other columns are null for the last two.  Both sides are cut to
+    the columns they share.  The smallest and largest row of a token tell whether it has several.
+    """
+    columns = [c for c in master.columns if c in vault.columns and c != key]
+    types = master.schema
+    row = F.struct(*columns)
+    latest = master.where(F.col(key).isNotNull()).groupBy(key, time).agg(F.min(row).alias("low"), F.max(row).alias("high")).groupBy(key).agg(
+        F.max(F.struct(time, "low", "high")).alias("wanted"))
+    held_row = F.struct(*[F.col(c).cast(types[c].dataType).alias(c) for c in columns])
+    held = vault.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(held_row).alias("held_low"), F.max(held_row).alias("held_high"))
+    wanted = F.col("wanted.low")
+    action = (F.when(F.col("wanted").isNull(), F.lit("delete")).when(~wanted.eqNullSafe(F.col("wanted.high")), F.lit("conflict"))
+              .when(F.col("held_low").isNull(), F.lit("insert"))
+              .when(~wanted.eqNullSafe(F.col("held_low")) | ~wanted.eqNullSafe(F.col("held_high")), F.lit("update")))
+    told = F.col("action").isin("insert", "update")
+    return latest.join(held, key, "full_outer").withColumn("action", action).where(F.col("action").isNotNull()).select(
+        key, "action", *[F.when(told, wanted[c]).alias(c) for c in columns])

@@ -19,7 +19,7 @@ from vaultline.functions.policy import TOKEN_POLICIES
 from vaultline.operators import reconcile as rc
 from vaultline.operators.export import stacked_tokens
 from vaultline.operators.vault import restrict_source, suspect_tokens as vault_suspects
-from vaultline.sinks.files import delimited_line, escape_field, publish_folder, staging_folder, write_lines
+from vaultline.sinks.files import delimited_line, escape_field, folder_exists, publish_folder, staging_folder, write_lines
 from vaultline.sources.tables import materialize, read_table
 
 COMPARE = ["tokengroup", "tokentemplate"]
@@ -241,3 +241,38 @@ def write_csv_escaped(df: DataFrame, path: str) -> int:
     line = delimited_line([escape_field(c) for c in df.columns], sep=",")
     return write_lines(df.select(line), path, header=",".join(df.columns))
 
+
+# ----------------------------------------------------------------------------------------
+# Bringing the vault's register in line
+
+
+def align_vault_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The changes that make the vault's register say what the master's says, one row per token."""
+    return rc.register_changes(read_table(spark, tables_dir, "master_register"), read_table(spark, tables_dir, "vault_register"))
+
+
+def run_align_register(spark: SparkSession, master: DataFrame, vault: DataFrame, out_dir: str, run_ts: dt.datetime,
+                       load_column: str = "load_date") -> str:
+    """Publish the aligned register of a run in one step; returns its new folder.
+
+    The folder ``register_<run_ts>`` holds the whole ``register``, the number of ``changes`` per
+    action and the ``conflicts``.  New rows have ``run_ts`` as their load time; columns that the
+    master does not know are null in them.  Tokens in conflict keep the rows they have.  A run
+    that is started again finds its folder and changes nothing.
+    """
+    final = os.path.join(out_dir, f"register_{run_ts:%Y%m%d%H%M%S}")
+    if folder_exists(spark, final):
+        return final
+    changes = materialize(rc.register_changes(master, vault))
+    applied = changes.where(F.col("action") != "conflict")
+    kept = vault.join(applied.select(rc.KEY), rc.KEY, "left_anti").select(*vault.columns)
+    known = [c for c in changes.columns if c != "action"]
+    new = applied.where(F.col("action") != "delete").select(*[
+        F.lit(run_ts).cast(f.dataType).alias(f.name) if f.name == load_column else
+        (F.col(f.name) if f.name in known else F.lit(None)).cast(f.dataType).alias(f.name) for f in vault.schema])
+    staged = staging_folder(final)
+    kept.unionByName(new).write.parquet(os.path.join(staged, "register"))
+    changes.groupBy("action").count().write.parquet(os.path.join(staged, "changes"))
+    changes.where(F.col("action") == "conflict").select(rc.KEY).write.parquet(os.path.join(staged, "conflicts"))
+    publish_folder(spark, staged, final)
+    return final

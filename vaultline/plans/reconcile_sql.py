@@ -171,3 +171,21 @@ SELECT '{c}' AS column_name, count(*) FILTER (WHERE m.{c} IS NOT DISTINCT FROM v
        count(*) FILTER (WHERE {_COMPLETE} AND m.{c} IS NOT DISTINCT FROM v.{c}) AS complete_matched,
        count(*) FILTER (WHERE {_COMPLETE} AND m.{c} IS DISTINCT FROM v.{c}) AS complete_unmatched
 FROM m JOIN v USING (token)""" for c in ["token", *_ATTRIBUTES])
+
+_SHARED = "tokengroup, tokentemplate, licence_state, status, valid_until, use_count, score, verified"
+
+ALIGN_VAULT_REGISTER = f"""
+WITH m AS (
+  SELECT DISTINCT token, {_SHARED} FROM master_register AS r
+  WHERE extracted_at = (SELECT max(extracted_at) FROM master_register AS x WHERE x.token = r.token)
+), v AS (SELECT DISTINCT token, {_SHARED} FROM vault_register),
+mk AS (SELECT token, count(*) AS n FROM m GROUP BY token), vk AS (SELECT token, count(*) AS n FROM v GROUP BY token),
+same AS (SELECT token FROM (FROM m INTERSECT FROM v)),
+a AS (
+  SELECT coalesce(mk.token, vk.token) AS token,
+         CASE WHEN mk.n > 1 THEN 'conflict' WHEN vk.n IS NULL THEN 'insert' WHEN mk.n IS NULL THEN 'delete'
+              WHEN vk.n > 1 OR NOT EXISTS (FROM same WHERE same.token = mk.token) THEN 'update' END AS action
+  FROM mk FULL JOIN vk ON mk.token = vk.token
+)
+SELECT a.token, action, {_SHARED} FROM a LEFT JOIN m ON a.token = m.token AND action IN ('insert', 'update') WHERE action IS NOT NULL
+"""
