@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from vaultline.llm.toxicity import LabelModel, score_toxicity
 
@@ -36,10 +37,11 @@ def made_up_texts(n: int) -> list[tuple]:
 
 def test_held_out_texts(spark):
     rows = made_up_texts(900)
-    known = spark.createDataFrame([(d, t, y if d % 3 else None) for d, t, y in rows[:600]], "doc long, text string, toxic int")
+    training = spark.createDataFrame([r[:2] for r in rows[:600]], "doc long, text string")
+    labels = spark.createDataFrame([(d, y) for d, _, y in rows if d % 3] + [(1, None), (2, 0), (None, 1), (7_000, 1)], "doc long, toxic int")
     odd = [(1000, None, 0), (1001, "", 0), (1002, "!? 7", 0), (1003, "ka lo " * 20_000 + "idiot", 0), (None, "ka mi lo", 0)]
     docs = spark.createDataFrame([(*r, "x") for r in rows[600:] + odd + odd[:2]], "doc_id long, text string, truth int, score string")
-    scored = score_toxicity(docs, known)
+    scored = score_toxicity(docs, training, labels)
     assert scored.columns == ["doc_id", "text", "truth", "score"]
     got = scored.collect()
     assert len(got) == 307
@@ -48,9 +50,9 @@ def test_held_out_texts(spark):
 
 
 def test_without_labels_or_texts(spark):
-    docs = spark.createDataFrame([(1, "you idiot"), (2, None)], "doc_id long, text string")
-    none = spark.createDataFrame([], "doc long, text string, toxic int")
-    assert all(r.score < 0.5 for r in score_toxicity(docs, none).collect())
-    assert score_toxicity(docs.limit(0), none).collect() == []
-    only_clean = spark.createDataFrame([(k, f"word{k}", 0) for k in range(20)], "doc long, text string, toxic int")
-    assert all(r.score < 0.5 for r in score_toxicity(docs.where("doc_id = 2"), only_clean).collect())
+    docs = spark.createDataFrame([(1, "a word"), (2, None)], "doc_id long, text string")
+    texts = spark.createDataFrame([(k, f"word{k}") for k in range(20)], "doc long, text string")
+    clean = texts.select("doc", F.lit(0).alias("toxic"))
+    for training, labels in ((texts.limit(0), clean.limit(0)), (texts, clean.limit(0)), (texts, clean), (texts.limit(0), clean)):
+        assert {r.doc_id: r.score < 0.5 for r in score_toxicity(docs, training, labels).collect()} == {1: True, 2: True}
+    assert score_toxicity(docs.limit(0), texts, clean).collect() == []

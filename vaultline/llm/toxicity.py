@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.llm.text import own_name
+from vaultline.operators.joins import broadcast_if_small
 from vaultline.sources.tables import materialize, read_table
 
 # Common insults in English, French, German and Spanish.
@@ -220,9 +221,9 @@ def train(signs_shown: list[np.ndarray], size: int, belief: np.ndarray, penalty:
     return weights[:-1], float(weights[-1])
 
 
-def learn_weights(texts: DataFrame, max_texts: int = 20_000, max_signs: int = 1_000, max_voters: int = 300,
+def learn_weights(texts: DataFrame, labels: DataFrame, max_texts: int = 20_000, max_signs: int = 1_000, max_voters: int = 300,
                   least_right: float = 0.8) -> tuple[dict[str, float], float]:
-    """Weights of signs, and an offset, from (doc, text, toxic) rows; toxic is null without a label.
+    """Weights of signs, and an offset, from (doc, text) rows and the (doc, toxic) labels of some.
 
     At most about ``max_texts`` texts with a label and as many without one are used, drawn by a
     hash of their ids.  Signs that stand out in toxic texts, at most ``max_signs``, are what the
@@ -230,9 +231,12 @@ def learn_weights(texts: DataFrame, max_texts: int = 20_000, max_signs: int = 1_
     them vote on the labels, at most ``max_voters``.
     """
     labelled = F.col("toxic").isNotNull()
-    n = {r[0]: r[1] for r in texts.groupBy(labelled).count().collect()}
+    # Only ids meet the labels; the sample drawn from them is small enough to go to the texts.
+    known = materialize(texts.select("doc").join(labels, "doc", "left").groupBy("doc").agg(F.max("toxic").alias("toxic")))
+    n = {r[0]: r[1] for r in known.groupBy(labelled).count().collect()}
     place = F.pmod(F.xxhash64("doc"), F.lit(2**30)) / 2**30
-    sample = materialize(texts.where(place < F.when(labelled, max_texts / n.get(True, 1)).otherwise(max_texts / n.get(False, 1))))
+    drawn = materialize(known.where(place < F.when(labelled, max_texts / n.get(True, 1)).otherwise(max_texts / n.get(False, 1))))
+    sample = materialize(texts.join(broadcast_if_small(drawn), "doc"))
     people = sample.where(labelled)
     all_toxic, all_other = people.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") != 1)).first()
 
@@ -241,12 +245,12 @@ def learn_weights(texts: DataFrame, max_texts: int = 20_000, max_signs: int = 1_
             F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
 
     frequent = counts(people.where(F.col("toxic") == 1), None).where(F.col("toxic") >= 3).orderBy(F.desc("toxic"), "sign")
-    known = {r.sign for r in frequent.limit(20 * max_signs).collect()}
+    tried = {r.sign for r in frequent.limit(20 * max_signs).collect()}
     insults = [f"{w}.0" for w in INSULTS] + [f"<{name}>" for name in PATTERNS]
-    found = counts(people, known | set(insults)).orderBy("sign").toPandas()
+    found = counts(people, tried | set(insults)).orderBy("sign").toPandas()
     found["surprise"] = surprise(found["toxic"].to_numpy(float), found["other"].to_numpy(float), all_toxic, all_other)
     # So many signs were tried that less surprise than this is chance.
-    found = found[found["surprise"] > np.log(len(known) + 1)].sort_values(["surprise", "sign"], ascending=False)
+    found = found[found["surprise"] > np.log(len(tried) + 1)].sort_values(["surprise", "sign"], ascending=False)
     # Of the beginnings of one word that the same texts show, the longest stands for all.
     same = found["sign"].str[:3] + found["sign"].str[-1]
     telling = found[~found.assign(same=same).duplicated(["same", "toxic", "other"])].head(max_signs)
@@ -258,25 +262,26 @@ def learn_weights(texts: DataFrame, max_texts: int = 20_000, max_signs: int = 1_
     rows = rows.iloc[sorted(range(len(rows)), key=lambda k: (rows["toxic"][k], list(rows["signs"][k])))]
     if rows.empty:
         return {}, -30.0
-    labels = rows["toxic"].to_numpy()
+    judged = rows["toxic"].to_numpy()
     voters = {number[s]: k for k, s in enumerate(dict.fromkeys(reliable + insults))}
     votes = np.zeros((len(rows), len(voters) + 1), np.float32)
     for k, held in enumerate(rows["signs"]):
         fired = [voters[s] for s in held if s in voters]
         votes[k, fired or -1] = 1
-    belief = LabelModel.fit(votes, labels).posterior(votes, labels)
+    belief = LabelModel.fit(votes, judged).posterior(votes, judged)
     weights, offset = train(list(rows["signs"]), len(number), belief)
     return dict(zip(number, weights.tolist(), strict=True)), offset
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text", **bounds: int) -> DataFrame:
+def score_toxicity(docs: DataFrame, training: DataFrame, labels: DataFrame, text: str = "text", **bounds: int) -> DataFrame:
     """``docs`` with the ``score`` of each whole text: 0 to 1, higher where it is likelier toxic.
 
-    The model learns from ``labelled``: rows of doc, text and toxic (1, 0, or null for a text
-    that nobody labelled).  ``bounds`` are those of ``learn_weights``.  A null text counts as
-    empty, and equal texts have equal scores.  Without any labelled row all scores are near 0.
+    The model learns from the (doc, text) rows of ``training`` and the (doc, toxic) rows of
+    ``labels``, where toxic is 1 or 0; a text labelled both ways counts as toxic.  ``bounds`` are
+    those of ``learn_weights``.  A null text counts as empty, and equal texts have equal scores.
+    Without training texts all scores are near 0.
     """
-    weights, offset = learn_weights(labelled, **bounds)
+    weights, offset = learn_weights(training, labels, **bounds)
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -294,7 +299,7 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document; a fifth of them is held out and teaches the model nothing."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, tables_dir, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    known = docs.where(~held_out).join(labels, "doc_id", "left").select(F.col("doc_id").alias("doc"), "text", "toxic")
-    return score_toxicity(docs, known).select(
+    labels = read_table(spark, tables_dir, "labels").select(F.col("doc_id").alias("doc"), "toxic")
+    training = docs.where(~held_out).select(F.col("doc_id").alias("doc"), "text")
+    return score_toxicity(docs, training, labels).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
