@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 
 import pytest
 from made_up import documents
+from pyspark.sql import functions as F
 
-from vaultline.llm.line_dedup import drop_shared_lines
+from vaultline.llm.line_dedup import drop_shared_lines, longest_line_sketch
 
 
 def expected(rows, min_docs, min_chars=1):
@@ -35,11 +37,22 @@ def test_equals_plain_python(spark, min_docs, min_chars):
     assert sorted(map(tuple, got.collect()), key=repr) == expected(rows, min_docs, min_chars)
 
 
-def test_copies_can_stay_whole(spark):
-    rows = [(i, "all of\nthis is shared") for i in range(12)] + [(i, f"shared\n{i} a much longer line of its own") for i in range(20, 32)]
-    got = drop_shared_lines(spark.createDataFrame(rows, "doc_id long, text string"), max_loss=0.5).collect()
-    assert {r.text for r in got if r.doc_id < 12} == {"all of\nthis is shared"}
-    assert all(r.text == f"{r.doc_id} a much longer line of its own" for r in got if r.doc_id >= 20)
+def test_lines_of_copies_stay(spark):
+    r = random.Random(2)
+    base = [f"line {k} of a text with copies{' and a long end of many words' * (k == 7)}" for k in range(30)]
+    copies = [(i, "\n".join(["shared", *base[:i % 30], f"new {i}", *base[i % 30 + 1:]])) for i in range(600)]
+    pages = [(i, "shared\nmenu\n" + " ".join(f"w{r.randrange(10**6)}" for _ in range(9))) for i in range(1000, 1400)]
+    docs = spark.createDataFrame(copies + pages, "doc_id long, text string")
+    got = {r.doc_id: r.text for r in drop_shared_lines(docs, sketch=longest_line_sketch(F.col("text"))).collect()}
+    assert got == {i: t.removeprefix("shared\n").removeprefix("menu\n") for i, t in copies + pages}
+
+
+def test_texts_of_many_lines(spark):
+    lines = [f"own {k}" if k % 3 else "shared" for k in range(100_000)]
+    rows = [(0, "\n".join(lines))] + [(k, "shared") for k in range(1, 12)]
+    got = {r.doc_id: r for r in drop_shared_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[0].text == "\n".join(x for x in lines if x != "shared")
+    assert got[0].n_dropped == 33_334 and got[1].text == ""
 
 
 def test_other_columns_and_empty_tables(spark):
