@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.llm.decontaminate import mark_contaminated
-from vaultline.llm.line_dedup import drop_shared_lines
+from vaultline.llm.line_dedup import drop_shared_lines, longest_line_sketch
 from vaultline.llm.mixing import flattened_weights, mix_sources
 from vaultline.llm.near_dedup import group_near_copies
 from vaultline.llm.quality import apply_rules
@@ -23,13 +23,12 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the lines that ten or more share, where near copies count as one document.
+    """Documents without the lines that ten or more share.
 
     Lines that only copies of one text share are its own, and the next stage needs them to
     tell the copies.
     """
-    groups = group_near_copies(docs).groupBy("doc_id").agg(F.min("component_id").alias("copies_of"))
-    rest = drop_shared_lines(materialize(docs.join(groups, "doc_id", "left")), group="copies_of")
+    rest = drop_shared_lines(docs, sketch=longest_line_sketch(F.col("text")))
     return rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
