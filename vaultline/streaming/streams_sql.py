@@ -31,3 +31,12 @@ SELECT token, state FROM pairs
 """
 
 TOKENIZE_FEED_STREAM = TOKENIZE_FEED_FILES
+
+OVERDUE_PENDING_TOKENS = """
+WITH s AS (SELECT token, min(extracted_at) AS at FROM source_tokens WHERE token IS NOT NULL GROUP BY token),
+v AS (SELECT token, min(load_date) AS at FROM vault_entries GROUP BY token),
+b AS (SELECT coalesce(s.token, v.token) AS token, s.at AS s, v.at AS v, least(s.at, v.at) AS first_seen FROM s FULL JOIN v ON s.token = v.token)
+SELECT token, CASE WHEN s = first_seen THEN 'source' ELSE 'vault' END AS side, first_seen, first_seen + INTERVAL 720 HOURS AS due_at
+FROM b WHERE first_seen + INTERVAL 720 HOURS < TIMESTAMP '2026-07-01'
+  AND (s IS NULL OR v IS NULL OR greatest(s, v) > first_seen + INTERVAL 720 HOURS)
+"""
