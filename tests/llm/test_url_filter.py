@@ -1,10 +1,12 @@
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import pytest
 
-from vaultline.llm.url_filter import RULES, filter_urls
+from vaultline.llm.url_filter import ALPHABET, ORDER, PRIOR, RULES, filter_urls, score_addresses, train_ratio
 
 PARTS = [
     (None, "", ""), ("", "", ""), ("no scheme.net/x", "", ""), ("http://A.Net", "a.net", ""), ("http://É.Net/P?q#f", "É.net".replace("É", "É"), "/P"),
@@ -46,3 +48,27 @@ def test_models_learn_from_ruled_addresses(spark):
     assert len(judged) == 123
     assert sum(x.verdict == x.ratio for x in judged) >= 0.9 * len(judged)
     assert filter_urls(docs.limit(0), RULES).count() == 0
+
+
+def test_ratio_equals_both_likelihoods(spark):
+    r = random.Random(2)
+    labelled = list({("".join(r.choice("abc/.") for _ in range(r.randrange(1, 9))), r.random() < 0.3) for _ in range(60)})
+    asked = sorted({"".join(r.choice("abcd/.é") for _ in range(r.randrange(1, 12))) for _ in range(80)} | {"d", "a", "dddd"})
+
+    def likelihood(text, kind):
+        runs = Counter(t[e - n:e] for t, k in labelled if k == kind for e in range(1, len(t) + 1) for n in range(1, min(e, ORDER) + 1))
+        contexts = Counter()
+        for run, n in runs.items():
+            contexts[run[:-1]] += n
+        total = 0.0
+        for e in range(1, len(text) + 1):
+            p = 1 / ALPHABET
+            for n in range(1, min(e, ORDER) + 1):
+                run = text[e - n:e]
+                p = (runs[run] + PRIOR * p) / (contexts[run[:-1]] + PRIOR)
+            total += math.log(p)
+        return total
+
+    ratio = train_ratio(spark.createDataFrame(labelled, "address string, allowed boolean"))
+    got = {x.address: x.ratio for x in score_addresses(spark.createDataFrame([(a,) for a in asked], "address string"), ratio).collect()}
+    assert got == pytest.approx({a: (likelihood(a, True) - likelihood(a, False)) / len(a) for a in asked})

@@ -9,13 +9,14 @@ The models are variable-order Markov chains: each character is predicted from up
 ``ORDER - 1`` characters before it, and every longer context is smoothed towards the next
 shorter one.  They are one table with a row per character run, which holds by how much the
 run changes the log ratio compared with the run that is one character shorter.  The ratio
-of an address is then the plain sum over all its runs.
+of an address is then a plain sum over its runs, those the models have never seen included.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,39 +61,62 @@ def _runs(addresses: DataFrame) -> DataFrame:
     """A row for each run of 1 to ``ORDER`` characters of ``address``."""
     ends = addresses.select("*", F.explode(F.sequence(F.lit(1), F.length("address"))).alias("end"))
     return ends.select("*", F.explode(F.sequence(F.lit(1), F.least("end", F.lit(ORDER)))).alias("length")).select(
-        *addresses.columns, "length", F.substr("address", F.col("end") - F.col("length") + 1, F.col("length")).alias("run"))
+        *addresses.columns, "end", "length", F.substr("address", F.col("end") - F.col("length") + 1, F.col("length")).alias("run"))
 
 
-def train_ratio(labelled: DataFrame) -> DataFrame:
-    """(run, gain) from addresses that are marked ``allowed`` or not."""
+class CharacterRatio(NamedTuple):
+    """What character runs add to the log ratio of an address.
+
+    ``runs`` has a row (run, gain, after) per run of the labelled addresses.  A character that
+    never followed its context still changes the ratio, by what the context holds in ``after``;
+    ``start`` is that change for the empty context.  A run that was seen adds ``gain`` to it.
+    """
+
+    runs: DataFrame
+    start: float
+
+
+def _unseen(good: Column, bad: Column) -> Column:
+    """The change by a character that never followed a context seen ``good`` and ``bad`` times."""
+    return F.log((F.coalesce(bad, F.lit(0)) + PRIOR) / (F.coalesce(good, F.lit(0)) + PRIOR))
+
+
+def train_ratio(labelled: DataFrame) -> CharacterRatio:
+    """The two models, from addresses that are marked ``allowed`` or not."""
     counts = materialize(_runs(labelled).groupBy("length", "run").agg(
         F.count_if("allowed").alias("good"), F.count_if(~F.col("allowed")).alias("bad")))
+    contexts = materialize(counts.groupBy(F.expr("substring(run, 1, length - 1)").alias("context")).agg(
+        F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad")))
     even = F.lit(1.0 / ALPHABET)
     shorter = None
     levels = []
     for length in range(1, ORDER + 1):
         level = counts.where(F.col("length") == length).select(
-            "run", "good", "bad", F.substring("run", 1, length - 1).alias("context"), F.substring("run", 2, length).alias("tail"))
-        totals = level.groupBy("context").agg(F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad"))
-        level = level.join(totals, "context")
+            "run", "good", "bad", F.substring("run", 1, length - 1).alias("context"), F.substring("run", 2, length).alias("tail")).join(
+            contexts, "context")
         if shorter is None:
             level = level.select("*", even.alias("less_good"), even.alias("less_bad"))
         else:
             level = level.join(shorter.select(
                 F.col("run").alias("tail"), F.col("p_good").alias("less_good"), F.col("p_bad").alias("less_bad")), "tail")
         shorter = materialize(level.select(
-            "run", "less_good", "less_bad",
+            "run", "less_good", "less_bad", _unseen(F.col("all_good"), F.col("all_bad")).alias("unseen"),
             ((F.col("good") + PRIOR * F.col("less_good")) / (F.col("all_good") + PRIOR)).alias("p_good"),
             ((F.col("bad") + PRIOR * F.col("less_bad")) / (F.col("all_bad") + PRIOR)).alias("p_bad")))
         levels.append(shorter.select("run", (
-            F.log(F.col("p_good") / F.col("p_bad")) - F.log(F.col("less_good") / F.col("less_bad"))).alias("gain")))
-    return materialize(reduce(DataFrame.unionByName, levels))
+            F.log(F.col("p_good") / F.col("p_bad")) - F.log(F.col("less_good") / F.col("less_bad")) - F.col("unseen")).alias("gain")))
+    runs = reduce(DataFrame.unionByName, levels).join(contexts.withColumnRenamed("context", "run"), "run", "left").select(
+        "run", "gain", _unseen(F.col("all_good"), F.col("all_bad")).alias("after"))
+    start = contexts.where(F.col("context") == "").select(_unseen(F.col("all_good"), F.col("all_bad"))).first()
+    return CharacterRatio(materialize(runs), start[0] if start else 0.0)
 
 
-def score_addresses(addresses: DataFrame, ratio: DataFrame) -> DataFrame:
+def score_addresses(addresses: DataFrame, ratio: CharacterRatio) -> DataFrame:
     """``addresses`` (distinct, not empty) with the log ratio per character."""
-    return _runs(addresses).join(ratio, "run").groupBy(*addresses.columns).agg(
-        (F.sum("gain") / F.length("address")).alias("ratio"))
+    followed = F.col("end") < F.length("address")
+    return _runs(addresses).join(ratio.runs, "run", "left").groupBy(*addresses.columns).agg((
+        F.sum(F.coalesce("gain", F.lit(0.0)) + F.when(followed, F.coalesce("after", F.lit(0.0))).otherwise(0.0)) / F.length("address")
+        + ratio.start).alias("ratio"))
 
 
 def best_threshold(scored: DataFrame) -> float:
