@@ -43,11 +43,16 @@ def chosen_suffixes(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.n
 
 
 def runs_at(words: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the ``length`` words from each place on."""
-    runs = np.zeros(len(at), np.uint64)
-    for k in range(length):
-        runs = mixed(runs + words[at + k])
-    return runs.view(np.int64)
+    """A hash of the ``length`` words from each place on, put together from runs of 1, 2, 4, ... words."""
+    runs, size, done = words, 1, 0
+    out = np.zeros(len(at), np.uint64)
+    while len(at) and done < length:
+        if length & size:
+            out = mixed(mixed(out) + runs[at + done])
+            done += size
+        runs = mixed(mixed(runs[:-size]) + runs[size:])
+        size *= 2
+    return out.view(np.int64)
 
 
 def _entries(keys: list[np.ndarray], at: list[np.ndarray], rows: list[int]) -> pa.RecordBatch:
