@@ -2,7 +2,11 @@ from __future__ import annotations
 
 import random
 
-from corpus_pipeline import drop_boilerplate, keep_first_copies
+import pytest
+from pyspark.sql import functions as F
+
+from corpus_pipeline import STAGES, drop_boilerplate, keep_first_copies, run
+from vaultline.sources.tables import read_table
 
 
 def test_copies_stay_whole_and_boilerplate_goes(spark):
@@ -21,3 +25,23 @@ def test_copies_stay_whole_and_boilerplate_goes(spark):
     assert rest.columns == docs.columns
     assert {x.doc_id: x.text for x in rest.collect()} == dict(copies) | {i: t.split("\n")[-1] for i, t in pages}
     assert sorted(x.doc_id for x in keep_first_copies(spark, rest, "").collect()) == [0, *range(100, 112)]
+
+
+@pytest.mark.parametrize("name,stage", STAGES)
+def test_stages_take_odd_rows_and_empty_tables(spark, sf0001, name, stage):
+    docs = read_table(spark, sf0001, "documents").limit(40)
+    odd = [(None,) * len(docs.columns), (-1, None, None, None, None), (-2, "", "en", None, 0), (-3, " \n\n", None, "web", 3)]
+    given = docs.unionByName(spark.createDataFrame([*odd, odd[2]], docs.schema)).withColumns(
+        {c: F.lit(1) for c in ("copies_of", "row", "kept", "source_id")})
+    out = stage(spark, given, sf0001)
+    assert set(given.columns) <= set(out.columns)
+    left = {r.doc_id for r in out.collect()}
+    assert left <= {r.doc_id for r in given.collect()}
+    assert name == "quality rules" or {None, -1, -2, -3} <= left
+    assert stage(spark, given.limit(0), sf0001).count() == 0
+
+
+def test_whole_pipeline_keeps_clean_documents_once(spark, sf0001):
+    given = read_table(spark, sf0001, "documents")
+    left = [r.doc_id for r in run(spark, sf0001).collect()]
+    assert len(left) == len(set(left)) and given.count() / 3 < len(left) < given.count()
