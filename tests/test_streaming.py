@@ -157,6 +157,19 @@ def test_byte_order_marks_never_reach_an_identifier(spark, scratch):
     assert spark.read.parquet(vault).count() == 2
 
 
+def test_a_table_of_part_files_streams_every_row(spark, scratch):
+    from vaultline.streaming import feed_stream
+
+    state, seen = os.path.join(scratch, "state"), []
+    lines = spark.createDataFrame(feed_rows(FILES), "file_name string, line_no long, raw binary, received_at timestamp_ntz")
+    # A folder of part files, one more part in it, then a drop beside it.
+    for name, mode in (("feed_lines", "error"), ("feed_lines", "append"), ("feed_lines-2", "error")):
+        lines.repartition(3).write.mode(mode).parquet(os.path.join(scratch, f"{name}.parquet"))
+        feed_stream.start_feed_stream(stream_table(spark, scratch, "feed_lines"), state).awaitTermination()
+        seen.append(bag(spark.read.parquet(os.path.join(state, "received")).collect()))
+    assert seen == [bag(lines.collect() * k) for k in (1, 2, 3)]
+
+
 def test_feed_stream_equals_batch_and_writes_each_file_once(spark, scratch):
     import pyarrow as pa
     import pyarrow.parquet as pq
